@@ -35,3 +35,14 @@ def job_dir(spark: SparkSession, job: str, key: str | None = None) -> str:
     replaces the same outputs; without it every call gets a fresh folder.
     """
     return f"{shared_dir(spark)}/ludex/{job}/{key or uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` can be read as a dataset (a marker written after a complete export)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.format("json").load(path).limit(1).collect()
+        return True
+    except AnalysisException:
+        return False
