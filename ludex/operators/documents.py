@@ -39,6 +39,13 @@ def resolve_registry(registry: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
+def registry_files(registry: DataFrame) -> DataFrame:
+    """Distinct ``(slug, filename)`` of the registry, a missing file name meaning ``<slug>.pdf``."""
+    return registry.select(
+        "slug", F.coalesce("filename", F.concat("slug", F.lit(".pdf"))).alias("filename")
+    ).distinct()
+
+
 def listing(files: DataFrame, listed_at=None) -> DataFrame:
     """One listing of the folder: the given ``listed_at``, or the latest one."""
     if listed_at is None:

@@ -31,8 +31,8 @@ def content_model(spark: SparkSession, data_dir: str) -> ContentModel:
     return ContentModel(g, vocab, scaler, vectors)
 
 
-def validated_requests(spark: SparkSession, data_dir: str, model: ContentModel | None = None) -> DataFrame:
-    g = model.games if model is not None else games(spark, data_dir)
+def validated_requests(spark: SparkSession, data_dir: str, catalog_games: DataFrame | None = None) -> DataFrame:
+    g = catalog_games if catalog_games is not None else serving_model(spark, data_dir).games
     return rec.validate_requests(read_table(spark, data_dir, "recommend_requests"), g)
 
 
@@ -41,10 +41,14 @@ def _factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_candidates(spark: SparkSession, data_dir: str, with_factors: bool = True) -> DataFrame:
-    """Every candidate of every valid request with content, collaborative, popularity and blended scores."""
-    model = content_model(spark, data_dir)
-    valid = validated_requests(spark, data_dir, model).filter("valid")
-    factors = _factors(spark, data_dir) if with_factors else None
+    """Every candidate of every valid request with content, collaborative, popularity and blended scores.
+
+    Scoring reads the exported serving artifacts (game table, content vectors,
+    item factors), so the content model is computed once per input.
+    """
+    model = serving_model(spark, data_dir)
+    valid = validated_requests(spark, data_dir, model.games).filter("valid")
+    factors = model.factors if with_factors else None
     req = rec.request_features(valid, model.vectors, factors, model.games)
     side = rec.serving_games(model.games, model.vectors, factors)
     return rec.blend(rec.score_candidates(rec.candidates(req, side)))
@@ -156,8 +160,8 @@ def invalid_liked_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admitted, not-yet-liked games for every valid request."""
-    g = games(spark, data_dir)
-    valid = validated_requests(spark, data_dir).filter("valid")
+    g = serving_model(spark, data_dir).games
+    valid = validated_requests(spark, data_dir, g).filter("valid")
     side = g.select("game_id", "min_players", "max_players", "playing_time", "is_cooperative")
     return rec.candidates(valid, side).select("request_id", "game_id")
 
@@ -179,8 +183,8 @@ def encode_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_profile_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean content vector of each valid request's liked games."""
-    model = content_model(spark, data_dir)
-    valid = validated_requests(spark, data_dir, model).filter("valid")
+    model = serving_model(spark, data_dir)
+    valid = validated_requests(spark, data_dir, model.games).filter("valid")
     return feat.request_profile_vectors(valid, model.vectors)
 
 
@@ -209,8 +213,9 @@ def score_als(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_in_user_factors(spark: SparkSession, data_dir: str, alpha: float = 1.0, reg: float = 0.1) -> DataFrame:
     """Exact implicit-feedback user factors for each valid request's liked games."""
-    valid = validated_requests(spark, data_dir).filter("valid")
-    return rec.fold_in_factors(feat.liked_games(valid), _factors(spark, data_dir), alpha, reg)
+    model = serving_model(spark, data_dir)
+    valid = validated_requests(spark, data_dir, model.games).filter("valid")
+    return rec.fold_in_factors(feat.liked_games(valid), model.factors, alpha, reg)
 
 
 def hybrid_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,12 +244,25 @@ def recommend_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 # Serving artifacts and batches
 
 
+SERVING_GAME_COLUMNS = (
+    "game_id", "name", "min_players", "max_players", "playing_time", "is_cooperative", "bayes_average", "mechanics",
+)
+
+
 def export_serving_artifacts(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Write vocabulary, scaler parameters, content vectors, item factors and blend settings; marker last."""
+    """Write the serving game table, vocabulary, scaler parameters, content vectors, item factors and blend settings.
+
+    The completion marker is written last, so a stopped export is redone.
+    """
     model = content_model(spark, data_dir)
+    write_table(model.games.select(*SERVING_GAME_COLUMNS), f"{path}/games")
     write_table(model.vocab, f"{path}/vocabulary")
     write_table(model.scaler, f"{path}/scaler")
-    write_table(model.vectors, f"{path}/content_vectors")
+    vectors = feat.encode_games(
+        model.games, spark.read.parquet(f"{path}/vocabulary"),
+        feat.scale_numeric_features(model.games, spark.read.parquet(f"{path}/scaler")),
+    )
+    write_table(vectors, f"{path}/content_vectors")
     write_table(_factors(spark, data_dir).select("id", "features"), f"{path}/item_factors")
     write_table(blend_settings(spark), f"{path}/blend")
     spark.createDataFrame([("complete",)], "status string").write.mode("overwrite").json(f"{path}/_complete")
@@ -270,22 +288,34 @@ def serving_artifacts(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
-def recommend_batch_from(
-    spark: SparkSession, requests: DataFrame, catalog_games: DataFrame, artifacts: str
-) -> DataFrame:
+@dataclass
+class ServingModel:
+    games: DataFrame
+    vectors: DataFrame
+    factors: DataFrame
+
+
+def serving_model(spark: SparkSession, data_dir: str) -> ServingModel:
+    """The saved serving game table, content vectors and item factors for ``data_dir``."""
+    path = serving_artifacts(spark, data_dir)
+    return ServingModel(
+        spark.read.parquet(f"{path}/games"),
+        spark.read.parquet(f"{path}/content_vectors"),
+        spark.read.parquet(f"{path}/item_factors"),
+    )
+
+
+def recommend_batch_from(spark: SparkSession, requests: DataFrame, model: ServingModel) -> DataFrame:
     """Validate, score and answer a request table with saved artifacts; one row per request."""
-    vectors = spark.read.parquet(f"{artifacts}/content_vectors")
-    factors = spark.read.parquet(f"{artifacts}/item_factors")
-    validated = rec.validate_requests(requests, catalog_games)
-    return rec.responses(validated, rec.recommend(validated, catalog_games, vectors, factors))
+    validated = rec.validate_requests(requests, model.games)
+    return rec.responses(validated, rec.recommend(validated, model.games, model.vectors, model.factors))
 
 
 def recommend_batch(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Serve the whole request table: validate, filter, score, write and return the responses."""
-    artifacts = serving_artifacts(spark, data_dir)
+    """Serve the whole request table: load artifacts, validate, filter, score, write and return the responses."""
+    model = serving_model(spark, data_dir)
     out = output_path or f"{job_dir(spark, 'recommend_batch')}/responses"
-    answers = recommend_batch_from(spark, read_table(spark, data_dir, "recommend_requests"), games(spark, data_dir), artifacts)
-    write_table(answers, out)
+    write_table(recommend_batch_from(spark, read_table(spark, data_dir, "recommend_requests"), model), out)
     return spark.read.parquet(out)
 
 
@@ -308,12 +338,9 @@ def profile_requests(latest: DataFrame) -> DataFrame:
 
 def recommend_saved_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations for every user's latest saved profile with default session settings."""
-    artifacts = serving_artifacts(spark, data_dir)
+    model = serving_model(spark, data_dir)
     requests = profile_requests(latest_user_profiles(spark, data_dir))
-    g = games(spark, data_dir)
-    validated = rec.validate_requests(requests, g)
-    vectors = spark.read.parquet(f"{artifacts}/content_vectors")
-    factors = spark.read.parquet(f"{artifacts}/item_factors")
-    return rec.recommend(validated, g, vectors, factors).select(
+    validated = rec.validate_requests(requests, model.games)
+    return rec.recommend(validated, model.games, model.vectors, model.factors).select(
         F.col("request_id").alias("user_name"), "rank", "game_id", "score", "cold_start"
     )

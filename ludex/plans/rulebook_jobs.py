@@ -36,7 +36,7 @@ def owned_files(spark: SparkSession, data_dir: str, which: str = "latest") -> Da
     times = docs.listing_times(files)
     at = (times[0] if which == "earliest" else times[-1]) if times else None
     listed = docs.listing(files, at) if at is not None else files.limit(0)
-    return docs.registered_files(resolved(spark, data_dir), listed)
+    return docs.registered_files(docs.registry_files(_registry(spark, data_dir)), listed)
 
 
 def pages(spark: SparkSession, data_dir: str, which: str = "latest") -> DataFrame:
@@ -176,7 +176,7 @@ def resolve_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unregistered and missing files, badly formed and duplicated slugs, for the latest listing."""
-    return docs.registry_audit(resolved(spark, data_dir), docs.listing(_files(spark, data_dir)))
+    return docs.registry_audit(docs.registry_files(_registry(spark, data_dir)), docs.listing(_files(spark, data_dir)))
 
 
 def file_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:

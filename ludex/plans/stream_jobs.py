@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ludex.operators import retrieval as ret
-from ludex.plans.catalog_jobs import clean_catalog, games
-from ludex.plans.recommender_jobs import recommend_batch_from, serving_artifacts
+from ludex.plans.catalog_jobs import clean_catalog
+from ludex.plans.recommender_jobs import recommend_batch_from, serving_model
 from ludex.plans.rulebook_jobs import published_index
 from ludex.session import job_dir
 from ludex.sources.tables import read_table
@@ -66,11 +66,10 @@ def stream_recommend_requests(
 ) -> DataFrame:
     """Answer recommendation requests as they arrive, each request once."""
     state = state_dir or job_dir(spark, "stream_recommend")
-    artifacts = serving_artifacts(spark, data_dir)
-    catalog_games = games(spark, data_dir)
+    model = serving_model(spark, data_dir)
 
     def answer(batch: DataFrame) -> DataFrame:
-        return recommend_batch_from(spark, batch, catalog_games, artifacts).drop("recommendations")
+        return recommend_batch_from(spark, batch, model).drop("recommendations")
 
     query = requests.start(
         _stream_of(spark, data_dir, "recommend_requests", files_per_batch), answer, "submitted_at",
