@@ -37,6 +37,15 @@ def sparse_dot_map(v: Column, weights: Column) -> Column:
     )
 
 
+def sparse_dot_dense(v: Column, dense: Column) -> Column:
+    """Dot product of a sparse vector with a dense ``array<double>``; positions past its end count as 0."""
+    return F.aggregate(
+        v,
+        F.lit(0.0).cast("double"),
+        lambda acc, e: acc + e["w"] * F.coalesce(F.try_element_at(dense, e["idx"] + 1), F.lit(0.0)),
+    )
+
+
 def sparse_as_map(v: Column) -> Column:
     """A sparse vector as ``map<int, double>`` from position to weight."""
     return F.map_from_entries(F.transform(v, lambda e: F.struct(e["idx"].alias("key"), e["w"].alias("value"))))

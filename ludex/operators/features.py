@@ -150,16 +150,20 @@ def request_profile_vectors(requests: DataFrame, vectors: DataFrame) -> DataFram
     )
 
 
-def profile_maps(profile_vectors: DataFrame) -> DataFrame:
-    """Per request, the profile as ``map<int,double>`` and its Euclidean length.
+def profile_arrays(profile_vectors: DataFrame) -> DataFrame:
+    """Per request, the profile as a dense ``array<double>`` up to its last non-zero position, and its length.
 
-    A profile has at most as many entries as its liked games have non-zero
-    positions, so one request's map is small whatever the catalog size.
+    A dense array gives constant-time lookups when a candidate's sparse vector
+    is multiplied with it. A profile has at most as many entries as its liked
+    games have non-zero positions, and the array ends at the vocabulary size.
     """
-    return profile_vectors.groupBy("request_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("idx", "w"))).alias("profile"),
+    grouped = profile_vectors.groupBy("request_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("idx", "w"))).alias("m"),
+        F.max("idx").alias("last"),
         F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("profile_norm"),
     )
+    dense = F.transform(F.sequence(F.lit(0), F.col("last")), lambda i: F.coalesce(F.try_element_at(F.col("m"), i), F.lit(0.0)))
+    return grouped.select("request_id", dense.alias("profile"), "profile_norm")
 
 
 def liked_pairs(requests: DataFrame, catalog_ids: DataFrame) -> DataFrame:

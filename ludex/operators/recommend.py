@@ -27,8 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludex.functions.numbers import min_max_scale
-from ludex.functions.vectors import dense_dot, sparse_dot_map
-from ludex.operators.features import liked_games, profile_maps, request_profile_vectors
+from ludex.functions.vectors import dense_dot, sparse_dot_dense
+from ludex.operators.features import liked_games, profile_arrays, request_profile_vectors
 
 MODES = ("any", "competitive", "cooperative")
 DEFAULTS = {"players": 2, "max_duration_minutes": 90, "mode": "any", "top_k": 10}
@@ -169,7 +169,7 @@ def candidates(valid_requests: DataFrame, game_side: DataFrame, partitions: int
 
 def request_features(valid_requests: DataFrame, vectors: DataFrame, factors: DataFrame | None, games: DataFrame) -> DataFrame:
     """Per valid request: content profile map and length, mean liked factor, liked mechanics."""
-    profiles = profile_maps(request_profile_vectors(valid_requests, vectors))
+    profiles = profile_arrays(request_profile_vectors(valid_requests, vectors))
     liked = liked_games(valid_requests)
     mechanics = liked.join(games.select("game_id", "mechanics"), "game_id").groupBy("request_id").agg(
         F.array_distinct(F.flatten(F.collect_list("mechanics"))).alias("liked_mechanics")
@@ -197,22 +197,27 @@ def _mean_factor(arrays: Column, dim: Column) -> Column:
     )
 
 
+SCORED_COLUMNS = (
+    "request_id", "game_id", "name", "playing_time", "bayes_average", "players", "top_k", "n_liked", "cold_start",
+)
+
+
 def score_candidates(cands: DataFrame) -> DataFrame:
     """Content, collaborative and popularity scores per candidate, scaled per request.
 
-    Per-request minima and maxima are window aggregates over the candidates,
-    which are already partitioned by request, so no extra shuffle or second
-    pass over the candidate join is needed.
+    Scores are computed right after the candidate join and the wide request
+    and game arrays are dropped, so the per-request windows sort narrow rows.
+    Per-request minima and maxima are window aggregates over candidates that
+    are already partitioned by request, so no extra shuffle is needed.
     """
     content = F.when(
         (F.col("profile_norm") > 0) & (F.size("features") > 0),
-        sparse_dot_map(F.col("features"), F.col("profile")) / F.col("profile_norm"),
+        sparse_dot_dense(F.col("features"), F.col("profile")) / F.col("profile_norm"),
     ).otherwise(F.lit(0.0))
-    als_raw = F.when(
-        F.col("liked_factor").isNotNull() & F.col("factors").isNotNull(), dense_dot(F.col("liked_factor"), F.col("factors"))
-    )
+    dot = dense_dot(F.col("liked_factor"), F.col("factors"))
+    als_raw = F.when(F.col("liked_factor").isNotNull() & F.col("factors").isNotNull(), dot)
+    scored = cands.select(*SCORED_COLUMNS, content.alias("content_score"), als_raw.alias("als_raw"))
     per_request = Window.partitionBy("request_id")
-    scored = cands.withColumn("content_score", content).withColumn("als_raw", als_raw)
     return (
         scored.withColumn(
             "popularity",
@@ -251,12 +256,33 @@ def top_k_per_request(df: DataFrame, score: str, k_col: str = "top_k") -> DataFr
 def reason(players: Column) -> Column:
     """A short reason: up to three mechanics shared with the liked games, then the session fit."""
     liked = F.coalesce(F.col("liked_mechanics"), F.array().cast("array<string>"))
-    shared = F.slice(F.array_sort(F.array_intersect(F.col("mechanics"), liked)), 1, 3)
+    mechanics = F.coalesce(F.col("mechanics"), F.array().cast("array<string>"))
+    shared = F.slice(F.array_sort(F.array_intersect(mechanics, liked)), 1, 3)
     fit = F.format_string("plays with %d in %d minutes", players, F.col("playing_time"))
     prefix = F.when(F.size(shared) > 0, F.concat(F.lit("shares "), F.array_join(shared, ", "), F.lit(" with games you like; ")))
     return F.concat(F.coalesce(prefix, F.lit("")), fit)
 
 
+def with_reasons(top: DataFrame, request_side: DataFrame, games: DataFrame) -> DataFrame:
+    """Attach reasons to ranked rows; tag lists are joined only onto the top rows."""
+    return (
+        top.join(request_side.select("request_id", "liked_mechanics"), "request_id", "left")
+        .join(games.select("game_id", "mechanics"), "game_id", "left")
+        .withColumn("reason", reason(F.col("players")))
+        .drop("liked_mechanics", "mechanics")
+    )
+
+
+def score_requests(
+    valid: DataFrame, games: DataFrame, vectors: DataFrame, factors: DataFrame | None, partitions: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Request-side features and the scored, blended candidates of valid requests."""
+    feats = request_features(valid, vectors, factors, games)
+    side = serving_games(games, vectors, factors)
+    scored = blend(score_candidates(candidates(feats, side, partitions)))
+    return feats, scored
+
+
 def recommend(
     validated: DataFrame,
     games: DataFrame,
@@ -264,13 +290,9 @@ def recommend(
     factors: DataFrame | None,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Ranked recommendations (``rank <= top_k``) for every valid request."""
-    valid = validated.filter("valid")
-    feats = request_features(valid, vectors, factors, games)
-    side = serving_games(games, vectors, factors)
-    scored = blend(score_candidates(candidates(feats, side, partitions)))
-    top = top_k_per_request(scored, "score")
-    return top.withColumn("reason", reason(F.col("players")))
+    """Ranked recommendations (``rank <= top_k``) with reasons for every valid request."""
+    feats, scored = score_requests(validated.filter("valid"), games, vectors, factors, partitions)
+    return with_reasons(top_k_per_request(scored, "score"), feats, games)
 
 
 def responses(validated: DataFrame, recommended: DataFrame) -> DataFrame:

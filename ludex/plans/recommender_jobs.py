@@ -48,10 +48,8 @@ def scored_candidates(spark: SparkSession, data_dir: str, with_factors: bool = T
     """
     model = serving_model(spark, data_dir)
     valid = validated_requests(spark, data_dir, model.games).filter("valid")
-    factors = model.factors if with_factors else None
-    req = rec.request_features(valid, model.vectors, factors, model.games)
-    side = rec.serving_games(model.games, model.vectors, factors)
-    return rec.blend(rec.score_candidates(rec.candidates(req, side)))
+    _, scored = rec.score_requests(valid, model.games, model.vectors, model.factors if with_factors else None)
+    return scored
 
 
 # ---------------------------------------------------------------------------
@@ -236,8 +234,11 @@ def cold_start_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """A readable reason for each recommendation of each valid request."""
-    top = rec.top_k_per_request(scored_candidates(spark, data_dir), "score")
-    return top.withColumn("reason", rec.reason(F.col("players"))).select("request_id", "rank", "game_id", "name", "reason")
+    model = serving_model(spark, data_dir)
+    valid = validated_requests(spark, data_dir, model.games).filter("valid")
+    feats, scored = rec.score_requests(valid, model.games, model.vectors, model.factors)
+    top = rec.with_reasons(rec.top_k_per_request(scored, "score"), feats, model.games)
+    return top.select("request_id", "rank", "game_id", "name", "reason")
 
 
 # ---------------------------------------------------------------------------
