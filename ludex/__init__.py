@@ -13,4 +13,14 @@ Layout:
 * ``streaming`` - Structured Streaming versions of the request and ingest jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Python UDFs defined in this package (the embedder, the fold-in solver, the
+# precision@k block scorer) are shipped to executors by value, so workers need
+# no installed copy of the package; installing it or passing it with
+# ``--py-files`` works as well.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -139,13 +139,26 @@ def liked_games(requests: DataFrame, *extra: str) -> DataFrame:
     )
 
 
+def _ordered_sum(entries, value: str):
+    """Sum of ``value`` over a list of structs, added in the list's sorted order.
+
+    Sorting first makes the floating-point result independent of the order in
+    which rows reached the aggregation, so it repeats on any partitioning.
+    """
+    return F.aggregate(F.array_sort(entries), F.lit(0.0).cast("double"), lambda acc, e: acc + e[value])
+
+
 def request_profile_vectors(requests: DataFrame, vectors: DataFrame) -> DataFrame:
-    """``(request_id, idx, w)``: mean of the liked games' vectors over ``n_liked``, non-zero only."""
+    """``(request_id, idx, w)``: mean of the liked games' vectors over ``n_liked``, non-zero only.
+
+    Each position sums at most ``n_liked`` weights, added in game order.
+    """
     liked = liked_games(requests, "n_liked")
-    entries = liked.join(vectors, "game_id").select("request_id", "n_liked", F.explode("features").alias("e"))
+    entries = liked.join(vectors, "game_id").select("request_id", "game_id", "n_liked", F.explode("features").alias("e"))
     return (
         entries.groupBy("request_id", F.col("e.idx").alias("idx"))
-        .agg((F.sum("e.w") / F.first("n_liked")).alias("w"))
+        .agg(F.collect_list(F.struct("game_id", F.col("e.w").alias("w"))).alias("ws"), F.first("n_liked").alias("n"))
+        .select("request_id", "idx", (_ordered_sum(F.col("ws"), "w") / F.col("n")).alias("w"))
         .filter(F.col("w") != 0)
     )
 
@@ -158,12 +171,13 @@ def profile_arrays(profile_vectors: DataFrame) -> DataFrame:
     games have non-zero positions, and the array ends at the vocabulary size.
     """
     grouped = profile_vectors.groupBy("request_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("idx", "w"))).alias("m"),
+        F.array_sort(F.collect_list(F.struct("idx", "w"))).alias("entries"),
         F.max("idx").alias("last"),
-        F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("profile_norm"),
     )
-    dense = F.transform(F.sequence(F.lit(0), F.col("last")), lambda i: F.coalesce(F.try_element_at(F.col("m"), i), F.lit(0.0)))
-    return grouped.select("request_id", dense.alias("profile"), "profile_norm")
+    m = F.map_from_entries(F.col("entries"))
+    dense = F.transform(F.sequence(F.lit(0), F.col("last")), lambda i: F.coalesce(F.try_element_at(m, i), F.lit(0.0)))
+    norm = F.sqrt(F.aggregate(F.col("entries"), F.lit(0.0).cast("double"), lambda acc, e: acc + e["w"] * e["w"]))
+    return grouped.select("request_id", dense.alias("profile"), norm.alias("profile_norm"))
 
 
 def liked_pairs(requests: DataFrame, catalog_ids: DataFrame) -> DataFrame:

@@ -178,7 +178,10 @@ def request_features(valid_requests: DataFrame, vectors: DataFrame, factors: Dat
     if factors is not None:
         liked_factors = liked.join(factors.select(F.col("id").alias("game_id"), "features"), "game_id").groupBy(
             "request_id"
-        ).agg(F.collect_list("features").alias("fs"), F.first(F.size("features")).alias("dim"))
+        ).agg(
+            F.transform(F.array_sort(F.collect_list(F.struct("game_id", "features"))), lambda e: e["features"]).alias("fs"),
+            F.first(F.size("features")).alias("dim"),
+        )
         mean = liked_factors.select(
             "request_id",
             F.when(F.size("fs") > 0, _mean_factor(F.col("fs"), F.col("dim"))).alias("liked_factor"),
