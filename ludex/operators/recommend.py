@@ -38,6 +38,7 @@ COLD_WEIGHTS = (0.7, 0.3)
 COLD_START_BELOW = 3
 MAX_TOP_K = 50
 GAME_BROADCAST_ROWS = 2_000_000
+GAME_BUCKET_ROWS = 200_000
 
 RECOMMENDATION = (
     "struct<rank:int,game_id:int,name:string,score:double,reason:string,als_score:double,"
@@ -45,16 +46,6 @@ RECOMMENDATION = (
 )
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
-
-    Larger inputs are returned unhinted, so Spark plans a shuffle join (and
-    adaptive execution splits skewed keys).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """One row per request id; retried copies are exact copies."""
     return requests.dropDuplicates(["request_id"])
@@ -151,16 +142,29 @@ def _accepted_flags(mode: Column) -> Column:
 def candidates(valid_requests: DataFrame, game_side: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every admitted, not-yet-liked game for each valid request.
 
-    Request columns are carried along, so candidates stay partitioned by
-    ``request_id``.
+    The join key ``(players, cooperative flag)`` has few values, so it only
+    works as a broadcast join: requests stay where they are (partitioned by
+    ``request_id``) and each task looks up its games. The broadcast is used
+    only after the expanded game side is counted below ``GAME_BROADCAST_ROWS``.
+    A larger game side is spread over hash buckets of game id and every
+    request is repeated once per bucket, so the shuffle join has many evenly
+    sized keys instead of a few huge ones.
     """
     reqs = valid_requests.repartition(partitions, "request_id") if partitions else valid_requests.repartition("request_id")
     reqs = reqs.withColumn("coop", F.explode(_accepted_flags(F.col("mode"))))
-    games = bounded_broadcast(_expand_games(game_side), GAME_BROADCAST_ROWS)
-    joined = reqs.join(
-        games,
-        (reqs["players"] == games["p"]) & (reqs["coop"] == games["is_cooperative"]),
-    )
+    games = _expand_games(game_side)
+    n = games.limit(GAME_BROADCAST_ROWS + 1).count()
+    if n <= GAME_BROADCAST_ROWS:
+        right = F.broadcast(games)
+        joined = reqs.join(right, (reqs["players"] == right["p"]) & (reqs["coop"] == right["is_cooperative"]))
+    else:
+        buckets = -(-games.count() // GAME_BUCKET_ROWS)
+        left = reqs.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+        right = games.withColumn("game_bucket", F.pmod(F.xxhash64("game_id"), F.lit(buckets)).cast("int"))
+        joined = left.join(
+            right,
+            (left["players"] == right["p"]) & (left["coop"] == right["is_cooperative"]) & (left["bucket"] == right["game_bucket"]),
+        ).drop("bucket", "game_bucket")
     return joined.filter(
         (F.col("playing_time") <= F.col("max_duration_minutes"))
         & ~F.array_contains(F.col("liked_game_ids"), F.col("game_id"))

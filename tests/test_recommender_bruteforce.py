@@ -208,3 +208,14 @@ def test_fold_in_solves_normal_equations(spark, case):
         yl = np.stack(liked)
         a = gram + yl.T @ yl + 0.1 * len(liked) * np.eye(y.shape[1])
         assert np.allclose(a @ np.asarray(r.factor), 2.0 * yl.sum(axis=0), atol=1e-6)
+
+
+def test_bucketed_candidate_join_matches_broadcast(spark, small, monkeypatch):
+    from ludex.operators import recommend as rec
+
+    cols = ["request_id", "rank", "game_id"]
+    broadcast = sorted(tuple(r) for r in rj.hybrid_recommend(spark, small).select(*cols).collect())
+    monkeypatch.setattr(rec, "GAME_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(rec, "GAME_BUCKET_ROWS", 100)
+    bucketed = sorted(tuple(r) for r in rj.hybrid_recommend(spark, small).select(*cols).collect())
+    assert bucketed == broadcast

@@ -109,3 +109,13 @@ def test_train_recommender_summary(spark, small):
     assert (row.rank, row.iterations, row.reg_param) == (50, 10, 0.1)
     assert row.rmse == pytest.approx(tj.eval_rmse(spark, small).first().rmse)
     assert row.precision_at_10 == pytest.approx(tj.eval_precision_at_k(spark, small).first().precision_at_k)
+
+
+def test_precision_at_k_blocks_agree(spark, small):
+    from ludex.operators import als
+
+    root = tj.trained_artifacts(spark, small)
+    split, factors = spark.read.parquet(f"{root}/split"), spark.read.parquet(f"{root}/factors")
+    whole = als.precision_at_k(split, factors).first()
+    blocked = als.precision_at_k(split, factors, max_block_values=50 * 37).first()
+    assert blocked == whole
