@@ -172,14 +172,11 @@ def candidates(valid_requests: DataFrame, game_side: DataFrame, partitions: int
 
 
 def request_features(valid_requests: DataFrame, vectors: DataFrame, factors: DataFrame | None, games: DataFrame) -> DataFrame:
-    """Per valid request: content profile map and length, mean liked factor, liked mechanics."""
+    """Per valid request: dense content profile and its length, and the mean liked item factor."""
     profiles = profile_arrays(request_profile_vectors(valid_requests, vectors))
-    liked = liked_games(valid_requests)
-    mechanics = liked.join(games.select("game_id", "mechanics"), "game_id").groupBy("request_id").agg(
-        F.array_distinct(F.flatten(F.collect_list("mechanics"))).alias("liked_mechanics")
-    )
-    out = valid_requests.join(profiles, "request_id", "left").join(mechanics, "request_id", "left")
+    out = valid_requests.join(profiles, "request_id", "left")
     if factors is not None:
+        liked = liked_games(valid_requests)
         liked_factors = liked.join(factors.select(F.col("id").alias("game_id"), "features"), "game_id").groupBy(
             "request_id"
         ).agg(
@@ -196,6 +193,16 @@ def request_features(valid_requests: DataFrame, vectors: DataFrame, factors: Dat
     return out
 
 
+def liked_mechanics(valid_requests: DataFrame, games: DataFrame) -> DataFrame:
+    """Per request, the distinct mechanics of its liked games."""
+    return (
+        liked_games(valid_requests)
+        .join(games.select("game_id", "mechanics"), "game_id")
+        .groupBy("request_id")
+        .agg(F.array_distinct(F.flatten(F.collect_list("mechanics"))).alias("liked_mechanics"))
+    )
+
+
 def _mean_factor(arrays: Column, dim: Column) -> Column:
     n = F.size(arrays).cast("double")
     return F.transform(
@@ -270,10 +277,10 @@ def reason(players: Column) -> Column:
     return F.concat(F.coalesce(prefix, F.lit("")), fit)
 
 
-def with_reasons(top: DataFrame, request_side: DataFrame, games: DataFrame) -> DataFrame:
+def with_reasons(top: DataFrame, valid_requests: DataFrame, games: DataFrame) -> DataFrame:
     """Attach reasons to ranked rows; tag lists are joined only onto the top rows."""
     return (
-        top.join(request_side.select("request_id", "liked_mechanics"), "request_id", "left")
+        top.join(liked_mechanics(valid_requests, games), "request_id", "left")
         .join(games.select("game_id", "mechanics"), "game_id", "left")
         .withColumn("reason", reason(F.col("players")))
         .drop("liked_mechanics", "mechanics")
@@ -298,8 +305,9 @@ def recommend(
     partitions: int | None = None,
 ) -> DataFrame:
     """Ranked recommendations (``rank <= top_k``) with reasons for every valid request."""
-    feats, scored = score_requests(validated.filter("valid"), games, vectors, factors, partitions)
-    return with_reasons(top_k_per_request(scored, "score"), feats, games)
+    valid = validated.filter("valid")
+    _, scored = score_requests(valid, games, vectors, factors, partitions)
+    return with_reasons(top_k_per_request(scored, "score"), valid, games)
 
 
 def responses(validated: DataFrame, recommended: DataFrame) -> DataFrame:

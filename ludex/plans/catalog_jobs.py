@@ -193,10 +193,10 @@ def name_lookup_rows(catalog: DataFrame, k: int = 5000) -> DataFrame:
     )
 
 
-def name_lookup(spark: SparkSession, data_dir: str, k: int = 5000, output_path: str | None = None) -> DataFrame:
+def name_lookup(spark: SparkSession, data_dir: str, k: int = 5000) -> DataFrame:
     """Id-to-name lookup of the best-rated games, also written as one JSON object in rank order."""
     rows = name_lookup_rows(clean_catalog(spark, data_dir), k)
-    js.write_lookup_json(rows, output_path or f"{job_dir(spark, 'name_lookup')}/game_lookup.json")
+    js.write_lookup_json(rows, f"{job_dir(spark, 'name_lookup')}/game_lookup.json")
     return rows
 
 
@@ -252,8 +252,9 @@ def preprocess(
 ) -> DataFrame:
     """Clean both inputs, replace the Parquet tables, validate them as written, publish the lookup.
 
-    Every output is replaced on rerun, so the same input gives the same
-    tables. Validation reads the written tables back rather than recomputing
+    ``output_dir`` is a folder owned by the job (see :func:`ludex.session.job_dir`);
+    every output below it is replaced on rerun, so the same input gives the
+    same tables. Validation reads the written tables back rather than recomputing
     the plans. An input without valid ratings still writes an empty table with
     its schema.
     """
@@ -266,9 +267,13 @@ def preprocess(
     return prof.validate_exports(written_games, written_ratings, **thresholds)
 
 
-def preprocess_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The preprocessing run over the raw tables of ``data_dir``; returns one row per check."""
-    out = output_dir or job_dir(spark, "preprocess", _input_key(data_dir))
+def preprocess_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The preprocessing run over the raw tables of ``data_dir``; returns one row per check.
+
+    Outputs go to the job's folder for this input below the shared checkpoint
+    folder, so a rerun replaces exactly the previous run's tables.
+    """
+    out = job_dir(spark, "preprocess", _input_key(data_dir))
     checks = preprocess(
         spark, read_table(spark, data_dir, "games_raw"), read_table(spark, data_dir, "reviews_raw"), out
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ludex.operators import profiling as prof
+from ludex.operators import ratings as rat
 from ludex.plans.catalog_jobs import (
     BUILD_CATALOG_SQL,
     BUILD_RATINGS_BODY_SQL,
@@ -14,7 +15,8 @@ from ludex.plans.catalog_jobs import (
     clean_ratings,
 )
 from ludex.sources.csv import CATALOG_CSV_COLUMNS, REVIEW_COLUMNS
-from ludex.sources.tables import read_table
+from ludex.session import job_dir
+from ludex.sources.tables import read_table, write_table
 
 
 def _raw_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,8 +271,14 @@ def ratings_per_game_hist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole exploratory profile as ``(section, item, key, value)`` rows."""
-    return prof.eda_report(
-        spark, _raw_games(spark, data_dir), _raw_reviews(spark, data_dir),
-        clean_catalog(spark, data_dir), clean_ratings(spark, data_dir),
-    )
+    """The whole exploratory profile as ``(section, item, key, value)`` rows.
+
+    The clean catalog and ratings feed most sections, so they are written once
+    to the job's folder and every section reads the written tables.
+    """
+    work = job_dir(spark, "eda_report")
+    write_table(clean_catalog(spark, data_dir), f"{work}/games_features")
+    catalog = spark.read.parquet(f"{work}/games_features")
+    write_table(rat.build_ratings(_raw_reviews(spark, data_dir), catalog), f"{work}/ratings_implicit")
+    ratings = spark.read.parquet(f"{work}/ratings_implicit")
+    return prof.eda_report(spark, _raw_games(spark, data_dir), _raw_reviews(spark, data_dir), catalog, ratings)

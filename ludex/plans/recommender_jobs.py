@@ -236,8 +236,8 @@ def recommend_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """A readable reason for each recommendation of each valid request."""
     model = serving_model(spark, data_dir)
     valid = validated_requests(spark, data_dir, model.games).filter("valid")
-    feats, scored = rec.score_requests(valid, model.games, model.vectors, model.factors)
-    top = rec.with_reasons(rec.top_k_per_request(scored, "score"), feats, model.games)
+    _, scored = rec.score_requests(valid, model.games, model.vectors, model.factors)
+    top = rec.with_reasons(rec.top_k_per_request(scored, "score"), valid, model.games)
     return top.select("request_id", "rank", "game_id", "name", "reason")
 
 
@@ -306,17 +306,28 @@ def serving_model(spark: SparkSession, data_dir: str) -> ServingModel:
     )
 
 
-def recommend_batch_from(spark: SparkSession, requests: DataFrame, model: ServingModel) -> DataFrame:
+def recommend_batch_from(
+    spark: SparkSession, requests: DataFrame, model: ServingModel, validated: DataFrame | None = None
+) -> DataFrame:
     """Validate, score and answer a request table with saved artifacts; one row per request."""
-    validated = rec.validate_requests(requests, model.games)
+    validated = validated if validated is not None else rec.validate_requests(requests, model.games)
     return rec.responses(validated, rec.recommend(validated, model.games, model.vectors, model.factors))
 
 
-def recommend_batch(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Serve the whole request table: load artifacts, validate, filter, score, write and return the responses."""
+def recommend_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the whole request table: load artifacts, validate, filter, score, write and return the responses.
+
+    The validated requests (one row per request) are kept in memory while the
+    batch is answered, as both the scoring and the response rows read them.
+    """
     model = serving_model(spark, data_dir)
-    out = output_path or f"{job_dir(spark, 'recommend_batch')}/responses"
-    write_table(recommend_batch_from(spark, read_table(spark, data_dir, "recommend_requests"), model), out)
+    requests = read_table(spark, data_dir, "recommend_requests")
+    validated = rec.validate_requests(requests, model.games).persist()
+    out = f"{job_dir(spark, 'recommend_batch')}/responses"
+    try:
+        write_table(recommend_batch_from(spark, requests, model, validated), out)
+    finally:
+        validated.unpersist()
     return spark.read.parquet(out)
 
 

@@ -227,9 +227,9 @@ def _fresh_index_root(spark: SparkSession, name: str) -> str:
     return job_dir(spark, name)
 
 
-def index_rulebooks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def index_rulebooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full index build over the latest listing: new snapshot, then its manifest."""
-    root = root or _fresh_index_root(spark, "rulebook_index_build")
+    root = _fresh_index_root(spark, "rulebook_index_build")
     owned = owned_files(spark, data_dir)
     sid, written = idx.build_index(spark, root, owned)
     files = idx.current_state(spark, root).manifest.count()
@@ -324,9 +324,9 @@ def answer_with_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return ret.answers(validated, retrieved)
 
 
-def ask_batch(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+def ask_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the whole question table: validate, retrieve, answer; write and return the responses."""
     validated, retrieved = _validated_and_retrieved(spark, data_dir)
-    out = output_path or f"{job_dir(spark, 'ask_batch')}/responses"
+    out = f"{job_dir(spark, 'ask_batch')}/responses"
     write_table(ret.ask_responses(validated, ret.answers(validated, retrieved)), out)
     return spark.read.parquet(out)
