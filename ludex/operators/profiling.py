@@ -117,17 +117,40 @@ def unpivot_numeric(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return df.select(stacked.alias("s")).select("s.column_name", "s.value").filter(F.col("value").isNotNull())
 
 
-def exact_quantiles(values: DataFrame, probabilities: tuple[float, ...] = QUARTILES) -> DataFrame:
+QUANTILE_BUCKETS = 256
+
+
+def exact_quantiles(
+    values: DataFrame, probabilities: tuple[float, ...] = QUARTILES, buckets: int = QUANTILE_BUCKETS
+) -> DataFrame:
     """Exact quantiles per ``column_name`` with linear interpolation at position ``p*(n-1)``.
 
-    Values are counted per distinct value first; the window then runs over
-    distinct values of one column, never over every row.
+    Values are counted per distinct value, then split into ``buckets`` ranges
+    by approximate quantile boundaries, so the running-count window spans one
+    bucket of one column instead of a whole column; bucket offsets come from
+    a table of per-bucket totals (columns x buckets rows).
     """
     counted = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("column_name").orderBy("value")
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = values.groupBy("column_name").agg(F.percentile_approx("value", cuts, 10 * buckets).alias("bounds"))
+    bucketed = counted.join(bounds, "column_name").select(
+        "column_name", "value", "c",
+        F.size(F.filter("bounds", lambda b: b < F.col("value"))).alias("bucket"),
+    )
+    in_bucket = Window.partitionBy("column_name", "bucket").orderBy("value")
+    local = bucketed.withColumn(
+        "local_upto", F.sum("c").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    totals = bucketed.groupBy("column_name", "bucket").agg(F.sum("c").alias("bucket_n"))
+    before = Window.partitionBy("column_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "column_name", "bucket",
+        F.coalesce(F.sum("bucket_n").over(before), F.lit(0)).alias("offset"),
+        F.sum("bucket_n").over(Window.partitionBy("column_name")).alias("n"),
+    )
     ranged = (
-        counted.withColumn("upto", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .withColumn("n", F.sum("c").over(Window.partitionBy("column_name")))
+        local.join(offsets, ["column_name", "bucket"])
+        .withColumn("upto", F.col("offset") + F.col("local_upto"))
         .withColumn("first_pos", F.col("upto") - F.col("c"))
     )
     aggs, quantiles = [], []

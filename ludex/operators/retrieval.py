@@ -48,7 +48,7 @@ def validate_questions(requests: DataFrame, registry: DataFrame, index: DataFram
     req = requests.dropDuplicates(["request_id"])
     slugs = registry.select(F.col("slug").alias("game_slug")).distinct().withColumn("registered", F.lit(True))
     indexed = index.select("game_slug").distinct().withColumn("indexed", F.lit(True))
-    joined = req.join(F.broadcast(slugs), "game_slug", "left").join(indexed, "game_slug", "left")
+    joined = req.join(slugs, "game_slug", "left").join(indexed, "game_slug", "left")
     slug, q = F.col("game_slug"), F.col("question")
     top_k = F.coalesce(F.col("top_k_chunks"), F.lit(DEFAULT_TOP_K))
     lo, hi = QUESTION_LENGTH

@@ -201,3 +201,14 @@ def test_empty_inputs(spark):
     reviews = spark.createDataFrame([], "user string, rating string, ID string")
     assert rat.build_ratings(reviews, catalog).count() == 0
     assert prof.numeric_summary(catalog).filter("n = 0").count() == 5
+
+
+def test_exact_quantiles_across_buckets(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    xs = np.round(rng.normal(size=3000), 3).tolist() + [5.0] * 700
+    df = spark.createDataFrame([("x", float(v)) for v in xs], "column_name string, value double")
+    got = prof.exact_quantiles(df, buckets=16).first()
+    want = np.quantile(np.asarray(xs), [0.25, 0.5, 0.75])
+    assert [got.q25, got.q50, got.q75] == pytest.approx(list(want), abs=1e-12)
