@@ -182,7 +182,7 @@ def parse_tags_quote_aware(games_raw: DataFrame, **catalog_args) -> DataFrame:
 
 def search_names(games: DataFrame, query: str) -> DataFrame:
     """Games whose name contains ``query`` ignoring case (full Unicode case mapping)."""
-    needle = query.strip(" ").lower()
+    needle = query.strip().lower()
     if not needle:
         return games.select("game_id", "name").limit(0)
     return games.filter(F.lower("name").contains(F.lit(needle))).select("game_id", "name")
