@@ -154,6 +154,29 @@ def index_stats(chunks: DataFrame) -> DataFrame:
     return per_slug.unionByName(overall)
 
 
+def rulebook_coverage(games: DataFrame, resolved: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Catalog games with a registered rulebook and with indexed chunks, as counts and shares."""
+    registered = resolved.filter(F.col("in_catalog")).select(F.col("catalog_id").alias("game_id")).distinct()
+    indexed_slugs = chunks.select(F.col("game_slug").alias("slug")).distinct()
+    indexed = (
+        resolved.filter(F.col("in_catalog")).join(indexed_slugs, "slug", "left_semi")
+        .select(F.col("catalog_id").alias("game_id")).distinct()
+    )
+    flags = (
+        games.select("game_id").distinct()
+        .join(registered.withColumn("r", F.lit(1)), "game_id", "left")
+        .join(indexed.withColumn("i", F.lit(1)), "game_id", "left")
+    )
+    return flags.agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count("r").alias("registered_games"),
+        F.count("i").alias("indexed_games"),
+    ).select(
+        "games", "registered_games", "indexed_games",
+        F.try_divide(F.col("indexed_games").cast("double"), F.col("games").cast("double")).alias("indexed_share"),
+    )
+
+
 def manifest_diff(manifest: DataFrame, current: DataFrame) -> DataFrame:
     """``new`` / ``changed`` / ``unchanged`` / ``removed`` per path, by SHA-256 only."""
     m = manifest.select("path", F.col("game_slug").alias("m_slug"), F.col("sha256").alias("m_sha"))

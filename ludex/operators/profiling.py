@@ -329,6 +329,12 @@ def ratings_per_game_hist(ratings: DataFrame) -> DataFrame:
     return per_game.groupBy("ratings_per_game").agg(F.count(F.lit(1)).alias("games"))
 
 
+def ratings_per_user_hist(ratings: DataFrame) -> DataFrame:
+    """How many users have each number of ratings (one row per count value)."""
+    per_user = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("ratings_per_user"))
+    return per_user.groupBy("ratings_per_user").agg(F.count(F.lit(1)).alias("users"))
+
+
 def validate_exports(
     games: DataFrame,
     ratings: DataFrame,

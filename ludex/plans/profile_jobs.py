@@ -183,6 +183,12 @@ SELECT ratings_per_game, CAST(count(*) AS BIGINT) AS games FROM (
 ) GROUP BY ratings_per_game
 """
 
+RATINGS_PER_USER_HIST_SQL = f"""
+SELECT ratings_per_user, CAST(count(*) AS BIGINT) AS users FROM (
+  SELECT "user", CAST(count(*) AS BIGINT) AS ratings_per_user FROM ({BUILD_RATINGS_BODY_SQL}) r GROUP BY "user"
+) GROUP BY ratings_per_user
+"""
+
 # ---------------------------------------------------------------------------
 # Jobs
 
@@ -270,6 +276,11 @@ def ratings_per_game_hist(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.ratings_per_game_hist(clean_ratings(spark, data_dir))
 
 
+def ratings_per_user_hist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users have each number of clean ratings: how heavy the heavy raters are."""
+    return prof.ratings_per_user_hist(clean_ratings(spark, data_dir))
+
+
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole exploratory profile as ``(section, item, key, value)`` rows.
 

@@ -165,6 +165,20 @@ SELECT * FROM ({INDEX_DELETE_SQL}) k WHERE chunk_id NOT IN (SELECT chunk_id FROM
 UNION ALL SELECT * FROM fresh
 """
 
+RULEBOOK_COVERAGE_SQL = f"""
+WITH res AS ({RESOLVE_REGISTRY_SQL}),
+g AS (SELECT DISTINCT game_id FROM ({GAME_TABLE_SQL}) x),
+reg AS (SELECT DISTINCT catalog_id AS game_id FROM res WHERE in_catalog),
+idx AS (SELECT DISTINCT catalog_id AS game_id FROM res
+        WHERE in_catalog AND slug IN (SELECT game_slug FROM ({CHUNK_PAGES_SQL}) c))
+SELECT CAST(count(*) AS BIGINT) AS games,
+       CAST(count(*) FILTER (WHERE g.game_id IN (SELECT game_id FROM reg)) AS BIGINT) AS registered_games,
+       CAST(count(*) FILTER (WHERE g.game_id IN (SELECT game_id FROM idx)) AS BIGINT) AS indexed_games,
+       CASE WHEN count(*) > 0 THEN CAST(count(*) FILTER (WHERE g.game_id IN (SELECT game_id FROM idx)) AS DOUBLE) / count(*) END
+         AS indexed_share
+FROM g
+"""
+
 # ---------------------------------------------------------------------------
 # Jobs
 
@@ -237,6 +251,11 @@ def index_rulebooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
+def rulebook_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many catalog games have a registered rulebook and how many can be asked about."""
+    return docs.rulebook_coverage(games(spark, data_dir), resolved(spark, data_dir), chunks(spark, data_dir))
+
+
 def manifest_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status of every registered file between the earlier and the later listing."""
     earlier = idx.current_fingerprints(owned_files(spark, data_dir, "earliest"))

@@ -21,6 +21,7 @@ SQL_CHECKED = [
     (jobs.catalog_coverage, jobs.CATALOG_COVERAGE_SQL),
     (jobs.player_slice_stats, jobs.PLAYER_SLICE_STATS_SQL),
     (jobs.ratings_per_game_hist, jobs.RATINGS_PER_GAME_HIST_SQL),
+    (jobs.ratings_per_user_hist, jobs.RATINGS_PER_USER_HIST_SQL),
 ]
 
 

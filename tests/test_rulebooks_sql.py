@@ -18,6 +18,7 @@ SQL_CHECKED = [
     (jobs.manifest_diff, jobs.MANIFEST_DIFF_SQL),
     (jobs.index_delete, jobs.INDEX_DELETE_SQL),
     (jobs.index_upsert, jobs.INDEX_UPSERT_SQL),
+    (jobs.rulebook_coverage, jobs.RULEBOOK_COVERAGE_SQL),
 ]
 
 
