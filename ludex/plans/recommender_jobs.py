@@ -246,7 +246,8 @@ def recommend_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SERVING_GAME_COLUMNS = (
-    "game_id", "name", "min_players", "max_players", "playing_time", "is_cooperative", "bayes_average", "mechanics",
+    "game_id", "name", "min_players", "max_players", "playing_time", "is_cooperative", "bayes_average",
+    "avg_weight", "mechanics", "categories",
 )
 
 
@@ -296,14 +297,22 @@ class ServingModel:
     factors: DataFrame
 
 
-def serving_model(spark: SparkSession, data_dir: str) -> ServingModel:
-    """The saved serving game table, content vectors and item factors for ``data_dir``."""
+def serving_model(spark: SparkSession, data_dir: str, encode: bool = False) -> ServingModel:
+    """The saved serving game table, content vectors and item factors for ``data_dir``.
+
+    With ``encode`` the vectors are rebuilt from the saved vocabulary and
+    scaler parameters instead of read, as a serving job does for a game
+    table that may hold games added after training.
+    """
     path = serving_artifacts(spark, data_dir)
-    return ServingModel(
-        spark.read.parquet(f"{path}/games"),
-        spark.read.parquet(f"{path}/content_vectors"),
-        spark.read.parquet(f"{path}/item_factors"),
-    )
+    games_table = spark.read.parquet(f"{path}/games")
+    if encode:
+        vocab = spark.read.parquet(f"{path}/vocabulary")
+        scaler = spark.read.parquet(f"{path}/scaler")
+        vectors = feat.encode_games(games_table, vocab, feat.scale_numeric_features(games_table, scaler))
+    else:
+        vectors = spark.read.parquet(f"{path}/content_vectors")
+    return ServingModel(games_table, vectors, spark.read.parquet(f"{path}/item_factors"))
 
 
 def recommend_batch_from(
@@ -317,10 +326,11 @@ def recommend_batch_from(
 def recommend_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the whole request table: load artifacts, validate, filter, score, write and return the responses.
 
-    The validated requests (one row per request) are kept in memory while the
+    The saved item factors are used as exported; content vectors are encoded
+    with the saved vocabulary and scaler parameters. The validated requests (one row per request) are kept in memory while the
     batch is answered, as both the scoring and the response rows read them.
     """
-    model = serving_model(spark, data_dir)
+    model = serving_model(spark, data_dir, encode=True)
     requests = read_table(spark, data_dir, "recommend_requests")
     validated = rec.validate_requests(requests, model.games).persist()
     out = f"{job_dir(spark, 'recommend_batch')}/responses"
