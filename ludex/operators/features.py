@@ -117,11 +117,9 @@ def encode_games(
     )
     numeric_entries = attach_row(scaled, offsets).select("game_id", F.explode(numeric).alias("e")).select("game_id", "e.idx", "e.w")
     entries = tag_entries.unionByName(numeric_entries).filter(F.col("w") != 0)
-    vectors = entries.groupBy("game_id").agg(
-        F.array_sort(F.collect_list(F.struct("idx", "w"))).alias("raw"),
-        F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"),
-    )
-    normalised = vectors.select(
+    vectors = entries.groupBy("game_id").agg(F.array_sort(F.collect_list(F.struct("idx", "w"))).alias("raw"))
+    norm = F.sqrt(F.aggregate("raw", F.lit(0.0).cast("double"), lambda acc, e: acc + e["w"] * e["w"]))
+    normalised = vectors.withColumn("norm", norm).select(
         "game_id",
         F.transform("raw", lambda e: F.struct(e["idx"].alias("idx"), (e["w"] / F.col("norm")).alias("w"))).alias("features"),
     )
