@@ -16,6 +16,7 @@ files are embedded.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -71,8 +72,6 @@ def snapshot_id(parent: str | None, fingerprints: DataFrame) -> str:
 
 
 def _sha16(text: str) -> str:
-    import hashlib
-
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
 
 

@@ -12,13 +12,14 @@ The plan for a batch is
 3. score every candidate: content cosine against the request's mean liked
    vector, collaborative dot product against the mean liked item factor, and
    popularity; collaborative and popularity scores are min-max scaled per
-   request from per-request aggregates,
+   request with per-request window minima and maxima,
 4. keep the ``top_k`` per request with ``row_number`` bounded by a literal so
    Spark limits each request's rows before the final sort.
 
 Requests are hash-partitioned by ``request_id`` once; the game side is
 broadcast when its size is proven small, so candidates keep that partitioning
-and the per-request aggregation and ranking add no further shuffle.
+and the per-request windows add no further shuffle. Above that bound the game
+side is split into hash buckets of game id for an evenly keyed shuffle join.
 """
 
 from __future__ import annotations
