@@ -89,3 +89,24 @@ def test_chunks_cover_each_page_in_order(spark):
             assert c.chunk_id == f"s:{page}:{i}"
         assert rebuilt == words
         assert got[-1].tokens > 50 or len(got) == 1
+
+
+def test_folder_listing_feeds_pages(spark):
+    from datetime import datetime, timezone
+
+    from ludex.sources.files import read_folder_listing
+
+    folder = tempfile.mkdtemp(prefix="rulebooks-")
+    with open(os.path.join(folder, "alpha.pdf"), "wb") as f:
+        f.write("Setup the board\fPlay in turns\f \f".encode("utf-8"))
+    with open(os.path.join(folder, "notes.txt"), "wb") as f:
+        f.write(b"\xff not text")
+    at = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    listing = read_folder_listing(spark, folder, at)
+    rows = {r.path.rsplit("/", 1)[-1]: r for r in listing.collect()}
+    assert set(rows) == {"alpha.pdf", "notes.txt"}
+    assert rows["alpha.pdf"].length == len("Setup the board\fPlay in turns\f \f".encode("utf-8"))
+    registry = spark.createDataFrame([("alpha", None)], "slug string, filename string")
+    owned = docs.registered_files(docs.registry_files(registry), listing)
+    pages = [(r.page, r.text) for r in docs.extract_pages(owned).orderBy("page").collect()]
+    assert pages == [(1, "Setup the board"), (2, "Play in turns")]
