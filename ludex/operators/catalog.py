@@ -8,6 +8,8 @@ key, with a single partial-then-final aggregation.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -180,9 +182,32 @@ def parse_tags_quote_aware(games_raw: DataFrame, **catalog_args) -> DataFrame:
     )
 
 
-def search_names(games: DataFrame, query: str) -> DataFrame:
-    """Games whose name contains ``query`` ignoring case (full Unicode case mapping)."""
+def split_delimited_tags(df: DataFrame, column: str, key: str = "game_id", delimiter: str = "|") -> DataFrame:
+    """One ``(key, tag)`` row per tag of a delimited text column; blank pieces are skipped."""
+    pieces = F.split(F.col(column), re.escape(delimiter))
+    return (
+        df.select(key, F.explode(pieces).alias("tag"))
+        .select(key, F.trim("tag").alias("tag"))
+        .filter(F.length("tag") > 0)
+    )
+
+
+def preview_rows(df: DataFrame, keys: list[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows by ``keys``, each as one JSON text (for printing any export)."""
+    order = [F.col(k).asc() for k in keys]
+    return df.orderBy(*order).limit(n).select(F.to_json(F.struct(*df.columns)).alias("row"))
+
+
+def search_names(games: DataFrame, query: str, max_distance: int = 0) -> DataFrame:
+    """Games whose name contains ``query`` ignoring case (full Unicode case mapping).
+
+    With ``max_distance`` a name within that many single-character edits of
+    the whole query also matches, for typos.
+    """
     needle = query.strip().lower()
     if not needle:
         return games.select("game_id", "name").limit(0)
-    return games.filter(F.lower("name").contains(F.lit(needle))).select("game_id", "name")
+    match = F.lower("name").contains(F.lit(needle))
+    if max_distance > 0:
+        match = match | (F.levenshtein(F.lower("name"), F.lit(needle), max_distance) >= 0)
+    return games.filter(match).select("game_id", "name")

@@ -35,17 +35,25 @@ def readable_reviews(reviews_raw: DataFrame) -> DataFrame:
     ).filter(F.col("user").isNotNull() & F.col("rating").isNotNull() & F.col("game_id").isNotNull())
 
 
-def build_ratings(reviews_raw: DataFrame, catalog: DataFrame, strength_scale: float = 10.0) -> DataFrame:
+def build_ratings(
+    reviews_raw: DataFrame, catalog: DataFrame, strength_scale: float = 10.0, liked_from: float | None = None
+) -> DataFrame:
     """One rating per ``(user_id, game_id)`` of a catalog game, keeping the highest.
 
-    ``implicit_strength`` is ``rating / strength_scale``. There is no range
-    check, so ratings of 0 or 11 are kept.
+    ``implicit_strength`` is ``rating / strength_scale``, or with
+    ``liked_from`` a binary 1.0 / 0.0 for ratings at or above that value.
+    There is no range check, so ratings of 0 or 11 are kept.
     """
     kept = readable_reviews(reviews_raw).join(catalog.select("game_id"), "game_id", "left_semi")
     return (
         kept.groupBy(user_id(F.col("user")).alias("user_id"), "game_id")
         .agg(F.max("rating").alias("rating"))
-        .withColumn("implicit_strength", F.col("rating") / F.lit(strength_scale))
+        .withColumn(
+            "implicit_strength",
+            F.col("rating") / F.lit(strength_scale)
+            if liked_from is None
+            else F.when(F.col("rating") >= liked_from, 1.0).otherwise(0.0),
+        )
         .select(*RATINGS_COLUMNS)
     )
 

@@ -233,6 +233,15 @@ def sample_ratings(spark: SparkSession, data_dir: str, fraction: float = 0.001,
     return rat.sample_reviews(raw, fraction, seed, key=[F.col("_file"), F.col("_row")])
 
 
+def preview_exports(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of the clean games and ratings tables by key, as JSON texts."""
+    games_rows = cat.preview_rows(clean_catalog(spark, data_dir), ["game_id", "name"], n)
+    ratings_rows = cat.preview_rows(clean_ratings(spark, data_dir), ["user_id", "game_id"], n)
+    return games_rows.select(F.lit("games_features").alias("table_name"), "row").unionByName(
+        ratings_rows.select(F.lit("ratings_implicit").alias("table_name"), "row")
+    )
+
+
 def validate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row-count checks of the clean games and ratings tables."""
     return prof.validate_exports(clean_catalog(spark, data_dir), clean_ratings(spark, data_dir))

@@ -212,3 +212,24 @@ def test_exact_quantiles_across_buckets(spark):
     got = prof.exact_quantiles(df, buckets=16).first()
     want = np.quantile(np.asarray(xs), [0.25, 0.5, 0.75])
     assert [got.q25, got.q50, got.q75] == pytest.approx(list(want), abs=1e-12)
+
+
+def test_split_delimited_tags(spark):
+    df = spark.createDataFrame([(1, "Dice | Cards|"), (2, None), (3, "Solo")], "game_id int, tags string")
+    got = sorted(tuple(r) for r in cat.split_delimited_tags(df, "tags").collect())
+    assert got == [(1, "Cards"), (1, "Dice"), (3, "Solo")]
+
+
+def test_fuzzy_name_search(spark):
+    games = spark.createDataFrame([(1, "Azul"), (2, "Azure Keep"), (3, "Catan")], "game_id int, name string")
+    assert sorted(r.game_id for r in cat.search_names(games, "catn").collect()) == []
+    assert sorted(r.game_id for r in cat.search_names(games, "catn", max_distance=1).collect()) == [3]
+
+
+def test_binary_strength_and_preview(spark):
+    games = cat.build_catalog(raw_games(spark, [{"id": "1", "name": "G"}]))
+    reviews = spark.createDataFrame([("a", "8", "1"), ("b", "6", "1")], "user string, rating string, ID string")
+    strengths = sorted(r.implicit_strength for r in rat.build_ratings(reviews, games, liked_from=7).collect())
+    assert strengths == [0.0, 1.0]
+    rows = [r.row for r in cat.preview_rows(games, ["game_id"], 5).collect()]
+    assert len(rows) == 1 and '"game_id":1' in rows[0]
