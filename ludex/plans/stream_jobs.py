@@ -32,8 +32,13 @@ ASK_SCHEMA = (
 
 
 def _stream_of(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None) -> DataFrame:
-    schema = read_table(spark, data_dir, table).schema
-    return file_stream(spark, data_dir, f"{table}.parquet", schema, files_per_batch)
+    """The table as a file stream, whether it is one Parquet file or a folder of part files."""
+    static = read_table(spark, data_dir, table)
+    files = static.inputFiles()
+    name = f"{table}.parquet"
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}"):
+        return file_stream(spark, data_dir, name, static.schema, files_per_batch)
+    return file_stream(spark, f"{data_dir.rstrip('/')}/{name}", "*.parquet", static.schema, files_per_batch)
 
 
 def stream_reviews_to_ratings(

@@ -126,3 +126,11 @@ def test_retrieval_stays_inside_the_rulebook(spark, small):
     for a in rb.answer_with_sources(spark, small).collect():
         assert all(s.chunk_id.startswith(f"{a.game_slug}:") and len(s.excerpt) <= 200 for s in a.sources)
         assert a.refused == (a.answer == "I could not find that in the rulebook.")
+
+
+def test_stream_job_reads_a_folder_table(spark, small):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    spark.read.parquet(f"{small}/user_profiles.parquet").repartition(3).write.parquet(f"{folder}/user_profiles.parquet")
+    streamed = sj.stream_profile_upserts(spark, folder, files_per_batch=1)
+    cols = ["user_name", "saved_at", "liked_game_ids", "saves"]
+    assert _rows(streamed, cols) == _rows(rj.latest_user_profiles(spark, small), cols)
