@@ -57,7 +57,7 @@ def validate_questions(requests: DataFrame, registry: DataFrame, index: DataFram
         ("not_indexed", F.col("registered").isNotNull() & F.col("indexed").isNull()),
         ("question", q.isNull() | (F.length(q) < lo) | (F.length(q) > hi)),
         ("top_k_chunks", ~top_k.between(1, MAX_TOP_K)),
-        ("unknown_slug", slug.isNotNull() & F.col("registered").isNull()),
+        ("unknown_slug", F.col("registered").isNull()),
     ]
     errors = F.array_sort(F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in checks])))
     return joined.select(

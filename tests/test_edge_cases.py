@@ -233,3 +233,24 @@ def test_binary_strength_and_preview(spark):
     assert strengths == [0.0, 1.0]
     rows = [r.row for r in cat.preview_rows(games, ["game_id"], 5).collect()]
     assert len(rows) == 1 and '"game_id":1' in rows[0]
+
+
+def test_question_checks(spark):
+    from ludex.operators import retrieval as ret
+
+    registry = spark.createDataFrame([("alpha",), ("beta",)], "slug string")
+    index = spark.createDataFrame([("alpha", "alpha:1:0")], "game_slug string, chunk_id string")
+    # Made-up questions covering each check.
+    asks = spark.createDataFrame(
+        [(1, "alpha", "How do I win?", None), (1, "alpha", "How do I win?", None), (2, None, "Why?", 3),
+         (3, "", "hi", 0), (4, "Alpha", "x" * 501, 12), (5, "beta", "  ok  ", 8), (6, " alpha", "Fine question", 1)],
+        "request_id long, game_slug string, question string, top_k_chunks int",
+    )
+    out = {r.request_id: r for r in ret.validate_questions(asks, registry, index).collect()}
+    assert len(out) == 6
+    assert out[1].errors == [] and out[1].top_k_chunks == 4 and out[1].valid
+    assert out[2].errors == ["game_slug", "unknown_slug"]
+    assert out[3].errors == ["game_slug", "question", "top_k_chunks", "unknown_slug"]
+    assert out[4].errors == ["question", "top_k_chunks", "unknown_slug"]
+    assert out[5].errors == ["not_indexed"]
+    assert out[6].errors == ["unknown_slug"]
