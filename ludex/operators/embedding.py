@@ -1,11 +1,13 @@
 """Text embeddings for chunks and questions.
 
-The default model is signed feature hashing of lower-cased word tokens
-(Weinberger et al., ICML 2009) into a fixed number of dimensions, L2
-normalised, so cosine similarity is a dot product. It runs as an
-Arrow-batched pandas UDF: Spark partitions the texts, and each task embeds
-one batch at a time. Any other model can be supplied as a function from a
-text column to an ``array<float>`` column, for example one built with
+The default model is feature hashing of lower-cased word tokens (Weinberger
+et al., ICML 2009): term counts in a fixed number of buckets, L2 normalised.
+It runs as an Arrow-batched pandas UDF: Spark partitions the texts, and each
+task embeds one batch at a time. The vectors need no fitted state, so an
+index can be updated file by file; retrieval weights them by inverse
+document frequency computed from the index itself (:func:`idf_weights`).
+Any other model can be supplied as a function from a text column to an
+``array<float>`` column, for example one built with
 ``pyspark.ml.functions.predict_batch_udf``.
 """
 
@@ -24,15 +26,22 @@ DEFAULT_DIM = 256
 
 
 def hashing_embedder(dim: int = DEFAULT_DIM) -> Embedder:
-    """A function mapping a text column to its hashed bag-of-words vector of ``dim`` floats."""
+    """A function mapping a text column to its hashed vector of ``dim`` floats.
+
+    Features are the lower-cased words and adjacent word pairs; each bucket
+    holds ``1 + ln(count)`` so repeated words do not swamp the rest.
+    """
     word = regex.compile(r"\w+")
 
     def embed_one(text: Optional[str]) -> np.ndarray:
         v = np.zeros(dim, dtype=np.float32)
         if text:
-            for tok in word.findall(text.lower()):
-                h = xxhash.xxh64_intdigest(tok.encode("utf-8"))
-                v[h % dim] += 1.0 if (h >> 63) == 0 else -1.0
+            words = word.findall(text.lower())
+            grams = words + [f"{a} {b}" for a, b in zip(words, words[1:])]
+            for g in grams:
+                v[xxhash.xxh64_intdigest(g.encode("utf-8")) % dim] += 1.0
+            nz = v > 0
+            v[nz] = 1.0 + np.log(v[nz])
         norm = float(np.linalg.norm(v))
         return v / norm if norm > 0 else v
 
@@ -47,3 +56,41 @@ def embed_column(df: DataFrame, text_col: str, out_col: str = "embedding", embed
     """Add ``out_col`` with the embedding of ``text_col``."""
     model = embedder or hashing_embedder()
     return df.withColumn(out_col, model(F.col(text_col)))
+
+
+def idf_weights(vectors: DataFrame, col: str = "embedding") -> DataFrame:
+    """One row with ``idf array<double>``: ``ln((1 + N) / (1 + df)) + 1`` per dimension.
+
+    ``df`` counts the rows whose vector is non-zero in a dimension. Each task
+    pre-aggregates per dimension, so the shuffle carries at most one row per
+    dimension and task.
+    """
+    n = vectors.agg(F.count(F.lit(1)).alias("n"), F.max(F.size(col)).alias("dim"))
+    present = (
+        vectors.select(F.posexplode(col).alias("i", "x"))
+        .filter(F.col("x") != 0)
+        .groupBy("i")
+        .agg(F.count(F.lit(1)).alias("df"))
+    )
+    per_dim = present.agg(F.map_from_entries(F.collect_list(F.struct("i", "df"))).alias("dfs"))
+    both = n.join(F.broadcast(per_dim), how="inner", on=F.lit(True))
+    idf = F.transform(
+        F.sequence(F.lit(0), F.col("dim") - 1),
+        lambda i: F.log((F.lit(1.0) + F.col("n")) / (F.lit(1.0) + F.coalesce(F.try_element_at("dfs", i), F.lit(0)))) + 1.0,
+    )
+    return both.select(F.when(F.col("dim") > 0, idf).otherwise(F.array().cast("array<double>")).alias("idf"))
+
+
+def with_weighted_unit(df: DataFrame, vector: str, idf: str, out: str) -> DataFrame:
+    """Add ``out``: ``idf * vector`` scaled to unit length (a zero vector stays zero).
+
+    The weighted vector and its length are separate columns, so each is
+    computed once per row rather than once per element.
+    """
+    w = F.zip_with(F.col(vector), F.col(idf), lambda x, y: x.cast("double") * y)
+    weighted = df.withColumn("_w", w)
+    normed = weighted.withColumn(
+        "_n", F.sqrt(F.aggregate(F.col("_w"), F.lit(0.0).cast("double"), lambda acc, x: acc + x * x))
+    )
+    unit = F.when(F.col("_n") > 0, F.transform(F.col("_w"), lambda x: x / F.col("_n"))).otherwise(F.col("_w"))
+    return normed.withColumn(out, unit).drop("_w", "_n")

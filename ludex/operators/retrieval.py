@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludex.functions.vectors import dense_dot
-from ludex.operators.embedding import Embedder, embed_column
+from ludex.operators.embedding import Embedder, embed_column, idf_weights, with_weighted_unit
 
 DEFAULT_TOP_K = 4
 MAX_TOP_K = 8
@@ -66,10 +66,21 @@ def validate_questions(requests: DataFrame, registry: DataFrame, index: DataFram
 
 
 def retrieve(questions: DataFrame, index: DataFrame, embedder: Embedder | None = None) -> DataFrame:
-    """The ``top_k_chunks`` nearest chunks of each valid question's rulebook by cosine, ties by chunk id."""
+    """The ``top_k_chunks`` nearest chunks of each valid question's rulebook, ties by chunk id.
+
+    Similarity is the cosine of question and chunk vectors after both are
+    weighted by the inverse document frequency of the index, so words that
+    occur in most chunks count little. The weights come from one aggregation
+    over the index (one row per dimension) and are attached as a single row.
+    """
+    idf = idf_weights(index)
     q = embed_column(questions.filter("valid"), "question", "q_embedding", embedder)
-    chunks = index.select("game_slug", "chunk_id", "page", "text", "embedding")
-    scored = q.join(chunks, "game_slug").withColumn("score", dense_dot(F.col("q_embedding"), F.col("embedding")))
+    q = with_weighted_unit(q.join(F.broadcast(idf), how="inner", on=F.lit(True)), "q_embedding", "idf", "q_unit")
+    chunks = with_weighted_unit(
+        index.select("game_slug", "chunk_id", "page", "text", "embedding").join(F.broadcast(idf), how="inner", on=F.lit(True)),
+        "embedding", "idf", "c_unit",
+    ).select("game_slug", "chunk_id", "page", "text", "c_unit")
+    scored = q.drop("idf").join(chunks, "game_slug").withColumn("score", dense_dot(F.col("q_unit"), F.col("c_unit")))
     order = Window.partitionBy("request_id").orderBy(F.col("score").desc(), F.col("chunk_id").asc())
     ranked = scored.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.filter((F.col("rank") <= MAX_TOP_K) & (F.col("rank") <= F.col("top_k_chunks"))).select(

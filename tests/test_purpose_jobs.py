@@ -74,3 +74,23 @@ def test_eda_report_counts_agree_with_jobs(spark, small):
         assert rows[("table_rows", r.table_name, None)] == r.row_count
     for r in pj.matrix_sparsity(spark, small).collect():
         assert abs(rows[("sparsity", r.scope, None)] - r.sparsity) < 1e-12
+
+
+def test_retrieval_finds_the_chunk_a_question_quotes(spark, small):
+    """A question quoting a chunk's opening words finds that chunk among the default four."""
+    from ludex.operators import retrieval as ret
+
+    index = rb.published_index(spark, small)
+    chunks = index.select("chunk_id", "game_slug", "text").collect()
+    # Questions made up for the test from the first twelve words of each chunk.
+    asks = spark.createDataFrame(
+        [(i, c.game_slug, " ".join(c.text.split(" ")[:12]) + "?", 4) for i, c in enumerate(chunks)],
+        "request_id long, game_slug string, question string, top_k_chunks int",
+    )
+    registry = spark.createDataFrame([(c.game_slug,) for c in chunks], "slug string").distinct()
+    validated = ret.validate_questions(asks, registry, index)
+    hits: dict[int, set] = {}
+    for r in ret.retrieve(validated, index).collect():
+        hits.setdefault(r.request_id, set()).add(r.chunk_id)
+    correct = sum(1 for i, c in enumerate(chunks) if c.chunk_id in hits.get(i, set()))
+    assert correct >= 0.8 * len(chunks)
