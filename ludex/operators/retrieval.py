@@ -71,16 +71,17 @@ def retrieve(questions: DataFrame, index: DataFrame, embedder: Embedder | None =
     Similarity is the cosine of question and chunk vectors after both are
     weighted by the inverse document frequency of the index, so words that
     occur in most chunks count little. The weights come from one aggregation
-    over the index (one row per dimension) and are attached as a single row.
+    over the index; the few hundred weights are then used as an array literal.
     """
-    idf = idf_weights(index)
-    q = embed_column(questions.filter("valid"), "question", "q_embedding", embedder)
-    q = with_weighted_unit(q.join(F.broadcast(idf), how="inner", on=F.lit(True)), "q_embedding", "idf", "q_unit")
+    row = idf_weights(index).first()
+    idf = F.lit([float(x) for x in (row["idf"] if row is not None else [])]).cast("array<double>")
+    q = embed_column(questions.filter("valid"), "question", "q_embedding", embedder).withColumn("idf", idf)
+    q = with_weighted_unit(q, "q_embedding", "idf", "q_unit").drop("idf")
     chunks = with_weighted_unit(
-        index.select("game_slug", "chunk_id", "page", "text", "embedding").join(F.broadcast(idf), how="inner", on=F.lit(True)),
+        index.select("game_slug", "chunk_id", "page", "text", "embedding").withColumn("idf", idf),
         "embedding", "idf", "c_unit",
     ).select("game_slug", "chunk_id", "page", "text", "c_unit")
-    scored = q.drop("idf").join(chunks, "game_slug").withColumn("score", dense_dot(F.col("q_unit"), F.col("c_unit")))
+    scored = q.join(chunks, "game_slug").withColumn("score", dense_dot(F.col("q_unit"), F.col("c_unit")))
     order = Window.partitionBy("request_id").orderBy(F.col("score").desc(), F.col("chunk_id").asc())
     ranked = scored.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.filter((F.col("rank") <= MAX_TOP_K) & (F.col("rank") <= F.col("top_k_chunks"))).select(
