@@ -32,8 +32,8 @@ END = 1
 LARGE = 1 / 8
 GROUPS = 48
 
-#: Word pieces whose ids a task remembers.
-REMEMBERED = 1_000_000
+#: Words, and word pieces, whose ids a task remembers.
+REMEMBERED = 250_000
 
 #: Pieces of one length that are numbered together, on average at most.
 NUMBERED_TOGETHER = 500
@@ -41,6 +41,9 @@ NUMBERED_TOGETHER = 500
 #: Visible characters that are letters of their own in composed form, and the vocabulary's split for them.
 _PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
 _PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+#: The vocabulary's letter for each byte: its own if that is visible, else the next from 256 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_LETTERS = {b: b for b in _VISIBLE} | {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*_VISIBLE}))}
 _SPACE = re.compile(r"[ \t\n\r\x0b\x0c]+")
 
 
@@ -59,6 +62,11 @@ class WordIds(dict):
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def merged(self, piece: str) -> bytes:
+        """Ids of a piece that needs no further normalising or splitting."""
+        letters = piece.encode().decode("latin-1").translate(_LETTERS)
+        return b"".join([token.id.to_bytes(4, "little") for token in self.tokenizer.model.tokenize(letters)])
+
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
@@ -68,7 +76,7 @@ class WordIds(dict):
             ids = b""
             for piece in _PIECES.findall(word.lower()):
                 if piece not in self.pieces:
-                    self.pieces[piece] = self.encode(piece)
+                    self.pieces[piece] = self.merged(piece)
                 ids += self.pieces[piece]
         else:
             ids = self.encode(word)
