@@ -33,7 +33,7 @@ LARGE = 1 / 8
 GROUPS = 48
 
 #: Words, and word pieces, whose ids a task remembers.
-REMEMBERED = 250_000
+REMEMBERED = 400_000
 
 #: Pieces of one length that are numbered together, on average at most.
 NUMBERED_TOGETHER = 500
