@@ -34,6 +34,9 @@ from ludex.llm.storage import stored
 #: Distinct strings that may share a bucket; the windows of fuller ones are dealt singly.
 BUCKET_STRINGS = 200
 
+#: Neighbouring windows that are ruled out together where a minimiser is crowded.
+PART = 16
+
 _RUNS = "doc_id long, start int, windows int, anchor long, whole long"
 _STRINGS = "doc_id long, start int, windows int, anchor long, strings long, copies long, packed binary"
 _SPANS = "doc_id long, start int, windows int"
@@ -180,25 +183,54 @@ def _spans(ids: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c) for c in columns], ["doc_id", "start", "windows"])
 
 
-def _singly(strings: DataFrame, symbols: Symbols, k: int) -> DataFrame:
-    """Repeated windows of crowded minimisers, each window under its own 128-bit hash."""
+def _singly(strings: DataFrame, symbols: Symbols, k: int, q: int) -> DataFrame:
+    """Repeated windows of crowded minimisers, each window under its own hash.
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, packed in enumerate(batch.column("packed")):
-                hashes = Substrings(symbols.values(np.frombuffer(packed.as_buffer(), symbols.dtype))).all(k)
-                n = len(hashes)
-                columns = [
-                    np.full(n, batch.column("doc_id")[i].as_py()),
-                    (batch.column("start")[i].as_py() + np.arange(n)).astype(np.int32),
-                    np.full(n, batch.column("copies")[i].as_py()),
-                    np.full(n, batch.column("anchor")[i].as_py()),
-                    hashes.view(np.int64),
-                ]
-                yield pa.record_batch([pa.array(c) for c in columns], ["doc_id", "start", "copies", "anchor", "window"])
+    Windows are first taken ``PART`` at a time, by their distance from the
+    minimiser. Only where the symbols that these share occur again can one of
+    them repeat, so only those windows become rows.
+    """
+    part = min(PART, k - q)
 
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = {c: [] for c in ("doc_id", "start", "copies", "anchor", "shared", "hashes")}
+            for row in batch.to_pylist():
+                hashed = Substrings(symbols.values(np.frombuffer(row["packed"], symbols.dtype)))
+                windows = hashed.all(k)
+                minimiser = int(np.argmax(hashed.all(q).view(np.int64) == row["anchor"]))
+                distances = minimiser - np.arange(len(windows))
+                heads = np.flatnonzero(np.diff(distances // part, prepend=-1))
+                begin = minimiser - distances[heads] // part * part
+                rows["shared"] += hashed.at(begin, begin - part + 1 + k).view(np.int64).tolist()
+                rows["hashes"] += [x.tobytes() for x in np.split(windows, heads[1:])]
+                rows["start"] += (row["start"] + heads).tolist()
+                for c in ("doc_id", "copies", "anchor"):
+                    rows[c] += [row[c]] * len(heads)
+            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+            yield pa.record_batch([pa.array(v, t) for v, t in zip(rows.values(), kinds)], list(rows))
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = np.array([len(x.as_py()) // 8 for x in batch.column("hashes")], np.int64)
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            offset = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            windows = np.frombuffer(b"".join(batch.column("hashes").to_pylist()), np.int64)
+            doc_id, start, copies, anchor = (batch.column(c).to_numpy()[row] for c in ("doc_id", "start", "copies", "anchor"))
+            columns = [doc_id, (start + offset).astype(np.int32), copies, anchor, windows]
+            yield pa.record_batch([pa.array(c) for c in columns], ["doc_id", "start", "copies", "anchor", "window"])
+
+    parts = stored(
+        strings.mapInArrow(divide, "doc_id long, start int, copies long, anchor long, shared long, hashes binary"),
+        "window-parts",
+    )
+    common = stored(
+        parts.groupBy("anchor", "shared").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-parts"
+    )
     windows = stored(
-        strings.mapInArrow(work, "doc_id long, start int, copies long, anchor long, window long"), "single-windows"
+        parts.join(common, ["anchor", "shared"]).select("doc_id", "start", "copies", "anchor", "hashes")
+        .mapInArrow(single, "doc_id long, start int, copies long, anchor long, window long"),
+        "single-windows",
     )
     again = stored(
         windows.groupBy("anchor", "window").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-windows"
@@ -240,7 +272,7 @@ def repeated_spans(docs: DataFrame, symbols: Symbols, k: int, q: int, repeated:
     few = F.col("strings") <= BUCKET_STRINGS
     return stored(
         copied.unionByName(_by_bucket(strings.where(few), repeated, k)).unionByName(
-            _singly(strings.where(~few), symbols, k)
+            _singly(strings.where(~few), symbols, k, q)
         ),
         "repeated-spans",
     )
