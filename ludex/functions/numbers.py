@@ -13,14 +13,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: A decimal number, with an exponent if need be. Casts also read ``7f``, ``0x1p3`` and ``inf``.
+DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def read_number(c: str | Column) -> Column:
     """Text to double; unreadable text and NaN give NULL."""
-    value = F.trim(_col(c)).try_cast("double")
-    return F.when(~F.isnan(value), value)
+    text = F.trim(_col(c).cast("string"))
+    return F.when(text.rlike(DECIMAL), text.try_cast("double"))
 
 
 def read_int(c: str | Column) -> Column:

@@ -10,22 +10,20 @@ def empty_tags() -> Column:
     return F.array().cast("array<string>")
 
 
-def _is_empty_list(trimmed: Column) -> Column:
-    return trimmed.isNull() | (trimmed == "") | (trimmed == "[]")
+#: A whole list of strings, each in either kind of quotes.
+QUOTED_LIST = r"""^\[\s*('([^'\\]|\\.)*'|"([^"\\]|\\.)*")(\s*,\s*('([^'\\]|\\.)*'|"([^"\\]|\\.)*"))*\s*\]$"""
 
 
 def parse_tag_list(c: Column) -> Column:
-    """Lenient rule: drop the brackets, delete apostrophes, split at commas.
+    """Lenient rule: every comma separates tags, and apostrophes and outer brackets do not count.
 
     A NULL, blank or ``[]`` literal gives an empty array, never NULL. Tags that
     hold a comma are split in two, and double quotes stay part of the tag; use
     :func:`parse_tag_list_quote_aware` to keep such tags whole.
     """
-    trimmed = F.trim(c)
-    unbracketed = F.regexp_replace(trimmed, r"^\[|\]$", "")
-    return F.when(_is_empty_list(trimmed), empty_tags()).otherwise(
-        F.split(F.regexp_replace(unbracketed, "'", ""), r",\s*")
-    )
+    literal = F.coalesce(F.trim(c), F.lit(""))
+    tags = F.split(F.regexp_replace(literal, r"^\[|\]$|'", ""), r",\s*")
+    return F.when(literal.isin("", "[]"), empty_tags()).otherwise(tags)
 
 
 def parse_tag_list_quote_aware(c: Column) -> Column:
@@ -33,13 +31,9 @@ def parse_tag_list_quote_aware(c: Column) -> Column:
 
     ``['Bag, Cup, and Pool Building']`` is one tag and ``["Children's Game"]``
     keeps its apostrophe. Spark's JSON reader accepts single-quoted strings, so
-    ``from_json`` does the parsing; a literal it cannot read falls back to
+    it reads literals that are such a list from end to end; all others follow
     :func:`parse_tag_list`.
     """
-    trimmed = F.trim(c)
-    parsed = F.from_json(trimmed, "array<string>", {"allowSingleQuotes": "true"})
-    return (
-        F.when(_is_empty_list(trimmed), empty_tags())
-        .when(parsed.isNotNull(), parsed)
-        .otherwise(parse_tag_list(c))
-    )
+    literal = F.trim(c)
+    tags = F.from_json(F.when(literal.rlike(QUOTED_LIST), literal), "array<string>", {"allowSingleQuotes": "true"})
+    return F.coalesce(tags, parse_tag_list(c))

@@ -61,12 +61,12 @@ def null_blank_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 def distinct_with_null(c: Column) -> Column:
     """Exact distinct count where NULL counts as one value when present."""
-    return F.count_distinct(c) + F.max(F.when(c.isNull(), 1).otherwise(0))
+    return F.count_distinct(c) + F.coalesce(F.max(F.when(c.isNull(), 1).otherwise(0)), F.lit(0))
 
 
-def approx_distinct_with_null(c: Column, rsd: float = 0.02) -> Column:
+def approx_distinct_with_null(c: Column, rsd: float = 0.01) -> Column:
     """HyperLogLog++ distinct count (one pass, no shuffle of rows) plus one for NULL."""
-    return F.approx_count_distinct(c, rsd) + F.max(F.when(c.isNull(), 1).otherwise(0))
+    return F.approx_count_distinct(c, rsd) + F.coalesce(F.max(F.when(c.isNull(), 1).otherwise(0)), F.lit(0))
 
 
 def reviews_in_catalog(reviews_raw: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -81,11 +81,11 @@ def distinct_counts(
 ) -> DataFrame:
     """Distinct users and games of raw reviews, of catalog reviews, of the catalog and of ratings.
 
-    With ``approximate`` every count is a HyperLogLog++ sketch (about 2%
+    With ``approximate`` every count is a HyperLogLog++ sketch (about 1%
     relative error) merged across partitions instead of an exact distinct.
     """
     if approximate:
-        count, plain, value_type = approx_distinct_with_null, (lambda c: F.approx_count_distinct(c, 0.02)), "double"
+        count, plain, value_type = approx_distinct_with_null, (lambda c: F.approx_count_distinct(c, 0.01)), "double"
     else:
         count, plain, value_type = distinct_with_null, F.count_distinct, "bigint"
     raw = reviews_raw.agg(count(F.col("user")).alias("raw_users"), count(F.col("ID")).alias("raw_games"))

@@ -225,12 +225,14 @@ def search_game_names(spark: SparkSession, data_dir: str, q: str = "the") -> Dat
 
 
 def sample_ratings(spark: SparkSession, data_dir: str, fraction: float = 0.001, seed: int = 42) -> DataFrame:
-    """A seeded Bernoulli sample of raw reviews, keyed by file and row position."""
-    raw = read_table(spark, data_dir, "reviews_raw").select(
-        "user", "rating", "ID",
-        F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"),
-    )
-    return rat.sample_reviews(raw, fraction, seed, key=[F.col("_file"), F.col("_row")])
+    """A seeded Bernoulli sample of raw reviews; equal rows are numbered and drawn one by one.
+
+    Values and number alone decide, so the sample does not depend on files or partitions.
+    """
+    raw = read_table(spark, data_dir, "reviews_raw")
+    equal = raw.groupBy("user", "rating", "ID", F.xxhash64(*raw.columns).alias("_values")).agg(F.count("*").alias("_n"))
+    numbered = equal.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
+    return rat.sample_reviews(numbered, fraction, seed, key=[F.col("_values"), F.col("_copy")])
 
 
 def preview_exports(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

@@ -11,7 +11,7 @@ from ludex.operators import features as feat
 from ludex.operators import recommend as rec
 from ludex.plans.catalog_jobs import GAME_TABLE_SQL, _input_key, games
 from ludex.session import job_dir, path_exists
-from ludex.sources.tables import read_table, write_table
+from ludex.sources.tables import read_table, table_version, write_table
 
 
 @dataclass
@@ -283,8 +283,9 @@ def blend_settings(spark: SparkSession) -> DataFrame:
 
 
 def serving_artifacts(spark: SparkSession, data_dir: str) -> str:
-    """The artifact folder for ``data_dir``, exported once and reused."""
-    path = job_dir(spark, "serving", _input_key(data_dir))
+    """The artifact folder for ``data_dir``, exported once for each state of its tables."""
+    version = table_version(spark, data_dir, ["games_raw", "item_factors"])
+    path = job_dir(spark, "serving", f"{_input_key(data_dir)}-{version}")
     if not path_exists(spark, f"{path}/_complete"):
         export_serving_artifacts(spark, data_dir, path)
     return path

@@ -13,7 +13,7 @@ from ludex.operators import retrieval as ret
 from ludex.operators.embedding import embed_column
 from ludex.plans.catalog_jobs import GAME_TABLE_SQL, _input_key, games
 from ludex.session import job_dir
-from ludex.sources.tables import read_table, write_table
+from ludex.sources.tables import read_table, table_version, write_table
 
 log = logging.getLogger(__name__)
 
@@ -299,8 +299,9 @@ def incremental_reindex(spark: SparkSession, data_dir: str, full: bool = False)
 
 
 def published_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serving index for ``data_dir``: built once from the latest listing, then read back."""
-    root = job_dir(spark, "rulebook_index", _input_key(data_dir))
+    """The serving index for ``data_dir``: built once for each state of its listings, then read back."""
+    version = table_version(spark, data_dir, ["rulebook_registry", "rulebook_files"])
+    root = job_dir(spark, "rulebook_index", f"{_input_key(data_dir)}-{version}")
     state = idx.current_state(spark, root)
     if state.snapshot is None:
         idx.build_index(spark, root, owned_files(spark, data_dir))

@@ -77,7 +77,7 @@ def stream_recommend_requests(
         return recommend_batch_from(spark, batch, model).drop("recommendations")
 
     query = requests.start(
-        _stream_of(spark, data_dir, "recommend_requests", files_per_batch), answer, "submitted_at",
+        _stream_of(spark, data_dir, "recommend_requests", files_per_batch), answer,
         f"{state}/table", f"{state}/checkpoint",
     )
     run_to_end(query)
@@ -97,7 +97,7 @@ def stream_ask_requests(
         return ret.ask_responses(validated, ret.answers(validated, ret.retrieve(validated, index)))
 
     query = requests.start(
-        _stream_of(spark, data_dir, "ask_requests", files_per_batch), answer, "asked_at",
+        _stream_of(spark, data_dir, "ask_requests", files_per_batch), answer,
         f"{state}/table", f"{state}/checkpoint",
     )
     run_to_end(query)

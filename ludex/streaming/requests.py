@@ -1,9 +1,9 @@
 """Answer recommendation requests and rulebook questions as they arrive, once per request.
 
-Client retries are exact copies of a request, so duplicates are dropped on
-``(request_id, event time)`` with a watermark: the dedup state keeps each key
-until the watermark passes it, and the delay (default 7 days) is larger than
-the lateness of arriving rows (up to 3 days), so no late request is dropped.
+Client retries are exact copies of a request. The stream's state remembers every
+request id it has answered, without a time limit, so a retry is never answered
+again and a request is answered however late it arrives. The state grows by one
+id for each request; for long histories configure Spark's RocksDB state store.
 Each micro-batch is then answered with the batch operators and written to its
 own folder.
 """
@@ -23,14 +23,12 @@ Answer = Callable[[DataFrame], DataFrame]
 def start(
     requests: DataFrame,
     answer: Answer,
-    event_time: str,
     table_path: str,
     checkpoint: str,
-    max_lateness: str = "7 days",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Deduplicate arriving requests and answer each micro-batch with ``answer``."""
-    unique = requests.withWatermark(event_time, max_lateness).dropDuplicates(["request_id", event_time])
+    unique = requests.dropDuplicates(["request_id"])
 
     def respond(batch: DataFrame, batch_id: int) -> None:
         write_batch(answer(batch), table_path, batch_id)
