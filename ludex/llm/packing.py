@@ -14,7 +14,7 @@ import os
 import re
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +32,8 @@ END = 1
 LARGE = 1 / 8
 GROUPS = 48
 
-#: Words, and word pieces, whose ids a task remembers.
-REMEMBERED = 400_000
+#: Words, and word pieces, whose ids a task surely remembers; it holds at most twice as many.
+REMEMBERED = 300_000
 
 #: Pieces of one length that are numbered together, on average at most.
 NUMBERED_TOGETHER = 500
@@ -45,10 +45,30 @@ _PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß
 _VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _LETTERS = {b: b for b in _VISIBLE} | {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*_VISIBLE}))}
 _SPACE = re.compile(r"[ \t\n\r\x0b\x0c]+")
+#: Characters at which ``str.split`` cuts but the vocabulary does not.
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
-class WordIds(dict):
-    """Token ids of the words between white space, as little-endian 32-bit numbers.
+class Recent(dict):
+    """Values of a function for the keys asked for lately; rare keys are forgotten first."""
+
+    def __init__(self, function: Callable[[str], bytes]):
+        self.function = function
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.older.get(key)
+        if value is None:
+            value = self.function(key)
+        if len(self) >= REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
+class WordIds:
+    """Token ids of texts, as little-endian 32-bit numbers.
 
     No token crosses white space, so a text's ids are those of its words in turn.
     """
@@ -57,34 +77,28 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.pieces: dict[str, bytes] = {}
+        self.words = Recent(self.of_word)
+        self.pieces = Recent(self.merged)
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def merged(self, piece: str) -> bytes:
         """Ids of a piece that needs no further normalising or splitting."""
-        letters = piece.encode().decode("latin-1").translate(_LETTERS)
+        letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(_LETTERS)
         return b"".join([token.id.to_bytes(4, "little") for token in self.tokenizer.model.tokenize(letters)])
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        if len(self.pieces) >= REMEMBERED:
-            self.pieces.clear()
+    def of_word(self, word: str) -> bytes:
         if _PLAIN.fullmatch(word) and "<|" not in word:
-            ids = b""
-            for piece in _PIECES.findall(word.lower()):
-                if piece not in self.pieces:
-                    self.pieces[piece] = self.merged(piece)
-                ids += self.pieces[piece]
-        else:
-            ids = self.encode(word)
-        self[word] = ids
-        return ids
+            return b"".join([self.pieces[piece] for piece in _PIECES.findall(word.lower())])
+        return self.encode(word)
 
     def of_text(self, text: str | None) -> bytes:
-        return b"".join([self[word] for word in _SPACE.split(text or "") if word])
+        text = text or ""
+        unusual = any(c in text for c in _SEPARATORS)
+        words = filter(None, _SPACE.split(text)) if unusual else text.split()
+        known = self.words
+        return b"".join([known[word] for word in words])
 
 
 _loaded: dict[str, WordIds] = {}

@@ -197,6 +197,15 @@ def test_quality_on_held_out_documents(spark, small, odd):
     assert quality.score_texts(docs, quality.fit(docs, read(spark, small, "labels").limit(0))).where("score <> 0.5").count() == 0
 
 
+def test_token_ids_equal_those_of_the_plain_tokenizer(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 3)  # forget often
+    words = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # made-up texts with unusual white space, separators, end marks and letters
+    texts = ["", "a\x1cb c", "a\xa0b c\u3000d \u0301x", "<|endoftext|> x<|endoftext|>y", "I'LL don't 's", "\u0130stanbul \u1e9e \u0178", "one two one three four one"]
+    for text in texts * 2:
+        assert words.of_text(text) == words.encode(text)
+
+
 def test_packing_is_whole_tight_and_gapless(spark, small):
     from tokenizers import Tokenizer
 
