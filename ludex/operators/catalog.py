@@ -183,13 +183,9 @@ def parse_tags_quote_aware(games_raw: DataFrame, **catalog_args) -> DataFrame:
 
 
 def split_delimited_tags(df: DataFrame, column: str, key: str = "game_id", delimiter: str = "|") -> DataFrame:
-    """One ``(key, tag)`` row per tag of a delimited text column; blank pieces are skipped."""
+    """One row per distinct ``(key, tag)`` of a delimited text column; tags are kept exactly, empty pieces skipped."""
     pieces = F.split(F.col(column), re.escape(delimiter))
-    return (
-        df.select(key, F.explode(pieces).alias("tag"))
-        .select(key, F.trim("tag").alias("tag"))
-        .filter(F.length("tag") > 0)
-    )
+    return df.select(key, F.explode(pieces).alias("tag")).filter(F.length("tag") > 0).distinct()
 
 
 def preview_rows(df: DataFrame, keys: list[str], n: int = 5) -> DataFrame:
@@ -211,3 +207,25 @@ def search_names(games: DataFrame, query: str, max_distance: int = 0) -> DataFra
     if max_distance > 0:
         match = match | (F.levenshtein(F.lower("name"), F.lit(needle), max_distance) >= 0)
     return games.filter(match).select("game_id", "name")
+
+
+def search_names_fuzzy(games: DataFrame, query: str, tolerance: float = 0.25) -> DataFrame:
+    """Games with a part of their name within a few single-character edits of ``query``, best first.
+
+    At most ``tolerance`` (below 1) times the trimmed query's length in edits,
+    rounded down. Only parts whose length differs from the query's by no more
+    than that can be near enough, so only those are compared.
+    """
+    needle = query.strip().lower()
+    edits = int(len(needle) * tolerance)
+    name = F.lower("name")
+    lengths = F.array(*[F.lit(n) for n in range(max(len(needle) - edits, 1), len(needle) + edits + 1)])
+    distances = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length(name), F.lit(1))),
+        lambda start: F.array_min(F.transform(lengths, lambda n: F.levenshtein(F.substring(name, start, n), F.lit(needle)))),
+    )
+    found = games.withColumn("distance", F.array_min(distances)).filter(F.lit(bool(needle)) & (F.col("distance") <= edits))
+    order = Window.orderBy("distance", F.col("bayes_average").desc_nulls_last(), "game_id")
+    return found.select(
+        F.lit(query).alias("q"), F.row_number().over(order).cast("int").alias("rank"), "game_id", "name", "distance"
+    )

@@ -178,14 +178,14 @@ def rulebook_coverage(games: DataFrame, resolved: DataFrame, chunks: DataFrame)
 
 
 def manifest_diff(manifest: DataFrame, current: DataFrame) -> DataFrame:
-    """``new`` / ``changed`` / ``unchanged`` / ``removed`` per path, by SHA-256 only."""
+    """``new`` / ``changed`` / ``unchanged`` / ``removed`` per path, by SHA-256 and rulebook slug, never by time."""
     m = manifest.select("path", F.col("game_slug").alias("m_slug"), F.col("sha256").alias("m_sha"))
     c = current.select("path", F.col("game_slug").alias("c_slug"), F.col("sha256").alias("c_sha"))
     joined = m.join(c, "path", "full_outer")
     status = (
         F.when(F.col("m_sha").isNull(), "new")
         .when(F.col("c_sha").isNull(), "removed")
-        .when(F.col("m_sha") == F.col("c_sha"), "unchanged")
+        .when((F.col("m_sha") == F.col("c_sha")) & F.col("m_slug").eqNullSafe(F.col("c_slug")), "unchanged")
         .otherwise("changed")
     )
     return joined.select("path", F.coalesce("c_slug", "m_slug").alias("game_slug"), status.alias("status"))

@@ -3,12 +3,13 @@
 Layout below an index root::
 
     snapshots/<id>/             chunk rows with their embeddings
-    manifests/snapshot=<id>/    one row per indexed file: path, time, sha256, commit time
+    manifests/<id>/             one row per indexed file: path, time, sha256
+    commits/                    one row per publication: snapshot, version of its inputs, time
 
-A snapshot is never rewritten once its manifest exists: an update writes a
-new snapshot next to the one it reads, then publishes the new manifest last.
-Readers take the manifest with the latest commit time, so a job stopped at
-any point leaves the previous state current, and a rerun recomputes the same
+A snapshot is never rewritten once it is committed: an update writes a new
+snapshot and manifest next to those it reads, then its commit row last.
+Readers take the snapshot with the latest commit time, so an index without any
+file is a state like any other, and a job stopped at any point leaves the previous state current, and a rerun recomputes the same
 snapshot id (a hash of the parent id and the file fingerprints) and finishes
 it. Unchanged files keep their chunks and embeddings; only new and changed
 files are embedded.
@@ -29,6 +30,7 @@ from ludex.operators.embedding import Embedder, embed_column
 
 INDEX_COLUMNS = ("chunk_id", "game_slug", "source_file", "page", "chunk_index", "text", "content_hash", "embedding")
 MANIFEST_SCHEMA = "path string, game_slug string, source_file string, modification_time timestamp, sha256 string"
+COMMIT_SCHEMA = "snapshot string, version string, committed_at timestamp"
 
 
 @dataclass
@@ -36,13 +38,14 @@ class IndexState:
     snapshot: str | None
     chunks: DataFrame
     manifest: DataFrame
+    version: str | None = None
 
 
 def current_state(spark: SparkSession, root: str) -> IndexState:
     """The published snapshot and its manifest; an empty index when nothing is published."""
     try:
-        manifests = spark.read.parquet(f"{root}/manifests")
-        latest = manifests.agg(F.max_by("snapshot", "committed_at")).first()[0]
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/commits")
+        latest = commits.agg(F.max_by(F.struct("snapshot", "version"), "committed_at")).first()[0]
     except AnalysisException:
         latest = None
     if latest is None:
@@ -51,8 +54,9 @@ def current_state(spark: SparkSession, root: str) -> IndexState:
             "content_hash string, embedding array<float>"
         )
         return IndexState(None, empty_chunks, spark.createDataFrame([], MANIFEST_SCHEMA))
-    manifest = manifests.filter(F.col("snapshot") == latest).select("path", "game_slug", "source_file", "modification_time", "sha256")
-    return IndexState(latest, spark.read.parquet(f"{root}/snapshots/{latest}"), manifest)
+    sid = latest["snapshot"]
+    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/manifests/{sid}")
+    return IndexState(sid, spark.read.parquet(f"{root}/snapshots/{sid}"), manifest, latest["version"])
 
 
 def current_fingerprints(owned: DataFrame) -> DataFrame:
@@ -65,7 +69,7 @@ def current_fingerprints(owned: DataFrame) -> DataFrame:
 def snapshot_id(parent: str | None, fingerprints: DataFrame) -> str:
     """Deterministic id from the parent id and an order-independent digest of the fingerprints."""
     digest = fingerprints.agg(
-        F.coalesce(F.bit_xor(F.xxhash64("path", "sha256")), F.lit(0)).alias("x"),
+        F.coalesce(F.bit_xor(F.xxhash64("path", "game_slug", "sha256")), F.lit(0)).alias("x"),
         F.count(F.lit(1)).alias("n"),
     ).first()
     return "s" + _sha16(f"{parent or 'root'}:{digest['x']}:{digest['n']}")
@@ -79,15 +83,19 @@ def embed_chunks(chunks: DataFrame, embedder: Embedder | None = None) -> DataFra
     return embed_column(chunks, "text", "embedding", embedder).select(*INDEX_COLUMNS)
 
 
-def publish(spark: SparkSession, root: str, sid: str, chunks: DataFrame, fingerprints: DataFrame) -> DataFrame:
-    """Write the snapshot, then its manifest; returns the written snapshot."""
+def commit(spark: SparkSession, root: str, sid: str, version: str | None = None) -> None:
+    """Make a written snapshot the current one; ``version`` names the state of the inputs that it covers."""
+    row = spark.createDataFrame([(sid, version, datetime.now(timezone.utc))], COMMIT_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(f"{root}/commits")
+
+
+def publish(
+    spark: SparkSession, root: str, sid: str, chunks: DataFrame, fingerprints: DataFrame, version: str | None = None
+) -> DataFrame:
+    """Write the snapshot and its manifest, then commit them; returns the written snapshot."""
     chunks.select(*INDEX_COLUMNS).write.mode("overwrite").parquet(f"{root}/snapshots/{sid}")
-    committed = datetime.now(timezone.utc)
-    (
-        fingerprints.withColumn("committed_at", F.lit(committed).cast("timestamp"))
-        .write.mode("overwrite")
-        .parquet(f"{root}/manifests/snapshot={sid}")
-    )
+    fingerprints.write.mode("overwrite").parquet(f"{root}/manifests/{sid}")
+    commit(spark, root, sid, version)
     return spark.read.parquet(f"{root}/snapshots/{sid}")
 
 
@@ -112,14 +120,15 @@ class ReindexReport:
 
 
 def incremental_reindex(
-    spark: SparkSession, root: str, owned: DataFrame, embedder: Embedder | None = None, full: bool = False
+    spark: SparkSession, root: str, owned: DataFrame, embedder: Embedder | None = None, full: bool = False,
+    version: str | None = None,
 ) -> ReindexReport:
     """Bring the index to the files of ``owned``, embedding only new and changed files.
 
     Chunks of changed and removed files are deleted before the new chunks are
     upserted by id; the result goes to a new snapshot and its manifest is
-    published last. With nothing changed no snapshot is written. With ``full``
-    every file is re-embedded.
+    committed last. With nothing changed no snapshot is written. With ``full``
+    every file is re-embedded. ``version`` is stored with the commit.
     """
     state = current_state(spark, root)
     fingerprints = current_fingerprints(owned)
@@ -134,11 +143,13 @@ def incremental_reindex(
     new_chunks = docs.chunk_pages(docs.extract_pages(to_embed))
     changed = any(counts.get(k, 0) for k in ("new", "changed", "removed"))
     if state.snapshot is not None and not changed and not full:
+        if version != state.version:
+            commit(spark, root, state.snapshot, version)
         return ReindexReport(0, 0, counts.get("unchanged", 0), 0, 0, 0, old_total)
     kept_total = kept.count()
     embedded = new_chunks.count()
     sid = snapshot_id(state.snapshot, fingerprints)
-    written = publish(spark, root, sid, docs.upsert_chunks(kept, embed_chunks(new_chunks, embedder)), fingerprints)
+    written = publish(spark, root, sid, docs.upsert_chunks(kept, embed_chunks(new_chunks, embedder)), fingerprints, version)
     return ReindexReport(
         counts.get("new", 0), counts.get("changed", 0), counts.get("unchanged", 0), counts.get("removed", 0),
         int(old_total - kept_total), int(embedded), int(written.count()),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludex.functions.numbers import read_int, read_number
+from ludex.operators.ratings import user_id
 
 SUMMARY_COLUMNS = ("min_players", "max_players", "playing_time", "bayes_average", "avg_weight")
 QUARTILES = (0.25, 0.5, 0.75)
@@ -243,7 +244,10 @@ def equal_width_histogram(values: DataFrame, value_col: str, n_bins: int) -> Dat
             F.lit(1).alias("bin"), F.lit(lo).alias("lower"), F.lit(lo).alias("upper"), "count"
         )
     width = (hi - lo) / n_bins
-    bin_expr = F.least(F.floor((x - F.lit(lo)) / F.lit(width)) + 1, F.lit(n_bins)).cast("int")
+    near = F.floor((x - F.lit(lo)) / F.lit(width)) + 1
+    # division may round across an edge, so the stated edges decide
+    exact = near - (x < F.lit(lo) + (near - 1) * F.lit(width)).cast("int") + (x >= F.lit(lo) + near * F.lit(width)).cast("int")
+    bin_expr = F.least(exact, F.lit(n_bins)).cast("int")
     counts = values.select(bin_expr.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
     grid = spark.range(1, n_bins + 1).select(
         F.col("id").cast("int").alias("bin"),
@@ -416,3 +420,57 @@ def eda_report(spark: SparkSession, games_raw: DataFrame, reviews_raw: DataFrame
         rows(ratings_per_game_hist(ratings), "ratings_per_game", F.lit("games"), F.col("ratings_per_game"), F.col("games")),
     ]
     return _union_all(parts)
+
+
+#: What can happen to a raw row, in the order in which the cleaning rules apply.
+CLEANING_REASONS = (
+    ("games_raw", ("game_id", "name", "year_published", "kept")),
+    ("reviews_raw", ("user", "rating", "game_id", "not_in_catalog", "repeated", "kept")),
+)
+
+
+def cleaning_losses(
+    games_raw: DataFrame, reviews_raw: DataFrame, catalog: DataFrame, min_year: int = 1900, max_year: int = 2026
+) -> DataFrame:
+    """Raw rows by the first cleaning rule that drops them, and rows kept, with their share of the table.
+
+    Reviews are counted per user and game before anything is summed, so one of
+    each pair's reviews is kept and the others are repeated.
+    """
+    game_reason = (
+        F.when(read_int("id").isNull(), "game_id")
+        .when(F.coalesce(F.length(F.trim("name")), F.lit(0)) == 0, "name")
+        .when(~read_int("yearpublished").between(min_year, max_year), "year_published")
+        .otherwise("kept")
+    )
+    known = catalog.select("game_id").distinct().withColumn("known", F.lit(True))
+    review_reason = (
+        F.when(F.col("user").isNull(), "user")
+        .when(F.col("rating").isNull(), "rating")
+        .when(F.col("game_id").isNull(), "game_id")
+        .when(F.col("known").isNull(), "not_in_catalog")
+        .otherwise("kept")
+    )
+    pairs = (
+        reviews_raw.select("user", read_number("rating").alias("rating"), read_int("ID").alias("game_id"))
+        .join(known, "game_id", "left")
+        .select(review_reason.alias("reason"), user_id(F.col("user")).alias("user_id"), "game_id")
+        .select("reason", *[F.when(F.col("reason") == "kept", F.col(c)).alias(c) for c in ("user_id", "game_id")])
+        .groupBy("reason", "user_id", "game_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    first = F.when(F.col("reason") == "kept", F.lit(1)).otherwise(F.col("n"))
+    parts = F.array(
+        F.struct(F.col("reason"), first.cast("bigint").alias("n")),
+        F.struct(F.lit("repeated").alias("reason"), (F.col("n") - first).cast("bigint").alias("n")),
+    )
+    reviews = pairs.select(F.explode(parts).alias("p")).select(F.lit("reviews_raw").alias("table_name"), "p.reason", "p.n")
+    games = games_raw.select(F.lit("games_raw").alias("table_name"), game_reason.alias("reason"), F.lit(1).cast("bigint").alias("n"))
+    counts = games.unionByName(reviews).groupBy("table_name", "reason").agg(F.sum("n").alias("rows"))
+    reasons = games_raw.sparkSession.createDataFrame(
+        [(table, reason) for table, names in CLEANING_REASONS for reason in names], "table_name string, reason string"
+    )
+    rows = F.coalesce("rows", F.lit(0)).cast("bigint")
+    return reasons.join(counts, ["table_name", "reason"], "left").select("table_name", "reason", rows.alias("rows")).withColumn(
+        "share", F.try_divide(F.col("rows").cast("double"), F.sum("rows").over(Window.partitionBy("table_name")).cast("double"))
+    )

@@ -148,6 +148,27 @@ UNION ALL SELECT 'rated_games', CAST(rated_games AS BIGINT), CAST(1000 AS BIGINT
 
 PREPROCESS_JOB_SQL = VALIDATE_EXPORTS_SQL
 
+CLEANING_LOSSES_SQL = f"""
+WITH g AS (
+  SELECT CASE WHEN {_int('id')} IS NULL THEN 'game_id' WHEN coalesce(trim(name), '') = '' THEN 'name'
+    WHEN {_int('yearpublished')} NOT BETWEEN 1900 AND 2026 THEN 'year_published' ELSE 'kept' END AS reason FROM games_raw
+), r AS (
+  SELECT "user", {_int('ID')} AS game_id, CASE WHEN "user" IS NULL THEN 'user' WHEN {_num('rating')} IS NULL THEN 'rating'
+    WHEN {_int('ID')} IS NULL THEN 'game_id'
+    WHEN {_int('ID')} NOT IN (SELECT game_id FROM ({BUILD_CATALOG_SQL}) c) THEN 'not_in_catalog' ELSE 'kept' END AS reason
+  FROM reviews_raw
+), x AS (
+  SELECT 'games_raw' AS table_name, reason FROM g
+  UNION ALL SELECT 'reviews_raw', CASE WHEN reason = 'kept' AND row_number() OVER (PARTITION BY reason, "user", game_id) > 1
+    THEN 'repeated' ELSE reason END FROM r
+), reasons(table_name, reason) AS (VALUES ('games_raw', 'game_id'), ('games_raw', 'name'), ('games_raw', 'year_published'),
+  ('games_raw', 'kept'), ('reviews_raw', 'user'), ('reviews_raw', 'rating'), ('reviews_raw', 'game_id'),
+  ('reviews_raw', 'not_in_catalog'), ('reviews_raw', 'repeated'), ('reviews_raw', 'kept'))
+SELECT table_name, reason, count(x.reason) AS rows,
+       count(x.reason) / nullif(sum(count(x.reason)) OVER (PARTITION BY table_name), 0) AS share
+FROM reasons LEFT JOIN x USING (table_name, reason) GROUP BY table_name, reason
+"""
+
 # ---------------------------------------------------------------------------
 # Jobs
 
@@ -224,6 +245,17 @@ def search_game_names(spark: SparkSession, data_dir: str, q: str = "the") -> Dat
     return cat.search_names(games(spark, data_dir), q)
 
 
+def search_game_names_fuzzy(spark: SparkSession, data_dir: str, q: str = "embr harbor") -> DataFrame:
+    """Games whose name holds ``q`` or something close to it, best match first, so that typos still find the game."""
+    return cat.search_names_fuzzy(games(spark, data_dir), q)
+
+
+def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw rows each cleaning rule drops, and how many stay."""
+    raw = [read_table(spark, data_dir, name) for name in ("games_raw", "reviews_raw")]
+    return prof.cleaning_losses(*raw, clean_catalog(spark, data_dir))
+
+
 def sample_ratings(spark: SparkSession, data_dir: str, fraction: float = 0.001, seed: int = 42) -> DataFrame:
     """A seeded Bernoulli sample of raw reviews; equal rows are numbered and drawn one by one.
 

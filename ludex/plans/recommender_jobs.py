@@ -165,13 +165,14 @@ def session_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Indexed mechanic and category vocabularies."""
-    return feat.tag_vocabulary(games(spark, data_dir))
+    """Indexed mechanic and category vocabularies, as saved with the model artifacts."""
+    return spark.read.parquet(f"{serving_artifacts(spark, data_dir)}/vocabulary")
 
 
 def scale_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Min-max scaled weight, playing time and Bayes average per game."""
-    return feat.scale_numeric_features(games(spark, data_dir))
+    """Min-max scaled weight, playing time and Bayes average per game, by the scaler saved with the model artifacts."""
+    scaler = spark.read.parquet(f"{serving_artifacts(spark, data_dir)}/scaler")
+    return feat.scale_numeric_features(games(spark, data_dir), scaler)
 
 
 def encode_games(spark: SparkSession, data_dir: str) -> DataFrame:

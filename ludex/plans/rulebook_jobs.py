@@ -299,12 +299,12 @@ def incremental_reindex(spark: SparkSession, data_dir: str, full: bool = False)
 
 
 def published_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serving index for ``data_dir``: built once for each state of its listings, then read back."""
+    """The serving index for ``data_dir``, brought up to date whenever its listings or registry change."""
     version = table_version(spark, data_dir, ["rulebook_registry", "rulebook_files"])
-    root = job_dir(spark, "rulebook_index", f"{_input_key(data_dir)}-{version}")
+    root = job_dir(spark, "rulebook_index", _input_key(data_dir))
     state = idx.current_state(spark, root)
-    if state.snapshot is None:
-        idx.build_index(spark, root, owned_files(spark, data_dir))
+    if state.snapshot is None or state.version != version:
+        idx.incremental_reindex(spark, root, owned_files(spark, data_dir), version=version)
         state = idx.current_state(spark, root)
     return state.chunks
 
@@ -350,3 +350,10 @@ def ask_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{job_dir(spark, 'ask_batch')}/responses"
     write_table(ret.ask_responses(validated, ret.answers(validated, retrieved)), out)
     return spark.read.parquet(out)
+
+
+def ask_refreshed_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start the serving index from the earlier listing, refresh it to the later one, and answer all questions from it."""
+    root = job_dir(spark, "rulebook_index", _input_key(data_dir))
+    idx.incremental_reindex(spark, root, owned_files(spark, data_dir, "earliest"), version="earlier listing")
+    return ask_batch(spark, data_dir)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-REGISTRY_SCHEMA = "slug string, filename string, display_name string, catalog_id int"
 PROFILE_SCHEMA = "user_name string, saved_at timestamp, liked_game_ids array<int>"
 
 
@@ -29,13 +28,17 @@ def read_lookup_json(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_registry_json(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_registry_json(
+    spark: SparkSession, path: str, multi_line: bool = True, catalog_id: str = "catalog_id"
+) -> DataFrame:
     """Registry entries from a JSON array file (or JSON lines when ``multi_line`` is off).
 
-    A missing ``filename`` means ``<slug>.pdf``.
+    A missing ``filename`` means ``<slug>.pdf``. ``catalog_id`` is the name that
+    the file gives the game's catalog id.
     """
-    raw = spark.read.schema(REGISTRY_SCHEMA).option("multiLine", str(multi_line).lower()).json(path)
-    return raw.withColumn("filename", F.coalesce("filename", F.concat("slug", F.lit(".pdf"))))
+    schema = f"slug string, filename string, display_name string, `{catalog_id}` int"
+    raw = spark.read.schema(schema).option("multiLine", str(multi_line).lower()).json(path)
+    return raw.withColumnRenamed(catalog_id, "catalog_id").withColumn("filename", F.coalesce("filename", F.concat("slug", F.lit(".pdf"))))
 
 
 def write_registry_json(registry: DataFrame, path: str) -> None:

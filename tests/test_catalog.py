@@ -18,6 +18,7 @@ SQL_CHECKED = [
     (jobs.session_filter_games, jobs.SESSION_FILTER_GAMES_SQL),
     (jobs.validate_exports, jobs.VALIDATE_EXPORTS_SQL),
     (jobs.name_lookup, jobs.NAME_LOOKUP_SQL),
+    (jobs.cleaning_losses, jobs.CLEANING_LOSSES_SQL),
 ]
 
 

@@ -215,9 +215,25 @@ def test_exact_quantiles_across_buckets(spark):
 
 
 def test_split_delimited_tags(spark):
-    df = spark.createDataFrame([(1, "Dice | Cards|"), (2, None), (3, "Solo")], "game_id int, tags string")
+    df = spark.createDataFrame([(1, "Dice | Cards|Dice |"), (2, None), (3, "Solo")], "game_id int, tags string")
     got = sorted(tuple(r) for r in cat.split_delimited_tags(df, "tags").collect())
-    assert got == [(1, "Cards"), (1, "Dice"), (3, "Solo")]
+    assert got == [(1, " Cards"), (1, "Dice "), (3, "Solo")]
+
+
+def test_histogram_values_lie_between_the_stated_edges(spark):
+    values = [0.0, 11.0] + [i / 100 for i in range(0, 1100, 5)]
+    bins = prof.equal_width_histogram(spark.createDataFrame([(v,) for v in values], "x double"), "x", 20).collect()
+    for b in bins:
+        assert b["count"] == sum(b.lower <= v < b.upper or (b.bin == 20 and v == b.upper) for v in values), b
+
+
+def test_near_matches_inside_names(spark):
+    rows = [(1, "The Ember Harbor", 7.0), (2, "Château Keep", None), (3, "Ember Harbors", 8.0), (4, "Ha", 9.0)]
+    games = spark.createDataFrame(rows, "game_id int, name string, bayes_average double")
+    found = lambda q: [(r.rank, r.game_id, r.distance) for r in cat.search_names_fuzzy(games, q).orderBy("rank").collect()]
+    assert found("embr harbor") == [(1, 3, 1), (2, 1, 1)]
+    assert found(" Chateau ") == [(1, 2, 1)]
+    assert found("ha") == [(1, 4, 0), (2, 3, 0), (3, 1, 0)] and found("  ") == []
 
 
 def test_fuzzy_name_search(spark):

@@ -97,6 +97,24 @@ def test_incremental_index_equals_full_rebuild(spark, small):
     assert idx.current_state(spark, root).snapshot == state.snapshot
 
 
+def test_index_follows_removed_files_and_renamed_rulebooks(spark, small):
+    root = f"{tempfile.mkdtemp(prefix='index-')}/idx"
+    owned = rb.owned_files(spark, small)
+    idx.build_index(spark, root, owned)
+    renamed = owned.withColumn("game_slug", F.concat(F.lit("new-"), "game_slug"))
+    for listing in (renamed, owned.limit(0), owned):
+        idx.incremental_reindex(spark, root, listing)
+        cols = ["chunk_id", "game_slug", "content_hash"]
+        assert _rows(idx.current_state(spark, root).chunks, cols) == _rows(docs.chunk_pages(docs.extract_pages(listing)), cols)
+
+
+def test_questions_use_the_refreshed_index(spark, small):
+    cols = ["request_id", "errors", "answer"]
+    assert _rows(rb.ask_refreshed_index(spark, small), cols) == _rows(rb.ask_batch(spark, small), cols)
+    latest = rb.chunks(spark, small)
+    assert _rows(rb.published_index(spark, small), ["chunk_id", "content_hash"]) == _rows(latest, ["chunk_id", "content_hash"])
+
+
 def test_rerun_after_stop_before_manifest(spark, small):
     root = f"{tempfile.mkdtemp(prefix='index-')}/idx"
     earlier = rb.owned_files(spark, small, "earliest")
