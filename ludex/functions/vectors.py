@@ -17,17 +17,6 @@ def dense_dot(a: Column, b: Column) -> Column:
     return F.aggregate(products, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
 
 
-def dense_norm(a: Column) -> Column:
-    """Euclidean length of a dense vector."""
-    squares = F.transform(a, lambda x: x.cast("double") * x.cast("double"))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0).cast("double"), lambda acc, x: acc + x))
-
-
-def sparse_norm(v: Column) -> Column:
-    """Euclidean length of a sparse vector."""
-    return F.sqrt(F.aggregate(v, F.lit(0.0).cast("double"), lambda acc, e: acc + e["w"] * e["w"]))
-
-
 def sparse_dot_map(v: Column, weights: Column) -> Column:
     """Dot product of a sparse vector with a ``map<int, double>`` of weights."""
     return F.aggregate(
@@ -54,12 +43,3 @@ def sparse_as_map(v: Column) -> Column:
 def sparse_dot(a: Column, b: Column) -> Column:
     """Dot product of two sparse vectors."""
     return sparse_dot_map(a, sparse_as_map(b))
-
-
-def mean_of_arrays(arrays: Column, length: int) -> Column:
-    """Element-wise mean of an ``array<array<float>>`` of vectors of ``length`` values."""
-    n = F.size(arrays).cast("double")
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(length - 1)),
-        lambda i: F.aggregate(arrays, F.lit(0.0).cast("double"), lambda acc, v: acc + v[i].cast("double")) / n,
-    )

@@ -9,6 +9,7 @@ key, with a single partial-then-final aggregation.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,17 +78,18 @@ def build_catalog(
     )
 
 
-def game_table(catalog: DataFrame) -> DataFrame:
+def game_table(catalog: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``game_id``: the listing with the most ratings, then the best average.
 
-    Remaining columns only break exact ties so the choice is deterministic.
-    The aggregation combines map-side, so a repeated id costs one small shuffle.
+    The name and then the other columns only break exact ties so the choice is
+    deterministic. With ``columns`` only those are returned, and nothing else is
+    read or parsed but what the choice needs. The aggregation combines map-side,
+    so a repeated id costs one small shuffle.
     """
-    rest = [c for c in catalog.columns if c not in ("game_id", "num_ratings", "avg_rating")]
-    best = F.max(F.struct(F.col("num_ratings"), F.col("avg_rating"), *[F.col(c) for c in rest]))
-    return catalog.groupBy("game_id").agg(best.alias("g")).select(
-        "game_id", *[F.col(f"g.{c}").alias(c) for c in catalog.columns if c != "game_id"]
-    )
+    wanted = [c for c in columns or catalog.columns if c != "game_id"]
+    choice = ["num_ratings", "avg_rating", "name"]
+    best = F.max(F.struct(*choice, *[c for c in wanted if c not in choice]))
+    return catalog.groupBy("game_id").agg(best.alias("g")).select("game_id", *[F.col(f"g.{c}").alias(c) for c in wanted])
 
 
 def supports_players(players: Column | int) -> Column:

@@ -60,12 +60,16 @@ def null_blank_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return _union_all(parts)
 
 
+#: Relative standard error of the distinct-count sketches.
+SKETCH_ERROR = 0.005
+
+
 def distinct_with_null(c: Column) -> Column:
     """Exact distinct count where NULL counts as one value when present."""
     return F.count_distinct(c) + F.coalesce(F.max(F.when(c.isNull(), 1).otherwise(0)), F.lit(0))
 
 
-def approx_distinct_with_null(c: Column, rsd: float = 0.01) -> Column:
+def approx_distinct_with_null(c: Column, rsd: float = SKETCH_ERROR) -> Column:
     """HyperLogLog++ distinct count (one pass, no shuffle of rows) plus one for NULL."""
     return F.approx_count_distinct(c, rsd) + F.coalesce(F.max(F.when(c.isNull(), 1).otherwise(0)), F.lit(0))
 
@@ -82,11 +86,11 @@ def distinct_counts(
 ) -> DataFrame:
     """Distinct users and games of raw reviews, of catalog reviews, of the catalog and of ratings.
 
-    With ``approximate`` every count is a HyperLogLog++ sketch (about 1%
-    relative error) merged across partitions instead of an exact distinct.
+    With ``approximate`` every count is a HyperLogLog++ sketch (about half a
+    percent of relative error) merged across partitions instead of an exact distinct.
     """
     if approximate:
-        count, plain, value_type = approx_distinct_with_null, (lambda c: F.approx_count_distinct(c, 0.01)), "double"
+        count, plain, value_type = approx_distinct_with_null, (lambda c: F.approx_count_distinct(c, SKETCH_ERROR)), "double"
     else:
         count, plain, value_type = distinct_with_null, F.count_distinct, "bigint"
     raw = reviews_raw.agg(count(F.col("user")).alias("raw_users"), count(F.col("ID")).alias("raw_games"))
@@ -129,11 +133,14 @@ def exact_quantiles(
     Values are counted per distinct value, then split into ``buckets`` ranges
     by approximate quantile boundaries, so the running-count window spans one
     bucket of one column instead of a whole column; bucket offsets come from
-    a table of per-bucket totals (columns x buckets rows).
+    a table of per-bucket totals (columns x buckets rows). The boundaries are
+    computed once and kept as a small local table, since two branches of the plan
+    need the same ones.
     """
     counted = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
     cuts = [i / buckets for i in range(1, buckets)]
     bounds = values.groupBy("column_name").agg(F.percentile_approx("value", cuts, 10 * buckets).alias("bounds"))
+    bounds = F.broadcast(values.sparkSession.createDataFrame(bounds.collect(), bounds.schema))
     bucketed = counted.join(bounds, "column_name").select(
         "column_name", "value", "c",
         F.size(F.filter("bounds", lambda b: b < F.col("value"))).alias("bucket"),

@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, NumericType
 
 from ludex.functions.numbers import min_max_scale
 from ludex.functions.vectors import dense_dot, sparse_dot_dense
@@ -38,7 +39,7 @@ WARM_WEIGHTS = (0.6, 0.4)
 COLD_WEIGHTS = (0.7, 0.3)
 COLD_START_BELOW = 3
 MAX_TOP_K = 50
-GAME_BROADCAST_ROWS = 2_000_000
+GAME_BROADCAST_BYTES = 200_000_000
 GAME_BUCKET_ROWS = 200_000
 
 RECOMMENDATION = (
@@ -131,6 +132,14 @@ def _expand_games(side: DataFrame) -> DataFrame:
     return side.filter(F.col("playing_time").isNotNull()).withColumn("p", F.explode(players))
 
 
+def _row_bytes(df: DataFrame) -> Column:
+    """About how much memory a row takes: 8 bytes for a number, 32 for a text or a nested value."""
+    plain = F.lit(32 * len(df.columns))
+    arrays = [(f.name, f.dataType.elementType) for f in df.schema if isinstance(f.dataType, ArrayType)]
+    width = lambda element: 8 if isinstance(element, NumericType) else 32
+    return sum((F.coalesce(F.size(name), F.lit(0)) * width(element) for name, element in arrays), plain).cast("long")
+
+
 def _accepted_flags(mode: Column) -> Column:
     """Cooperative flags a mode accepts: both for 'any'."""
     return (
@@ -146,7 +155,7 @@ def candidates(valid_requests: DataFrame, game_side: DataFrame, partitions: int
     The join key ``(players, cooperative flag)`` has few values, so it only
     works as a broadcast join: requests stay where they are (partitioned by
     ``request_id``) and each task looks up its games. The broadcast is used
-    only after the expanded game side is counted below ``GAME_BROADCAST_ROWS``.
+    only after the expanded game side is measured below ``GAME_BROADCAST_BYTES``.
     A larger game side is spread over hash buckets of game id and every
     request is repeated once per bucket, so the shuffle join has many evenly
     sized keys instead of a few huge ones.
@@ -154,12 +163,12 @@ def candidates(valid_requests: DataFrame, game_side: DataFrame, partitions: int
     reqs = valid_requests.repartition(partitions, "request_id") if partitions else valid_requests.repartition("request_id")
     reqs = reqs.withColumn("coop", F.explode(_accepted_flags(F.col("mode"))))
     games = _expand_games(game_side)
-    n = games.limit(GAME_BROADCAST_ROWS + 1).count()
-    if n <= GAME_BROADCAST_ROWS:
+    size = games.agg(F.count("*").alias("rows"), F.sum(_row_bytes(games)).alias("bytes")).first()
+    if (size["bytes"] or 0) <= GAME_BROADCAST_BYTES:
         right = F.broadcast(games)
         joined = reqs.join(right, (reqs["players"] == right["p"]) & (reqs["coop"] == right["is_cooperative"]))
     else:
-        buckets = -(-games.count() // GAME_BUCKET_ROWS)
+        buckets = -(-size["rows"] // GAME_BUCKET_ROWS)
         left = reqs.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
         right = games.withColumn("game_bucket", F.pmod(F.xxhash64("game_id"), F.lit(buckets)).cast("int"))
         joined = left.join(

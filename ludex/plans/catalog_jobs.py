@@ -14,6 +14,9 @@ from ludex.session import job_dir
 from ludex.sources import json as js
 from ludex.sources.tables import read_table, write_table
 
+#: What a choice of games by players and time reads.
+SESSION_COLUMNS = ("name", "min_players", "max_players", "playing_time", "bayes_average")
+
 # ---------------------------------------------------------------------------
 # Shared inputs
 
@@ -22,9 +25,9 @@ def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.build_catalog(read_table(spark, data_dir, "games_raw"))
 
 
-def games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean catalog with one row per game id."""
-    return cat.game_table(clean_catalog(spark, data_dir))
+def games(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The clean catalog with one row per game id, with all columns or the id and the named ones."""
+    return cat.game_table(clean_catalog(spark, data_dir), columns)
 
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +191,7 @@ def best_two_player_short_games(
 ) -> DataFrame:
     """The ``k`` best-rated games for ``players`` players taking at most ``max_minutes``."""
     fits = cat.supports_players(players) & (F.col("playing_time") <= max_minutes)
-    top = cat.top_games(games(spark, data_dir).filter(fits), k)
+    top = cat.top_games(games(spark, data_dir, *SESSION_COLUMNS).filter(fits), k)
     return top.select("rank", "game_id", "name", "playing_time", "bayes_average")
 
 
@@ -235,19 +238,19 @@ def session_filter_games(
     spark: SparkSession, data_dir: str, players: int = 2, max_duration: int = 90, mode: str = "any"
 ) -> DataFrame:
     """Games fitting one session's players, time limit and mode."""
-    return cat.session_filter(games(spark, data_dir), players, max_duration, mode).select(
+    return cat.session_filter(games(spark, data_dir, *SESSION_COLUMNS, "is_cooperative"), players, max_duration, mode).select(
         "game_id", "name", "playing_time", "is_cooperative", "bayes_average"
     )
 
 
 def search_game_names(spark: SparkSession, data_dir: str, q: str = "the") -> DataFrame:
     """Games whose name contains ``q``, ignoring case."""
-    return cat.search_names(games(spark, data_dir), q)
+    return cat.search_names(games(spark, data_dir, "name"), q)
 
 
 def search_game_names_fuzzy(spark: SparkSession, data_dir: str, q: str = "embr harbor") -> DataFrame:
     """Games whose name holds ``q`` or something close to it, best match first, so that typos still find the game."""
-    return cat.search_names_fuzzy(games(spark, data_dir), q)
+    return cat.search_names_fuzzy(games(spark, data_dir, "name", "bayes_average"), q)
 
 
 def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:

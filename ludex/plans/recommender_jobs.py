@@ -14,6 +14,12 @@ from ludex.session import job_dir, path_exists
 from ludex.sources.tables import read_table, table_version, write_table
 
 
+SERVING_GAME_COLUMNS = (
+    "game_id", "name", "min_players", "max_players", "playing_time", "is_cooperative", "bayes_average",
+    "avg_weight", "mechanics", "categories",
+)
+
+
 @dataclass
 class ContentModel:
     games: DataFrame
@@ -24,7 +30,7 @@ class ContentModel:
 
 def content_model(spark: SparkSession, data_dir: str) -> ContentModel:
     """Vocabulary, scaler parameters and unit content vectors of the one-row-per-id game table."""
-    g = games(spark, data_dir)
+    g = games(spark, data_dir, *SERVING_GAME_COLUMNS)
     vocab = feat.tag_vocabulary(g)
     scaler = feat.scaler_parameters(g)
     vectors = feat.encode_games(g, vocab, feat.scale_numeric_features(g, scaler))
@@ -40,14 +46,18 @@ def _factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "item_factors")
 
 
-def scored_candidates(spark: SparkSession, data_dir: str, with_factors: bool = True) -> DataFrame:
+def scored_candidates(
+    spark: SparkSession, data_dir: str, with_factors: bool = True, only_cold: bool = False
+) -> DataFrame:
     """Every candidate of every valid request with content, collaborative, popularity and blended scores.
 
+    With ``only_cold`` warm requests are left out before any candidate is made.
+
     Scoring reads the exported serving artifacts (game table, content vectors,
     item factors), so the content model is computed once per input.
     """
     model = serving_model(spark, data_dir)
-    valid = validated_requests(spark, data_dir, model.games).filter("valid")
+    valid = validated_requests(spark, data_dir, model.games).filter("valid AND cold_start" if only_cold else "valid")
     _, scored = rec.score_requests(valid, model.games, model.vectors, model.factors if with_factors else None)
     return scored
 
@@ -172,7 +182,7 @@ def tag_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def scale_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Min-max scaled weight, playing time and Bayes average per game, by the scaler saved with the model artifacts."""
     scaler = spark.read.parquet(f"{serving_artifacts(spark, data_dir)}/scaler")
-    return feat.scale_numeric_features(games(spark, data_dir), scaler)
+    return feat.scale_numeric_features(games(spark, data_dir, *feat.SCALED_FEATURES), scaler)
 
 
 def encode_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +238,7 @@ def hybrid_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cold_start_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations for requests with fewer than three liked games, without item factors."""
-    cold = scored_candidates(spark, data_dir, with_factors=False).filter("cold_start")
+    cold = scored_candidates(spark, data_dir, with_factors=False, only_cold=True)
     top = rec.top_k_per_request(cold, "score")
     return top.select("request_id", "rank", "game_id", "name", "score", "content_score", "popularity")
 
@@ -246,12 +256,6 @@ def recommend_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 # Serving artifacts and batches
 
 
-SERVING_GAME_COLUMNS = (
-    "game_id", "name", "min_players", "max_players", "playing_time", "is_cooperative", "bayes_average",
-    "avg_weight", "mechanics", "categories",
-)
-
-
 def export_serving_artifacts(spark: SparkSession, data_dir: str, path: str) -> None:
     """Write the serving game table, vocabulary, scaler parameters, content vectors, item factors and blend settings.
 

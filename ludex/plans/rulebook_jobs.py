@@ -27,7 +27,7 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolved(spark: SparkSession, data_dir: str) -> DataFrame:
-    return docs.resolve_registry(_registry(spark, data_dir), games(spark, data_dir))
+    return docs.resolve_registry(_registry(spark, data_dir), games(spark, data_dir, "name"))
 
 
 def owned_files(spark: SparkSession, data_dir: str, which: str = "latest") -> DataFrame:
@@ -253,7 +253,7 @@ def index_rulebooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rulebook_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many catalog games have a registered rulebook and how many can be asked about."""
-    return docs.rulebook_coverage(games(spark, data_dir), resolved(spark, data_dir), chunks(spark, data_dir))
+    return docs.rulebook_coverage(games(spark, data_dir, "name"), resolved(spark, data_dir), chunks(spark, data_dir))
 
 
 def manifest_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="ludex-"))
     return sc.getCheckpointDir().rstrip("/")
 
@@ -32,9 +34,13 @@ def job_dir(spark: SparkSession, job: str, key: str | None = None) -> str:
     """A folder for one job's outputs below the shared folder.
 
     With ``key`` the folder is stable, so a rerun with the same key finds and
-    replaces the same outputs; without it every call gets a fresh folder.
+    replaces the same outputs, also from a later session, as Spark's own random
+    folder for each session is left out. Without it every call gets a fresh folder.
     """
-    return f"{shared_dir(spark)}/ludex/{job}/{key or uuid.uuid4().hex}"
+    if key:
+        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or shared_dir(spark)
+        return f"{root.rstrip('/')}/ludex/{job}/{key}"
+    return f"{shared_dir(spark)}/ludex/{job}/{uuid.uuid4().hex}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

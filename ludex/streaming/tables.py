@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -38,8 +37,3 @@ def file_stream(spark: SparkSession, folder: str, file_glob: str, schema, files_
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
-
-
-def merged_max(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """One row per key with the greatest ``value`` (a column or struct)."""
-    return df.groupBy(*keys).agg(F.max(value).alias(value))

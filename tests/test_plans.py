@@ -41,3 +41,9 @@ def test_retrieval_joins_by_rulebook_and_limits_per_question(spark, small):
     text = plan_text(rb.retrieve_top_k(spark, small))
     assert "WindowGroupLimit" in text
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def test_one_listing_per_game_reads_only_what_the_choice_needs(spark, small):
+    text = plan_text(cj.best_two_player_short_games(spark, small))
+    scans = [line for line in text.splitlines() if line.startswith("ReadSchema")]
+    assert scans and not any("boardgame" in line or "averageweight" in line for line in scans)

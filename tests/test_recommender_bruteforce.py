@@ -215,7 +215,7 @@ def test_bucketed_candidate_join_matches_broadcast(spark, small, monkeypatch):
 
     cols = ["request_id", "rank", "game_id"]
     broadcast = sorted(tuple(r) for r in rj.hybrid_recommend(spark, small).select(*cols).collect())
-    monkeypatch.setattr(rec, "GAME_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(rec, "GAME_BROADCAST_BYTES", 10)
     monkeypatch.setattr(rec, "GAME_BUCKET_ROWS", 100)
     bucketed = sorted(tuple(r) for r in rj.hybrid_recommend(spark, small).select(*cols).collect())
     assert bucketed == broadcast
