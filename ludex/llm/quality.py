@@ -60,6 +60,15 @@ def _weighed(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return _unit(np.log1p(counts) * weights)
 
 
+def _main_axes(rows: np.ndarray, steps: int = 30) -> np.ndarray:
+    """The leading right singular vectors of ``rows`` by subspace iteration, without a square matrix of all features."""
+    axes = np.random.default_rng(0).standard_normal((rows.shape[1], 2 * AXES)).astype(np.float32)
+    for _ in range(steps):
+        axes = np.linalg.qr(rows.T @ (rows @ axes))[0]
+    _, _, turn = np.linalg.svd(rows @ axes, full_matrices=False)
+    return np.ascontiguousarray((axes @ turn.T)[:, :AXES], np.float32)
+
+
 def triplet_counts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """How often each hashed byte triplet occurs in each text."""
     texts = len(bounds) - 1
@@ -99,12 +108,15 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int =
     if not len(marks):
         empty = np.zeros((0, AXES), np.float32)
         return Neighbours(np.ones(FEATURES, np.float32), np.zeros((FEATURES, AXES), np.float32), empty, marks, 0.5)
-    counts = np.frombuffer(b"".join(sample.column("counts").to_pylist()), np.float32).reshape(-1, FEATURES)
-    weights = (np.log((1 + len(marks)) / (1 + (counts > 0).sum(0))) + 1).astype(np.float32)
-    rows_ = _weighed(counts, weights)
-    _, vectors = np.linalg.eigh(rows_.T @ rows_)
-    axes = np.ascontiguousarray(vectors[:, ::-1][:, :AXES], np.float32)
-    return Neighbours(weights, axes, _unit(rows_ @ axes).astype(np.float32), marks, float(marks.mean()))
+    known = np.empty((len(marks), FEATURES), np.float32)
+    for row, packed in zip(known, sample.column("counts")):
+        row[:] = np.frombuffer(packed.as_buffer(), np.float32)
+    del sample
+    weights = (np.log((1 + len(marks)) / (1 + np.count_nonzero(known, axis=0))) + 1).astype(np.float32)
+    for row in known:  # in place, as the driver may be small
+        row[:] = _weighed(row[None], weights)[0]
+    axes = _main_axes(known)
+    return Neighbours(weights, axes, _unit(known @ axes).astype(np.float32), marks, float(marks.mean()))
 
 
 def score_texts(docs: DataFrame, model: Neighbours, name: str = "score") -> DataFrame:
