@@ -34,6 +34,11 @@ _OPEN = "struct<doc_id:bigint,size:bigint,weight:double,p:double>"
 _DONE = "array<struct<doc_id:bigint,size:bigint,extra:int>>"
 
 
+def words(text: str) -> Column:
+    """Size of a document: its number of words, 0 for a NULL text."""
+    return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long")
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
     """One row per source with its size and target.
 
@@ -103,8 +108,7 @@ def mix_sources(
     agree. Rows equal in id, source and size are drawn together. An empty
     document is taken once, a source without words gets the target 0.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-    sizes = stored(docs.select("doc_id", "source", size.alias("size")), "document-sizes")
+    sizes = stored(docs.select("doc_id", "source", words("text").alias("size")), "document-sizes")
     targets = stored(source_targets(sizes, weights, most), "source-targets")
     same_source = sizes["source"].eqNullSafe(targets["source"])
     rated = sizes.join(targets, same_source).select(
