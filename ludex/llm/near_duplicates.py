@@ -182,10 +182,13 @@ def find_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similar: int =
     Words are split at ASCII white space and A-Z lower-cased. Returns ``doc_id,
     n_shingles, component_id, kept``: ``component_id`` is the smallest id reachable by
     links, and that document is kept. A NULL, empty or blank text has no shingles and
-    is linked with nothing. Ids must be unique; a row without one is left out.
+    is linked with nothing, and neither is a row without an id, which is kept with a
+    NULL component. Other ids must be unique.
     """
-    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    docs = docs.select("doc_id", "text")
     signed = stored(_signed(docs, shingle), "signatures")
+    nameless = signed.where("doc_id IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("kept"))
+    signed = signed.where("doc_id IS NOT NULL")
     classes = stored(
         signed.where("n_shingles > 0").groupBy("high", "low").agg(F.min("doc_id").alias("id")), "equal-sets"
     )
@@ -218,9 +221,10 @@ def find_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similar: int =
     left_over = stored(named.join(open_, ["band", "value"]).select("id", "component").distinct(), "open-members")
     more = _confirmed(stored(_rare_pairs(sets, left_over, similar), "rare-pairs"), sets, similar)
     groups = components(links.unionByName(more)).withColumnRenamed("node", "id")
-    return members.join(groups, "id", "left").select(
+    named = members.join(groups, "id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id"),
-    ).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    )
+    return named.withColumn("kept", F.col("doc_id") == F.col("component_id")).unionByName(nameless)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

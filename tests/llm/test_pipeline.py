@@ -6,7 +6,7 @@ import random
 from collections import Counter
 
 import corpus_pipeline
-from ludex.llm import mixing
+from ludex.llm import mixing, near_duplicates
 from ludex.llm.storage import stored
 
 
@@ -44,3 +44,23 @@ def test_different_texts_under_one_id_stay(spark, tiny):
     results = through(spark, docs, tiny, 1)
     assert texts(results["near duplicates"]) == Counter(set((i, t) for i, t, _ in rows))
     assert texts(results["repeated strings"]) == Counter(set((i, t or "") for i, t, _ in rows))
+
+
+def test_documents_without_id_stay(spark, tiny):
+    rng = random.Random(7)
+    shared = prose(rng, 100)
+    rows = [prose(rng, 200), prose(rng, 150), f"{prose(rng, 90)} {shared}", f"{shared} {prose(rng, 90)}"]
+    rows = [(None, t, "s", len(t)) for t in [*rows, rows[0]]] + [(1, prose(rng, 120), "s", 719)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    results = through(spark, docs, tiny, 1)
+    assert texts(results["near duplicates"]) == Counter(set((i, t) for i, t, *_ in rows))
+    cut = texts(results["repeated strings"])
+    assert len(cut) == 5 and not any(shared in t for _, t in cut)
+    copies = mixing.mix_sources(results["repeated strings"]).groupBy().sum("copies").first()[0]
+    assert results["source mix"].count() == results["packing"].count() == copies
+
+    found = near_duplicates.find_near_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id, r.kept) for r in found if r.doc_id is None) == sorted(
+        (0, len(t.split()) - 4, None, True) for i, t, *_ in rows if i is None
+    )
+    assert len(found) == len(rows)
