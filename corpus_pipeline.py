@@ -21,6 +21,10 @@ from ludex.sources.tables import read_table
 #: Vocabulary of the packed sequences, in the folder that TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
 
+#: Bytes of a repeated passage, and of its minimisers: nearly all passages of 51 words are longer.
+PASSAGE = 200
+PASSAGE_MINIMISER = 64
+
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -52,7 +56,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the long strings that occur elsewhere; a document left empty goes."""
     rows = _numbered(docs).withColumnsRenamed({"doc_id": "id", "row": "doc_id"})
-    cut = repeated_bytes.remove_repeated_bytes(rows, characters=True).where("n_removed = 0 OR length(kept) > 0")
+    cut = repeated_bytes.remove_repeated_bytes(rows, PASSAGE, PASSAGE_MINIMISER, characters=True)
+    cut = cut.where("n_removed = 0 OR length(kept) > 0")
     text = F.col("kept").cast("string")
     new = {"doc_id": F.col("rest.id"), "text": text, "n_chars": F.char_length(text).cast("long")}
     return cut.select(*(new.get(c, F.col(f"rest.{c}")).alias(c) for c in docs.columns))

@@ -64,3 +64,12 @@ def test_documents_without_id_stay(spark, tiny):
         (0, len(t.split()) - 4, None, True) for i, t, *_ in rows if i is None
     )
     assert len(found) == len(rows)
+
+
+def test_passages_of_51_words_go(spark, tiny):
+    rng = random.Random(8)
+    passage = prose(rng, 51)
+    rows = [(i, f"{prose(rng, 80)} {passage} {prose(rng, 80)}", 1265) for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    for r in corpus_pipeline.without_repeated_strings(spark, docs, tiny).collect():
+        assert passage not in r.text and 950 < r.n_chars == len(r.text) < 965
