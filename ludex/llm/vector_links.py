@@ -5,11 +5,13 @@ Each round then joins neighbours of neighbours: everything close to the same
 vector is compared, and every list keeps the closest ones. A list that is full of links is
 saturated; such a vector may have any number of links, so its list grows to all
 vectors that links connect it with, compared in blocks. A sample compared with
-every vector audits the result, and more orders are added if links are missing.
+every vector audits the result, and more orders are added until enough links are found.
 """
 
 from __future__ import annotations
 
+import itertools
+import logging
 import math
 from collections.abc import Iterator
 
@@ -35,10 +37,11 @@ ROUNDS = 6
 #: Vectors of a block when a saturated list is compared in full.
 BLOCK = 512
 
-#: Vectors that audit the result, the share of links to be found, and how often orders are added.
+#: Vectors that audit the result, and the share of a vector's links to be found on average.
 AUDITED = 256
 RECALL = 0.995
-RETRIES = 3
+
+_log = logging.getLogger(__name__)
 
 _PAIRS = "a long, b long, cosine double"
 
@@ -154,9 +157,15 @@ def _degrees(rows: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def _audit(rows: DataFrame, degrees: DataFrame) -> float:
-    """Share of the links of a bounded sample that were found, against every vector."""
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(AUDITED).toArrow()
+def _audit(rows: DataFrame, groups: DataFrame, degrees: DataFrame) -> float:
+    """Share of its links found for a vector that has any, on average over a bounded sample.
+
+    The sample is compared with every vector. A large component has one vector in
+    it at most, so its many links can't hide that those of others are missing.
+    """
+    large = groups.groupBy("component").count().where(F.col("count") > NEIGHBOURS).select("component")
+    crowd = groups.join(large, "component").where("node <> component").select(F.col("node").alias("id"))
+    sample = rows.join(crowd, "id", "left_anti").orderBy(F.xxhash64("id"), "id").limit(AUDITED).toArrow()
     if not sample.num_rows:
         return 1.0
     shared = rows.sparkSession.sparkContext.broadcast(sample)
@@ -169,14 +178,16 @@ def _audit(rows: DataFrame, degrees: DataFrame) -> float:
             own = batch.column("vector").value_lengths().to_numpy()
             for length in np.intersect1d(lengths, own):
                 at, part = np.flatnonzero(lengths == length), batch.filter(pa.array(own == length))
-                linked = _matrix(sampled.take(pa.array(at))) @ _matrix(part.column("vector")).T >= LINKED
+                # Rounding must not ask for links that the search rightly left out.
+                linked = _matrix(sampled.take(pa.array(at))) @ _matrix(part.column("vector")).T >= LINKED + 1e-9
                 linked &= labels[at][:, None] == part.column("label").to_numpy()
                 linked &= ids[at][:, None] != part.column("id").to_numpy()
                 yield pa.record_batch([pa.array(ids[at]), pa.array(linked @ part.column("copies").to_numpy())], ["id", "truth"])
 
     truth = rows.mapInArrow(compare, "id long, truth long").groupBy("id").agg(F.sum("truth").alias("truth"))
-    found = truth.join(degrees, "id", "left").agg(F.sum(F.coalesce("links", F.lit(0))), F.sum("truth")).first()
-    return found[0] / found[1] if found[1] else 1.0
+    share = F.least(F.coalesce("links", F.lit(0)) / F.col("truth"), F.lit(1.0))
+    found = truth.where("truth > 0").join(degrees, "id", "left").agg(F.avg(share)).first()[0]
+    return 1.0 if found is None else found
 
 
 def link_vectors(vectors: DataFrame) -> DataFrame:
@@ -202,7 +213,7 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     orders = max(4, math.ceil(math.log(1e-4) / math.log(1 - met)))
     plain = rows.select("id", "label", "vector")
     found = None
-    for attempt in range(1 + RETRIES):
+    for attempt in itertools.count():
         pairs = _ordered_neighbours(plain, near, orders, bits, attempt)
         found = stored(pairs if found is None else found.unionByName(pairs).distinct(), "close-pairs")
         known = found.count()
@@ -214,7 +225,9 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
                 break
         groups = stored(components(found.where(F.col("cosine") >= LINKED)), "vector-groups")
         degrees = stored(_degrees(rows, groups), "link-counts")
-        if _audit(rows, degrees) >= RECALL:
+        recall = _audit(rows, groups, degrees)
+        _log.info("%.4f of the links of an audited vector found after %d sets of orders", recall, attempt + 1)
+        if recall >= RECALL:
             break
     named = rows.join(groups.withColumnRenamed("node", "id"), "id", "left").join(degrees, "id", "left").select(
         "label", "vector", F.coalesce("component", "id").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")

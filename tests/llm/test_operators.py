@@ -256,3 +256,25 @@ def test_linked_vectors_equal_all_pairs(spark):
     for r in vector_links.link_vectors(df).collect():
         assert (r.n_links, r.component_id) == (degree[r.vec_id], expected[r.vec_id])
     assert vector_links.link_vectors(df.limit(0)).count() == 0
+
+
+def invented_vectors(spark, direction, pairs, crowd):
+    """Pairs at a cosine of 0.981 and one crowd of near copies, all leaning to one direction."""
+    rng = np.random.default_rng(5)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    common = unit(rng.normal(size=64))
+    across = lambda n: unit((x := rng.normal(size=(n, 64))) - (x @ common)[:, None] * common)
+    first = math.sqrt(direction) * common + math.sqrt(1 - direction) * across(pairs)
+    aside = rng.normal(size=first.shape)
+    aside = unit(aside - np.einsum("ij,ij->i", aside, first)[:, None] * first)
+    second = 0.981 * first + math.sqrt(1 - 0.981**2) * aside
+    copies = unit(across(1) + 0.005 * rng.normal(size=(crowd, 64)))
+    vectors = np.concatenate([first, second, copies]).astype(np.float32)
+    return spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+
+
+def test_audit_sees_lone_pairs_beside_a_crowd(spark):
+    rows = invented_vectors(spark, 0.0, 50, 500).selectExpr("vec_id AS id", "label", "embedding AS vector", "1L AS copies")
+    crowd = rows.where("id >= 100")
+    groups, degrees = crowd.selectExpr("id AS node", "100L AS component"), crowd.selectExpr("id", "499L AS links")
+    assert vector_links._audit(rows, groups, degrees) < 0.1
