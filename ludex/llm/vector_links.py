@@ -31,6 +31,11 @@ LINKED = 0.98
 NEIGHBOURS = 16
 AHEAD = 8
 
+#: Vectors that share the signs of an order on average, signs at most, and orders added at once at most.
+TOGETHER = 64
+SIGNS = 40
+ORDERS = 32
+
 #: Rounds of neighbour joins at most; they end earlier when few lists change.
 ROUNDS = 6
 
@@ -62,24 +67,96 @@ def _pairs(a: np.ndarray, b: np.ndarray, cosine: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(cosine)], ["a", "b", "cosine"])
 
 
-def _ordered_neighbours(rows: DataFrame, near: float, orders: int, bits: int, seed: int) -> DataFrame:
+def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Vectors of another length are another kind: they never meet."""
+    lengths = batch.column("vector").value_lengths().to_numpy(zero_copy_only=False)
+    for length in np.unique(lengths):
+        yield int(length), batch.filter(pa.array(lengths == length))
+
+
+def _centred(part: pa.RecordBatch) -> np.ndarray:
+    return _matrix(part.column("vector")) - part.column("centre").flatten().to_numpy().reshape(part.num_rows, -1)
+
+
+def _with_orders(rows: DataFrame, near: float) -> DataFrame:
+    """``rows`` with the ``centre`` of their label, and the ``bits`` and number of ``orders`` that suit it.
+
+    Vectors that share a direction have mostly equal signs, so signs are taken from
+    the centre. How many bits part a label's vectors well enough follows from the
+    angles between some of them; those close to each other can't be parted.
+    """
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for length, part in _by_length(batch):
+                labels, of, n = np.unique(part.column("label").to_numpy(), return_inverse=True, return_counts=True)
+                sums = np.zeros((len(labels), length))
+                np.add.at(sums, of, _matrix(part.column("vector")))
+                columns = [pa.array(labels), pa.array(np.full(len(labels), length, np.int32)), pa.array(n), pa.array(list(sums))]
+                yield pa.record_batch(columns, ["label", "length", "n", "total"])
+
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for length, part in _by_length(batch):
+                part = part.take(pa.array(np.argsort(part.column("label").to_numpy(), kind="stable")))
+                label, unit, spread = part.column("label").to_numpy(), _matrix(part.column("vector")), _centred(part)
+                apart = (label[1:] == label[:-1]) & (np.einsum("ij,ij->i", unit[1:], unit[:-1]) < near)
+                if not apart.any():
+                    continue
+                x, y = spread[1:][apart], spread[:-1][apart]
+                norms = np.maximum(np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1), 1e-12)
+                same = 1 - np.arccos(np.clip(np.einsum("ij,ij->i", x, y) / norms, -1, 1)) / math.pi
+                labels, of, n = np.unique(label[1:][apart], return_inverse=True, return_counts=True)
+                for bits in range(1, SIGNS + 1):
+                    shared = np.bincount(of, same**bits, len(labels))
+                    columns = [labels, np.full(len(labels), length, np.int32), np.full(len(labels), bits, np.int32), n, shared]
+                    yield pa.record_batch([pa.array(c) for c in columns], ["label", "length", "bits", "pairs", "shared"])
+
+    key = ["label", "length"]
+    sums = stored(rows.mapInArrow(total, "label int, length int, n long, total array<double>"), "vector-sums")
+    sizes = sums.groupBy(*key).agg(F.sum("n").alias("n"))
+    means = (
+        sums.select(*key, F.posexplode("total").alias("place", "part")).groupBy(*key, "place").agg(F.sum("part").alias("part"))
+        .groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("place", "part")))["part"].alias("total"))
+    )
+    centres = means.join(sizes, key).select(*key, "n", F.transform("total", lambda x: x / F.col("n")).alias("centre"))
+    centres = stored(centres, "label-centres")
+    placed = rows.withColumn("length", F.size("vector")).join(centres.drop("n"), key)
+
+    met = stored(
+        placed.select("label", "vector", "centre").mapInArrow(alike, "label int, length int, bits int, pairs long, shared double")
+        .groupBy(*key, "bits").agg((F.sum("shared") / F.sum("pairs")).alias("shared")),
+        "equal-signs",
+    )
+    enough = F.min(F.when(F.col("n") * F.col("shared") <= TOGETHER, F.col("bits")))
+    bits = met.join(centres.select(*key, "n"), key).groupBy(*key).agg(F.coalesce(enough, F.lit(SIGNS)).alias("bits"))
+    # Distances stay the same around the centre, so a link's angle grows as vectors get shorter.
+    spread = F.greatest(1 - F.aggregate("centre", F.lit(0.0), lambda total, x: total + x * x), F.lit(1e-12))
+    angle = F.acos(F.greatest(1 - (1 - LINKED) / spread, F.lit(0.0)))
+    chance = F.pow(1 - angle / math.pi, F.col("bits"))
+    orders = F.least(F.greatest(F.ceil(math.log(1e-4) / F.log(1 - chance)), F.lit(4)), F.lit(ORDERS)).cast("int")
+    suited = centres.join(bits, key, "left").withColumn("bits", F.coalesce("bits", F.lit(1)))
+    suited = stored(suited.select(*key, "centre", "bits", orders.alias("orders")), "label-orders")
+    return rows.withColumn("length", F.size("vector")).join(suited, key).drop("length")
+
+
+def _ordered_neighbours(rows: DataFrame, near: float, seed: int) -> DataFrame:
     """Close pairs that stand near each other when vectors are sorted by the signs of random projections."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            # Vectors of another length are another kind: their order never meets this one.
-            lengths = batch.column("vector").value_lengths().to_numpy(zero_copy_only=False)
-            for length in np.unique(lengths):
-                part = batch.filter(pa.array(lengths == length))
-                unit = _matrix(part.column("vector"))
-                for order in range(orders):
-                    axes = np.random.default_rng([seed, order, length]).normal(size=(length, bits + 1))
-                    spots = unit @ axes
-                    code = (spots[:, :bits] > 0) @ (1 << np.arange(bits, dtype=np.int64))
-                    columns = [pa.array(np.full(len(unit), order * 100_000 + int(length), np.int64)), pa.array(code), pa.array(spots[:, bits])]
-                    yield pa.record_batch([*part.columns, *columns], [*part.schema.names, "order", "code", "spot"])
+            for length, part in _by_length(batch):
+                spread = _centred(part)
+                bits, orders = (part.column(c).to_numpy() for c in ("bits", "orders"))
+                part = part.select(["id", "label", "vector"])
+                used = np.arange(SIGNS) < bits[:, None]
+                for order in range(orders.max()):
+                    axes = np.random.default_rng([seed, order, length]).normal(size=(length, SIGNS + 1))
+                    spots = spread @ axes
+                    code = ((spots[:, :SIGNS] > 0) & used) @ (1 << np.arange(SIGNS, dtype=np.int64))
+                    columns = [pa.array(np.full(len(code), order * 100_000 + length, np.int64)), pa.array(code), pa.array(spots[:, SIGNS])]
+                    ordered = pa.record_batch([*part.columns, *columns], [*part.schema.names, "order", "code", "spot"])
+                    yield ordered.filter(pa.array(orders > order))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -208,13 +285,11 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
         "distinct-vectors",
     )
     near = 2 * LINKED**2 - 1  # two links away
-    bits = max(1, min(40, round(math.log2(max(rows.count(), 2) / 64))))
-    met = (1 - math.acos(LINKED) / math.pi) ** bits
-    orders = max(4, math.ceil(math.log(1e-4) / math.log(1 - met)))
     plain = rows.select("id", "label", "vector")
+    suited = _with_orders(plain, near)
     found = None
     for attempt in itertools.count():
-        pairs = _ordered_neighbours(plain, near, orders, bits, attempt)
+        pairs = _ordered_neighbours(suited, near, attempt)
         found = stored(pairs if found is None else found.unionByName(pairs).distinct(), "close-pairs")
         known = found.count()
         for _ in range(ROUNDS):

@@ -278,3 +278,10 @@ def test_audit_sees_lone_pairs_beside_a_crowd(spark):
     crowd = rows.where("id >= 100")
     groups, degrees = crowd.selectExpr("id AS node", "100L AS component"), crowd.selectExpr("id", "499L AS links")
     assert vector_links._audit(rows, groups, degrees) < 0.1
+
+
+def test_lone_pairs_are_found_beside_a_crowd(spark):
+    pairs = 6000
+    found = vector_links.link_vectors(invented_vectors(spark, 0.7, pairs, 1500)).where(f"vec_id >= {pairs} AND vec_id < {2 * pairs}")
+    share = found.where(f"component_id = vec_id - {pairs}").count() / pairs
+    assert share > 0.98, share
