@@ -92,6 +92,12 @@ def remove_repeated_bytes(
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many bytes lie in repeated 400-byte strings, and a digest of what is left."""
+    """Per document, how many bytes lie in repeated 400-byte strings, a digest of what is left, and its text.
+
+    Characters that a cut has split show as replacement marks in the text.
+    """
     kept = remove_repeated_bytes(read_table(spark, data_dir, "documents"))
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    return kept.select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text.alias("text")
+    )

@@ -11,8 +11,8 @@ minimiser form a run, kept as one row. The steps are:
 3. the distinct strings of the other minimisers travel to their minimiser's
    bucket, where a caller's function finds the single windows that repeat;
 4. minimisers with more than ``BUCKET_STRINGS`` distinct strings, such as a
-   phrase quoted in very many contexts, send each window under its own hash
-   instead, which spreads them evenly and finds the same windows.
+   phrase quoted in very many contexts, send groups of windows under their own
+   hashes instead, which spreads them evenly and finds the same windows.
 
 Counts combine before each shuffle, and no step needs all rows of a key in one task.
 """
@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,11 @@ from ludex.llm.batches import text_slices
 from ludex.llm.hashing import BYTE_VALUES, Substrings, word_spans
 from ludex.llm.storage import stored
 
-#: Distinct strings that may share a bucket; the windows of fuller ones are dealt singly.
+#: Distinct strings that may share a bucket; the windows of fuller ones are dealt in groups.
 BUCKET_STRINGS = 200
 
-#: Neighbouring windows that are ruled out together where a minimiser is crowded.
-PART = 16
+#: Parts that a group of windows is divided into where a minimiser is crowded.
+DIVIDE = 4
 
 _RUNS = "doc_id long, start int, windows int, anchor long, whole long"
 _STRINGS = "doc_id long, start int, windows int, anchor long, strings long, copies long, packed binary"
@@ -183,63 +184,66 @@ def _spans(ids: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c) for c in columns], ["doc_id", "start", "windows"])
 
 
-def _singly(strings: DataFrame, symbols: Symbols, k: int, q: int) -> DataFrame:
-    """Repeated windows of crowded minimisers, each window under its own hash.
+def _divided(strings: DataFrame, symbols: Symbols, k: int, q: int, size: int) -> DataFrame:
+    """Cut each string's windows into groups of ``size`` by their distance from the minimiser.
 
-    Windows are first taken ``PART`` at a time, by their distance from the
-    minimiser. Only where the symbols that these share occur again can one of
-    them repeat, so only those windows become rows.
+    ``whole`` hashes the string that spans a group's windows, ``shared`` the part
+    that all windows at such distances have in common.
     """
-    part = min(PART, k - q)
+    names = ["doc_id", "start", "windows", "copies", "anchor", "whole", "shared", "packed"]
+    types = [pa.int64(), pa.int32(), pa.int32(), *[pa.int64()] * 4, pa.binary()]
 
-    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = {c: [] for c in ("doc_id", "start", "copies", "anchor", "shared", "hashes")}
+            columns = {c: [] for c in names}
             for row in batch.to_pylist():
-                hashed = Substrings(symbols.values(np.frombuffer(row["packed"], symbols.dtype)))
-                windows = hashed.all(k)
+                read = np.frombuffer(row["packed"], symbols.dtype)
+                hashed = Substrings(symbols.values(read))
                 minimiser = int(np.argmax(hashed.all(q).view(np.int64) == row["anchor"]))
-                distances = minimiser - np.arange(len(windows))
-                heads = np.flatnonzero(np.diff(distances // part, prepend=-1))
-                begin = minimiser - distances[heads] // part * part
-                rows["shared"] += hashed.at(begin, begin - part + 1 + k).view(np.int64).tolist()
-                rows["hashes"] += [x.tobytes() for x in np.split(windows, heads[1:])]
-                rows["start"] += (row["start"] + heads).tolist()
+                group = (minimiser - np.arange(row["windows"])) // size
+                heads = np.flatnonzero(np.append(True, np.diff(group) != 0))
+                windows = np.diff(np.append(heads, row["windows"]))
+                ends = heads + windows + k - 1
+                common = minimiser - group[heads] * size
+                columns["start"] += (row["start"] + heads).tolist()
+                columns["windows"] += windows.tolist()
+                columns["whole"] += hashed.at(heads, ends).view(np.int64).tolist()
+                columns["shared"] += hashed.at(common, common - size + 1 + k).view(np.int64).tolist()
+                columns["packed"] += [read[b:e].tobytes() for b, e in zip(heads, ends)]
                 for c in ("doc_id", "copies", "anchor"):
-                    rows[c] += [row[c]] * len(heads)
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            yield pa.record_batch([pa.array(v, t) for v, t in zip(rows.values(), kinds)], list(rows))
+                    columns[c] += [row[c]] * len(heads)
+            yield pa.record_batch([pa.array(columns[c], t) for c, t in zip(names, types)], names)
 
-    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = np.array([len(x.as_py()) // 8 for x in batch.column("hashes")], np.int64)
-            row = np.repeat(np.arange(len(sizes)), sizes)
-            offset = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            windows = np.frombuffer(b"".join(batch.column("hashes").to_pylist()), np.int64)
-            doc_id, start, copies, anchor = (batch.column(c).to_numpy()[row] for c in ("doc_id", "start", "copies", "anchor"))
-            columns = [doc_id, (start + offset).astype(np.int32), copies, anchor, windows]
-            yield pa.record_batch([pa.array(c) for c in columns], ["doc_id", "start", "copies", "anchor", "window"])
-
-    parts = stored(
-        strings.mapInArrow(divide, "doc_id long, start int, copies long, anchor long, shared long, hashes binary"),
-        "window-parts",
-    )
-    common = stored(
-        parts.groupBy("anchor", "shared").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-parts"
-    )
-    windows = stored(
-        parts.join(common, ["anchor", "shared"]).select("doc_id", "start", "copies", "anchor", "hashes")
-        .mapInArrow(single, "doc_id long, start int, copies long, anchor long, window long"),
-        "single-windows",
-    )
-    again = stored(
-        windows.groupBy("anchor", "window").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-windows"
-    )
-    return (
-        windows.where("copies = 1").join(again, ["anchor", "window"]).select("doc_id", "start", F.lit(1).alias("windows"))
+    return strings.select("doc_id", "start", "windows", "copies", "anchor", "packed").mapInArrow(
+        work, "doc_id long, start int, windows int, copies long, anchor long, whole long, shared long, packed binary"
     )
 
 
+def _by_groups(strings: DataFrame, symbols: Symbols, k: int, q: int) -> DataFrame:
+    """Repeated windows of crowded minimisers, judged in groups.
+
+    If the string that spans a group occurs again, all its windows repeat. If the
+    part they share doesn't, none does. Only other groups are divided further, so
+    a passage quoted in many contexts gives each text a few rows for its ends.
+    """
+    sizes = [1]
+    while sizes[-1] * DIVIDE <= k - q:
+        sizes.append(sizes[-1] * DIVIDE)
+    found = []
+    for size in reversed(sizes):
+        groups = stored(_divided(strings, symbols, k, q, size), "window-groups")
+        seen = {}
+        for key in ("whole", "shared"):
+            again = groups.groupBy("anchor", key).agg(F.count("*").alias("n")).where("n > 1")
+            seen[key] = again.select("anchor", key, F.lit(True).alias(f"{key}_again"))
+        judged = stored(
+            groups.join(seen["shared"], ["anchor", "shared"]).join(seen["whole"], ["anchor", "whole"], "left"), "judged-groups"
+        )
+        found.append(judged.where("whole_again AND copies = 1").select("doc_id", "start", "windows"))
+        strings = judged.where("whole_again IS NULL")
+    return reduce(DataFrame.unionByName, found)
+
+
 def repeated_spans(docs: DataFrame, symbols: Symbols, k: int, q: int, repeated: Callable) -> DataFrame:
     """Spans ``(doc_id, start, windows)`` of windows of ``k`` symbols that also start anywhere else.
 
@@ -272,7 +276,7 @@ def repeated_spans(docs: DataFrame, symbols: Symbols, k: int, q: int, repeated:
     few = F.col("strings") <= BUCKET_STRINGS
     return stored(
         copied.unionByName(_by_bucket(strings.where(few), repeated, k)).unionByName(
-            _singly(strings.where(~few), symbols, k, q)
+            _by_groups(strings.where(~few), symbols, k, q)
         ),
         "repeated-spans",
     )

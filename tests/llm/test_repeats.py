@@ -12,6 +12,7 @@ import pytest
 from ludex.llm import repeats
 from ludex.llm.repeated_bytes import remove_repeated_bytes
 from ludex.llm.repeated_words import remove_repeated_words
+from ludex.llm.storage import stored
 
 
 def plain(texts, k):
@@ -65,6 +66,26 @@ def test_bytes_equal_a_plain_count(spark, monkeypatch, crowded):
         assert hashlib.sha256(got[i].kept).digest() == hashlib.sha256(bytes(kept)).digest()
 
 
+def test_a_common_passage_takes_few_rows(spark, monkeypatch):
+    """An invented passage quoted in 1000 different contexts."""
+    rng = random.Random(3)
+    text = lambda n: "".join(rng.choices("abcdefghij ", k=n))
+    passage = text(500)
+    judged = []
+
+    def counted(df, name):
+        table = stored(df, name)
+        if name == "judged-groups":
+            judged.append(table.count())
+        return table
+
+    monkeypatch.setattr(repeats, "stored", counted)
+    docs = spark.createDataFrame([(i, text(300) + passage + text(300)) for i in range(1000)], "doc_id long, text string")
+    found = remove_repeated_bytes(docs, 200, 64).select("n_removed", "n_spans").collect()
+    assert all(500 <= r.n_removed < 510 and r.n_spans == 1 for r in found)
+    assert 0 < sum(judged) < 60 * 1000
+
+
 def test_empty_table_and_rows_without_id(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_words(empty).count() == remove_repeated_bytes(empty).count() == 0
