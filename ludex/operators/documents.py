@@ -154,6 +154,29 @@ def index_stats(chunks: DataFrame) -> DataFrame:
     return per_slug.unionByName(overall)
 
 
+def rulebook_status(resolved: DataFrame, listed: DataFrame, chunks: DataFrame) -> DataFrame:
+    """``ready`` for each slug with chunks; for the others, the first reason why there are none."""
+    indexed = chunks.groupBy("game_slug").agg(F.count_distinct("page").alias("pages"), F.count(F.lit(1)).alias("chunks"))
+    duplicated = duplicate_slugs(resolved).withColumn("duplicated", F.lit(True))
+    files = listed.select(file_name().alias("filename"), decodable(F.col("content")).alias("readable"))
+    found = resolved.join(files, "filename", "left").groupBy("slug").agg(F.max("readable").alias("readable"))
+    status = (
+        F.when(F.col("chunks") > 0, "ready")
+        .when(F.col("duplicated"), "duplicate_slug")
+        .when(F.col("readable").isNull(), "missing_file")
+        .when(~F.col("readable"), "unreadable")
+        .otherwise("no_text")
+    )
+    return (
+        found.join(duplicated, "slug", "left")
+        .join(indexed.withColumnRenamed("game_slug", "slug"), "slug", "left")
+        .select(
+            F.col("slug").alias("game_slug"), status.alias("status"),
+            *(F.coalesce(c, F.lit(0)).alias(c) for c in ("pages", "chunks")),
+        )
+    )
+
+
 def rulebook_coverage(games: DataFrame, resolved: DataFrame, chunks: DataFrame) -> DataFrame:
     """Catalog games with a registered rulebook and with indexed chunks, as counts and shares."""
     registered = resolved.filter(F.col("in_catalog")).select(F.col("catalog_id").alias("game_id")).distinct()

@@ -11,6 +11,7 @@ Any other model can be supplied as a function from a text column to an
 ``pyspark.ml.functions.predict_batch_udf``.
 """
 
+import math
 from collections.abc import Callable
 from typing import Optional
 
@@ -58,27 +59,28 @@ def embed_column(df: DataFrame, text_col: str, out_col: str = "embedding", embed
     return df.withColumn(out_col, model(F.col(text_col)))
 
 
-def idf_weights(vectors: DataFrame, col: str = "embedding") -> DataFrame:
-    """One row with ``idf array<double>``: ``ln((1 + N) / (1 + df)) + 1`` per dimension.
+def position_counts(vectors: DataFrame, col: str = "embedding", *keys: str) -> DataFrame:
+    """``position, chunks``: how many rows use each vector position; position -1 counts all rows, -2 - n those of n positions.
 
-    ``df`` counts the rows whose vector is non-zero in a dimension. Each task
-    pre-aggregates per dimension, so the shuffle carries at most one row per
-    dimension and task.
+    Counts of parts of a table add up to those of the whole. ``keys`` are counted apart.
     """
-    n = vectors.agg(F.count(F.lit(1)).alias("n"), F.max(F.size(col)).alias("dim"))
-    present = (
-        vectors.select(F.posexplode(col).alias("i", "x"))
-        .filter(F.col("x") != 0)
-        .groupBy("i")
-        .agg(F.count(F.lit(1)).alias("df"))
+    used = F.filter(
+        F.transform(col, lambda x, i: F.when(x != 0, i)), lambda i: i.isNotNull()
     )
-    per_dim = present.agg(F.map_from_entries(F.collect_list(F.struct("i", "df"))).alias("dfs"))
-    both = n.join(F.broadcast(per_dim), how="inner", on=F.lit(True))
-    idf = F.transform(
-        F.sequence(F.lit(0), F.col("dim") - 1),
-        lambda i: F.log((F.lit(1.0) + F.col("n")) / (F.lit(1.0) + F.coalesce(F.try_element_at("dfs", i), F.lit(0)))) + 1.0,
+    positions = F.concat(F.array(F.lit(-1), -2 - F.size(col)), used)
+    return vectors.select(*keys, F.explode(positions).alias("position")).groupBy(*keys, "position").agg(
+        F.count(F.lit(1)).alias("chunks")
     )
-    return both.select(F.when(F.col("dim") > 0, idf).otherwise(F.array().cast("array<double>")).alias("idf"))
+
+
+def idf_weights(counts: DataFrame) -> list[float]:
+    """``ln((1 + N) / (1 + df)) + 1`` for each vector position, from the counts of :func:`position_counts`.
+
+    As many numbers as a vector has positions reach the driver.
+    """
+    found = {r.position: r.chunks for r in counts.collect()}
+    dim = max((-2 - position for position in found if position < -1), default=0)
+    return [math.log((1 + found[-1]) / (1 + found.get(i, 0))) + 1 for i in range(dim)]
 
 
 def with_weighted_unit(df: DataFrame, vector: str, idf: str, out: str) -> DataFrame:

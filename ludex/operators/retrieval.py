@@ -16,8 +16,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludex.functions.text import has_content
 from ludex.functions.vectors import dense_dot
-from ludex.operators.embedding import Embedder, embed_column, idf_weights, with_weighted_unit
+from ludex.operators.embedding import Embedder, embed_column, idf_weights, position_counts, with_weighted_unit
 
 DEFAULT_TOP_K = 4
 MAX_TOP_K = 8
@@ -65,16 +66,19 @@ def validate_questions(requests: DataFrame, registry: DataFrame, index: DataFram
     ).withColumn("valid", F.size("errors") == 0)
 
 
-def retrieve(questions: DataFrame, index: DataFrame, embedder: Embedder | None = None) -> DataFrame:
+def retrieve(
+    questions: DataFrame, index: DataFrame, embedder: Embedder | None = None, idf: list[float] | None = None,
+    most: int = MAX_TOP_K,
+) -> DataFrame:
     """The ``top_k_chunks`` nearest chunks of each valid question's rulebook, ties by chunk id.
 
     Similarity is the cosine of question and chunk vectors after both are
     weighted by the inverse document frequency of the index, so words that
-    occur in most chunks count little. The weights come from one aggregation
-    over the index; the few hundred weights are then used as an array literal.
+    occur in most chunks count little. An index keeps the counts behind these
+    weights (``idf``); without them they are taken from the chunks given. No
+    question gets more than ``most`` chunks.
     """
-    row = idf_weights(index).first()
-    idf = F.lit([float(x) for x in (row["idf"] if row is not None else [])]).cast("array<double>")
+    idf = F.lit(idf if idf is not None else idf_weights(position_counts(index))).cast("array<double>")
     q = embed_column(questions.filter("valid"), "question", "q_embedding", embedder).withColumn("idf", idf)
     q = with_weighted_unit(q, "q_embedding", "idf", "q_unit").drop("idf")
     chunks = with_weighted_unit(
@@ -84,11 +88,37 @@ def retrieve(questions: DataFrame, index: DataFrame, embedder: Embedder | None =
     scored = q.join(chunks, "game_slug").withColumn("score", dense_dot(F.col("q_unit"), F.col("c_unit")))
     order = Window.partitionBy("request_id").orderBy(F.col("score").desc(), F.col("chunk_id").asc())
     ranked = scored.withColumn("rank", F.row_number().over(order).cast("int"))
-    return ranked.filter((F.col("rank") <= MAX_TOP_K) & (F.col("rank") <= F.col("top_k_chunks"))).select(
+    return ranked.filter((F.col("rank") <= most) & (F.col("rank") <= F.col("top_k_chunks"))).select(
         "request_id", "game_slug", "question", "rank", "chunk_id", "page", "score", "text"
     )
 
 
+def hit_rate(
+    questions: DataFrame, index: DataFrame, k: int, embedder: Embedder | None = None, idf: list[float] | None = None
+) -> DataFrame:
+    """One row: of the questions whose page is indexed, those with a chunk of that page among their first ``k``.
+
+    ``skipped`` counts blank questions and those whose rulebook and page have no chunk.
+    """
+    pages = index.select("game_slug", "page").distinct()
+    counted = questions.where(has_content(F.col("question"))).join(pages, ["game_slug", "page"], "left_semi")
+    asked = counted.select(
+        F.col("question_id").alias("request_id"), "game_slug", "question", F.lit(k).alias("top_k_chunks"),
+        F.lit(True).alias("valid"), F.col("page").alias("written_from"),
+    )
+    found = retrieve(asked.drop("written_from"), index, embedder, idf, k).select("request_id", F.col("page").alias("written_from"))
+    hits = asked.join(found, ["request_id", "written_from"], "left_semi")
+    counts = (
+        questions.agg(F.count(F.lit(1)).alias("all_rows"))
+        .join(counted.agg(F.count(F.lit(1)).alias("questions")), how="inner", on=F.lit(True))
+        .join(hits.agg(F.count(F.lit(1)).alias("hits")), how="inner", on=F.lit(True))
+    )
+    return counts.select(
+        F.lit(k).alias("k"), "questions", (F.col("all_rows") - F.col("questions")).alias("skipped"), "hits",
+        F.try_divide(F.col("hits").cast("double"), F.col("questions").cast("double")).alias("hit_rate"),
+    )
+
+
 def build_prompts(retrieved: DataFrame) -> DataFrame:
     """The filled prompt per question: excerpts with their pages, then the question."""
     lines = F.transform(

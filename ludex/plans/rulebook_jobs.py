@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ludex.operators import documents as docs
 from ludex.operators import index as idx
 from ludex.operators import retrieval as ret
-from ludex.operators.embedding import embed_column
+from ludex.operators.embedding import Embedder, embed_column, idf_weights
 from ludex.plans.catalog_jobs import GAME_TABLE_SQL, _input_key, games
 from ludex.session import job_dir
 from ludex.sources.tables import read_table, table_version, write_table
@@ -298,7 +298,7 @@ def incremental_reindex(spark: SparkSession, data_dir: str, full: bool = False)
     )
 
 
-def published_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def published_state(spark: SparkSession, data_dir: str) -> idx.IndexState:
     """The serving index for ``data_dir``, brought up to date whenever its listings or registry change."""
     version = table_version(spark, data_dir, ["rulebook_registry", "rulebook_files"])
     root = job_dir(spark, "rulebook_index", _input_key(data_dir))
@@ -306,7 +306,12 @@ def published_index(spark: SparkSession, data_dir: str) -> DataFrame:
     if state.snapshot is None or state.version != version:
         idx.incremental_reindex(spark, root, owned_files(spark, data_dir), version=version)
         state = idx.current_state(spark, root)
-    return state.chunks
+    return state
+
+
+def published_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All chunks of the serving index."""
+    return published_state(spark, data_dir).chunks
 
 
 def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,9 +326,11 @@ def validate_ask_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _validated_and_retrieved(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    index = published_index(spark, data_dir)
-    validated = ret.validate_questions(_questions(spark, data_dir), _registry(spark, data_dir), index)
-    return validated, ret.retrieve(validated, index)
+    state = published_state(spark, data_dir)
+    questions = _questions(spark, data_dir)
+    index = state.asked(questions)
+    validated = ret.validate_questions(questions, _registry(spark, data_dir), index)
+    return validated, ret.retrieve(validated, index, idf=idf_weights(state.position_counts()))
 
 
 def retrieve_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,7 +360,45 @@ def ask_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ask_refreshed_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start the serving index from the earlier listing, refresh it to the later one, and answer all questions from it."""
+    """Bring the serving index to the later listing, part by part, and answer all questions from it.
+
+    A serving index that does not exist yet starts from the earlier listing. One
+    that does is never set back, so that other readers keep the rules they have.
+    """
     root = job_dir(spark, "rulebook_index", _input_key(data_dir))
-    idx.incremental_reindex(spark, root, owned_files(spark, data_dir, "earliest"), version="earlier listing")
-    return ask_batch(spark, data_dir)
+    if idx.current_state(spark, root).snapshot is None:
+        idx.build_index(spark, root, owned_files(spark, data_dir, "earliest"), version="earlier listing")
+    return ask_batch(spark, data_dir).select("request_id", "errors", "answer", "sources")
+
+
+def reindex_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: what the index holds after an update that stopped before its manifest and was run again."""
+    root, _ = _earlier_index(spark, data_dir)
+    later = owned_files(spark, data_dir, "latest")
+    idx.write_update(spark, idx.current_state(spark, root), later)  # stops here: nothing is published
+    idx.incremental_reindex(spark, root, later)
+    state = idx.current_state(spark, root)
+    stored = state.chunks.select(F.lit("chunk").alias("kind"), F.col("chunk_id").alias("id"), F.col("content_hash").alias("hash"))
+    return stored.unionByName(state.manifest.select(F.lit("file").alias("kind"), F.col("path").alias("id"), F.col("sha256").alias("hash")))
+
+
+def retrieval_hit_rate(
+    spark: SparkSession, data_dir: str, k: int = ret.DEFAULT_TOP_K, embedder: Embedder | None = None
+) -> DataFrame:
+    """How often the ``k`` chunks nearest to a test question hold the page that it was written from."""
+    questions = read_table(spark, data_dir, "rulebook_questions")
+    if embedder is None:
+        state = published_state(spark, data_dir)
+        index, idf = state.asked(questions), idf_weights(state.position_counts())
+    else:
+        root = job_dir(spark, "rulebook_index_trial")
+        index, idf = idx.build_index(spark, root, owned_files(spark, data_dir), embedder)[1], None
+    return ret.hit_rate(questions, index, k, embedder, idf)
+
+
+def rulebook_status(spark: SparkSession, data_dir: str, which: str = "latest") -> DataFrame:
+    """Whether questions about each registered rulebook can be answered and, if not, why."""
+    files = _files(spark, data_dir)
+    times = docs.listing_times(files)
+    listed = docs.listing(files, times[0 if which == "earliest" else -1]) if times else files.limit(0)
+    return docs.rulebook_status(docs.registry_files(_registry(spark, data_dir)), listed, chunks(spark, data_dir, which))

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ludex.operators import retrieval as ret
+from ludex.operators.embedding import idf_weights
 from ludex.plans.catalog_jobs import clean_catalog
 from ludex.plans.recommender_jobs import recommend_batch_from, serving_model
-from ludex.plans.rulebook_jobs import published_index
+from ludex.plans.rulebook_jobs import published_state
 from ludex.session import job_dir
 from ludex.sources.tables import read_table
 from ludex.streaming import profiles, ratings, requests
@@ -89,12 +90,14 @@ def stream_ask_requests(
 ) -> DataFrame:
     """Answer rulebook questions as they arrive, each request once."""
     state = state_dir or job_dir(spark, "stream_ask")
-    index = published_index(spark, data_dir)
+    state_of_index = published_state(spark, data_dir)
+    idf = idf_weights(state_of_index.position_counts())
     registry = read_table(spark, data_dir, "rulebook_registry")
 
     def answer(batch: DataFrame) -> DataFrame:
+        index = state_of_index.asked(batch)
         validated = ret.validate_questions(batch, registry, index)
-        return ret.ask_responses(validated, ret.answers(validated, ret.retrieve(validated, index)))
+        return ret.ask_responses(validated, ret.answers(validated, ret.retrieve(validated, index, idf=idf)))
 
     query = requests.start(
         _stream_of(spark, data_dir, "ask_requests", files_per_batch), answer,

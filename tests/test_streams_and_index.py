@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ludex.operators import documents as docs
 from ludex.operators import index as idx
+from ludex.operators.embedding import position_counts
 from ludex.plans import catalog_jobs as cj
 from ludex.plans import recommender_jobs as rj
 from ludex.plans import rulebook_jobs as rb
@@ -108,6 +109,62 @@ def test_index_follows_removed_files_and_renamed_rulebooks(spark, small):
         assert _rows(idx.current_state(spark, root).chunks, cols) == _rows(docs.chunk_pages(docs.extract_pages(listing)), cols)
 
 
+def test_an_update_writes_only_the_buckets_of_changed_files(spark, small):
+    root = f"{tempfile.mkdtemp(prefix='index-')}/idx"
+    owned = rb.owned_files(spark, small).persist()
+    idx.build_index(spark, root, owned, buckets=8)
+    before = idx.current_state(spark, root)
+    path = before.chunks.join(before.manifest, "source_file").select("path").first()[0]
+    edited = F.when(F.col("path") == path, F.encode(F.lit("one new page"), "utf-8")).otherwise(F.col("content"))
+    changed = owned.withColumn("content", edited)
+    report = idx.incremental_reindex(spark, root, changed)
+    after = idx.current_state(spark, root)
+    assert (report.files_changed, report.chunks_embedded) == (1, 1)
+    assert len(set(after.buckets) - set(before.buckets)) == 1 and len(before.buckets) > 2
+    cols = ["chunk_id", "game_slug", "content_hash"]
+    assert _rows(after.chunks, cols) == _rows(docs.chunk_pages(docs.extract_pages(changed)), cols)
+    assert report.chunks_total == after.total == after.chunks.count()
+    stored = _rows(after.position_counts(), ["position", "chunks"])
+    assert stored == _rows(position_counts(after.chunks), ["position", "chunks"])
+    asked = after.chunks.limit(1).select("game_slug")
+    assert after.asked(asked).join(asked, "game_slug").count() == after.chunks.join(asked, "game_slug").count()
+    owned.unpersist()
+
+
+def test_a_stopped_update_leaves_no_trace(spark, small):
+    stored = rb.reindex_after_restart(spark, small)
+    chunks, later = rb.chunks(spark, small), idx.current_fingerprints(rb.owned_files(spark, small))
+    assert _rows(stored.where("kind = 'chunk'"), ["id", "hash"]) == _rows(chunks, ["chunk_id", "content_hash"])
+    assert _rows(stored.where("kind = 'file'"), ["id", "hash"]) == _rows(later, ["path", "sha256"])
+
+
+def test_hit_rate_equals_a_plain_count(spark, small):
+    row = rb.retrieval_hit_rate(spark, small).first()
+    questions = spark.read.parquet(f"{small}/rulebook_questions.parquet").collect()
+    chunks = rb.chunks(spark, small).collect()
+    pages = {(c.game_slug, c.page) for c in chunks}
+    counted = [q for q in questions if (q.question or "").strip() and (q.game_slug, q.page) in pages]
+    assert (row.k, row.questions, row.skipped) == (4, len(counted), len(questions) - len(counted))
+    per_book = Counter(c.game_slug for c in chunks)
+    per_page = Counter((c.game_slug, c.page) for c in chunks)
+    by_chance = sum(min(1, 4 * per_page[q.game_slug, q.page] / per_book[q.game_slug]) for q in counted) / len(counted)
+    assert row.hit_rate == row.hits / row.questions
+    assert row.questions < 100 or row.hit_rate >= by_chance + 0.2
+
+
+def test_rulebook_status_names_the_first_reason(spark, small, odd):
+    for folder in (small, odd):
+        rows = rb.rulebook_status(spark, folder).collect()
+        registry = spark.read.parquet(f"{folder}/rulebook_registry.parquet")
+        assert len(rows) == registry.select("slug").distinct().count()
+        ready = {r.game_slug: (r.chunks, r.pages) for r in rows if r.status == "ready"}
+        stats = {r.game_slug: (r.chunks, r.pages) for r in rb.index_stats(spark, folder).collect() if r.game_slug != "*"}
+        assert ready == stats
+        audit = {(r.kind, r.subject) for r in rb.registry_audit(spark, folder).collect()}
+        for r in rows:
+            assert r.status == "ready" or (r.status == "duplicate_slug") == (("duplicate_slug", r.game_slug) in audit)
+
+
 def test_questions_use_the_refreshed_index(spark, small):
     cols = ["request_id", "errors", "answer"]
     assert _rows(rb.ask_refreshed_index(spark, small), cols) == _rows(rb.ask_batch(spark, small), cols)
@@ -123,7 +180,7 @@ def test_rerun_after_stop_before_manifest(spark, small):
     before = idx.current_state(spark, root).snapshot
     sid = idx.snapshot_id(before, idx.current_fingerprints(later))
     # A stopped run left a partial snapshot folder and no manifest.
-    spark.createDataFrame([("partial",)], "chunk_id string").write.parquet(f"{root}/snapshots/{sid}")
+    spark.createDataFrame([("partial",)], "chunk_id string").write.parquet(f"{root}/snapshots/{sid}/bucket=3")
     assert idx.current_state(spark, root).snapshot == before
     idx.incremental_reindex(spark, root, later)
     cols = ["chunk_id", "content_hash"]
