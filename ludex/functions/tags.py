@@ -10,8 +10,10 @@ def empty_tags() -> Column:
     return F.array().cast("array<string>")
 
 
-#: A whole list of strings, each in either kind of quotes.
-QUOTED_LIST = r"""^\[\s*('([^'\\]|\\.)*'|"([^"\\]|\\.)*")(\s*,\s*('([^'\\]|\\.)*'|"([^"\\]|\\.)*"))*\s*\]$"""
+#: A string in either kind of quotes, and a whole list of them. Possessive quantifiers never
+#: go back, so that long lists need no deep stack.
+QUOTED = r"""(?:'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+")"""
+QUOTED_LIST = rf"^\[\s*+{QUOTED}(?:\s*+,\s*+{QUOTED})*+\s*+\]$"
 
 
 def parse_tag_list(c: Column) -> Column:

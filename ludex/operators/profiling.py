@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludex.functions.numbers import read_int, read_number
+from ludex.operators.catalog import top_games
 from ludex.operators.ratings import user_id
 
 SUMMARY_COLUMNS = ("min_players", "max_players", "playing_time", "bayes_average", "avg_weight")
@@ -409,6 +410,10 @@ def eda_report(spark: SparkSession, games_raw: DataFrame, reviews_raw: DataFrame
         F.explode(F.array(*[F.struct(F.lit(s).alias("stat"), F.col(s).cast("double").alias("v"))
                             for s in ("n", "mean", "stddev", "min", "q25", "q50", "q75", "max")])).alias("s"),
     )
+    slice_long = player_slice_stats(catalog).select(
+        F.explode(F.array(*[F.struct(F.lit(s).alias("stat"), F.col(s).cast("double").alias("v"))
+                            for s in ("games", "share", "avg_playing_time")])).alias("s"),
+    )
     parts = [
         rows(table_profile(tables), "table_rows", F.col("table_name"), F.lit(None), F.col("row_count")),
         rows(null_blank_profile({"games_raw": games_raw, "reviews_raw": raw_reviews}), "missing",
@@ -423,7 +428,8 @@ def eda_report(spark: SparkSession, games_raw: DataFrame, reviews_raw: DataFrame
         rows(cooperative_count(catalog), "cooperative", F.lit("cooperative_games"), F.lit(None), F.col("cooperative_games")),
         rows(matrix_sparsity(raw_reviews, catalog), "sparsity", F.col("scope"), F.lit(None), F.col("sparsity")),
         rows(catalog_coverage(raw_reviews, catalog), "coverage", F.lit("share"), F.lit(None), F.col("share")),
-        rows(player_slice_stats(catalog), "two_player", F.lit("games"), F.lit(None), F.col("games")),
+        rows(slice_long, "two_player", F.col("s.stat"), F.lit(None), F.col("s.v")),
+        rows(top_games(catalog, 20), "top_rated", F.col("name"), F.col("rank"), F.col("bayes_average")),
         rows(ratings_per_game_hist(ratings), "ratings_per_game", F.lit("games"), F.col("ratings_per_game"), F.col("games")),
     ]
     return _union_all(parts)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.operators import features as feat
 from ludex.operators import recommend as rec
+from ludex.operators import similar
 from ludex.plans.catalog_jobs import GAME_TABLE_SQL, _input_key, games
 from ludex.session import job_dir, path_exists
 from ludex.sources.tables import read_table, table_version, write_table
@@ -204,6 +206,12 @@ def game_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.game_similarity(pairs, model.vectors)
 
 
+def similar_games(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` other games most similar in content to each game, for 'more like this' lists."""
+    vectors = spark.read.parquet(f"{serving_artifacts(spark, data_dir)}/content_vectors")
+    return similar.most_similar(vectors, k)
+
+
 def rank_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request's candidates ranked by content similarity, first ``top_k``."""
     top = rec.top_k_per_request(scored_candidates(spark, data_dir, with_factors=False), "content_score")
@@ -257,7 +265,7 @@ def recommend_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_serving_artifacts(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Write the serving game table, vocabulary, scaler parameters, content vectors, item factors and blend settings.
+    """Write the serving game table, vocabulary, scaler parameters, content vectors and blend settings.
 
     The completion marker is written last, so a stopped export is redone.
     """
@@ -270,8 +278,11 @@ def export_serving_artifacts(spark: SparkSession, data_dir: str, path: str) -> N
         feat.scale_numeric_features(model.games, spark.read.parquet(f"{path}/scaler")),
     )
     write_table(vectors, f"{path}/content_vectors")
-    write_table(_factors(spark, data_dir).select("id", "features"), f"{path}/item_factors")
     write_table(blend_settings(spark), f"{path}/blend")
+    _complete(spark, path)
+
+
+def _complete(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([("complete",)], "status string").write.mode("overwrite").json(f"{path}/_complete")
 
 
@@ -288,19 +299,36 @@ def blend_settings(spark: SparkSession) -> DataFrame:
 
 
 def serving_artifacts(spark: SparkSession, data_dir: str) -> str:
-    """The artifact folder for ``data_dir``, exported once for each state of its tables."""
-    version = table_version(spark, data_dir, ["games_raw", "item_factors"])
+    """The folder of content artifacts for ``data_dir``, exported once for each state of its catalog."""
+    version = table_version(spark, data_dir, ["games_raw"])
     path = job_dir(spark, "serving", f"{_input_key(data_dir)}-{version}")
     if not path_exists(spark, f"{path}/_complete"):
         export_serving_artifacts(spark, data_dir, path)
     return path
 
 
+def serving_factors(spark: SparkSession, data_dir: str) -> str:
+    """The folder of item factors for ``data_dir``, exported once for each state of their table."""
+    version = table_version(spark, data_dir, ["item_factors"])
+    path = job_dir(spark, "serving_factors", f"{_input_key(data_dir)}-{version}")
+    if not path_exists(spark, f"{path}/_complete"):
+        write_table(_factors(spark, data_dir).select("id", "features"), f"{path}/item_factors")
+        _complete(spark, path)
+    return path
+
+
 @dataclass
 class ServingModel:
+    """Saved artifacts; the item factors are looked up only by jobs that score with them."""
+
     games: DataFrame
     vectors: DataFrame
-    factors: DataFrame
+    data_dir: str
+
+    @cached_property
+    def factors(self) -> DataFrame:
+        spark = self.games.sparkSession
+        return spark.read.parquet(f"{serving_factors(spark, self.data_dir)}/item_factors")
 
 
 def serving_model(spark: SparkSession, data_dir: str, encode: bool = False) -> ServingModel:
@@ -318,7 +346,7 @@ def serving_model(spark: SparkSession, data_dir: str, encode: bool = False) -> S
         vectors = feat.encode_games(games_table, vocab, feat.scale_numeric_features(games_table, scaler))
     else:
         vectors = spark.read.parquet(f"{path}/content_vectors")
-    return ServingModel(games_table, vectors, spark.read.parquet(f"{path}/item_factors"))
+    return ServingModel(games_table, vectors, data_dir)
 
 
 def recommend_batch_from(

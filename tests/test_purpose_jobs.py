@@ -50,10 +50,11 @@ def test_reasons_are_present_for_every_recommendation(spark, small):
 def test_prompts_hold_question_and_cited_pages(spark, small):
     prompts = {r.request_id: r for r in rb.build_prompt(spark, small).collect()}
     retrieved = rb.retrieve_top_k(spark, small).collect()
+    questions = {r.request_id: r.question for r in spark.read.parquet(f"{small}/ask_requests.parquet").collect()}
     assert prompts
     for r in retrieved:
         p = prompts[r.request_id]
-        assert f"[page {r.page}]" in p.prompt and "Question:" in p.prompt and p.prompt.endswith("Answer:")
+        assert f"[page {r.page}]" in p.prompt and p.prompt.startswith(f"A player asks: {questions[r.request_id]}")
 
 
 def test_embeddings_have_one_length_and_unit_norm(spark, small):
@@ -74,6 +75,10 @@ def test_eda_report_counts_agree_with_jobs(spark, small):
         assert rows[("table_rows", r.table_name, None)] == r.row_count
     for r in pj.matrix_sparsity(spark, small).collect():
         assert abs(rows[("sparsity", r.scope, None)] - r.sparsity) < 1e-12
+    for r in cj.top_rated(spark, small).collect():
+        assert rows[("top_rated", r.name, str(r.rank))] == r.bayes_average
+    pair = pj.player_slice_stats(spark, small).first()
+    assert (rows[("two_player", "share", None)], rows[("two_player", "avg_playing_time", None)]) == (pair.share, pair.avg_playing_time)
 
 
 def test_retrieval_finds_the_chunk_a_question_quotes(spark, small):

@@ -15,13 +15,31 @@ from ludex.streaming import requests
 
 def test_saved_artifacts_follow_their_tables(spark, tiny, tmp_path):
     for name in ("games_raw", "item_factors", "recommend_requests"):
-        shutil.copy(f"{tiny}/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{tiny}/{name}.parquet", f"{tmp_path}/{name}.parquet")
     before = recommender_jobs.serving_artifacts(spark, str(tmp_path))
     assert recommender_jobs.serving_artifacts(spark, str(tmp_path)) == before
     spark.read.parquet(f"{tiny}/games_raw.parquet").limit(3).toPandas().to_parquet(f"{tmp_path}/games_raw.parquet")
     assert recommender_jobs.serving_artifacts(spark, str(tmp_path)) != before
 
 
+def test_content_jobs_need_no_item_factors(spark, tiny, tmp_path):
+    for name in ("games_raw", "recommend_requests"):
+        shutil.copyfile(f"{tiny}/{name}.parquet", f"{tmp_path}/{name}.parquet")
+    for job in (
+        "tag_vocabulary", "scale_numeric_features", "validate_recommend_requests", "invalid_liked_ids", "session_candidates",
+        "request_profile_vectors", "rank_by_content", "popularity_score", "cold_start_recommend", "similar_games",
+    ):
+        getattr(recommender_jobs, job)(spark, str(tmp_path)).limit(1).collect()
+
+
+def test_long_tag_lists_are_read(spark):
+    """Made-up tags, one with an escaped quote."""
+    tags = [f"Tag, number {i}" for i in range(5000)]
+    df = spark.createDataFrame([(str(tags),), (str(tags)[:-1],), ("['it\\'s', \"b\"]",)], "t string")
+    read = [r[0] for r in df.select(parse_tag_list_quote_aware(F.col("t"))).collect()]
+    assert read[0] == tags and len(read[1]) == 10_000 and read[2] == ["it's", "b"]
+
+
 def test_a_very_late_request_is_answered_once(spark, tmp_path):
     """Made-up requests in three files; the last file holds one a month late and a retry."""
     for i, rows in enumerate([[(1, 40)], [(2, 41)], [(3, 1), (1, 40)]]):

@@ -119,3 +119,11 @@ def test_precision_at_k_blocks_agree(spark, small):
     whole = als.precision_at_k(split, factors).first()
     blocked = als.precision_at_k(split, factors, max_block_values=50 * 37).first()
     assert blocked == whole
+
+
+def test_folded_in_factors_agree_with_trained_ones(spark, small):
+    rows = tj.fold_in_agreement(spark, small).collect()
+    users = tj.train_als(spark, small).where("kind = 'user'").count()
+    rated = tj.holdout_split(spark, small).where("split = 'train'").groupBy("user_id").count().collect()
+    assert len(rows) == users and {r.user_id: r.n_games for r in rows}.items() <= {r.user_id: r["count"] for r in rated}.items()
+    assert all(r.relative_error is None or r.relative_error <= 0.01 for r in rows)
