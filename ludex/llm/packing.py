@@ -10,6 +10,7 @@ of their group, and small ones go where they fit best. The plan maps ranges of
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from bisect import bisect_left, insort
@@ -38,6 +39,10 @@ REMEMBERED = 300_000
 #: Pieces of one length that are numbered together, on average at most.
 NUMBERED_TOGETHER = 500
 
+#: Rules of the vocabularies whose words are looked up one by one: how texts are normalised, and how words are split.
+_NORMALISED = ["NFC", "Replace", "Lowercase"]
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
 #: Visible characters that are letters of their own in composed form, and the vocabulary's split for them.
 _PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
 _PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
@@ -67,10 +72,26 @@ class Recent(dict):
         return value
 
 
+def _splits_words(tokenizer) -> bool:
+    """Whether a vocabulary has the rules by which a text's ids are those of its words in turn."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return False
+    normalizer, splitter = (json.loads(x.__getstate__()) for x in (tokenizer.normalizer, tokenizer.pre_tokenizer))
+    steps = splitter.get("pretokenizers", [])
+    return (
+        [x["type"] for x in normalizer.get("normalizers", [])] == _NORMALISED
+        and [x["type"] for x in steps] == ["Split", "ByteLevel"]
+        and steps[0]["pattern"] == {"Regex": _SPLIT}
+        and not steps[1]["add_prefix_space"] and not steps[1]["use_regex"]
+        and all(x.content.startswith("<|") for x in tokenizer.get_added_tokens_decoder().values())
+    )
+
+
 class WordIds:
     """Token ids of texts, as little-endian 32-bit numbers.
 
-    No token crosses white space, so a text's ids are those of its words in turn.
+    Where no token crosses white space, the ids of words are remembered. A
+    vocabulary with other rules than those encodes each text as a whole.
     """
 
     def __init__(self, vocabulary: str):
@@ -79,6 +100,7 @@ class WordIds:
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.words = Recent(self.of_word)
         self.pieces = Recent(self.merged)
+        self.by_words = _splits_words(self.tokenizer)
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -95,6 +117,8 @@ class WordIds:
 
     def of_text(self, text: str | None) -> bytes:
         text = text or ""
+        if not self.by_words:
+            return self.encode(text)
         unusual = any(c in text for c in _SEPARATORS)
         words = filter(None, _SPACE.split(text)) if unusual else text.split()
         known = self.words
@@ -244,9 +268,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give every piece a ``sequence_id`` and an ``offset``; sequences have no gaps before their end.
 
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; its
-    other columns stay. Equal rows take places of their own. The driver sees one
+    other columns stay, but earlier places in columns of these two names are replaced. Equal rows take places of their own. The driver sees one
     row per length only.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     places = pieces.sparkSession.sparkContext.broadcast(plan_packing(counts, capacity))
     buckets = -(-sum(counts.values()) // NUMBERED_TOGETHER) or 1

@@ -10,7 +10,6 @@ every vector audits the result, and more orders are added until enough links are
 
 from __future__ import annotations
 
-import itertools
 import logging
 import math
 from collections.abc import Iterator
@@ -42,9 +41,14 @@ ROUNDS = 6
 #: Vectors of a block when a saturated list is compared in full.
 BLOCK = 512
 
-#: Vectors that audit the result, and the share of a vector's links to be found on average.
+#: Vectors that audit the result at first and at most, and how many of them need links for it to count.
 AUDITED = 256
+AUDITED_MOST = 65_536
+AUDITED_LINKED = 200
+
+#: Share of an audited vector's links to be found on average, and how often orders are added for it at most.
 RECALL = 0.995
+ATTEMPTS = 20
 
 _log = logging.getLogger(__name__)
 
@@ -238,13 +242,24 @@ def _audit(rows: DataFrame, groups: DataFrame, degrees: DataFrame) -> float:
     """Share of its links found for a vector that has any, on average over a bounded sample.
 
     The sample is compared with every vector. A large component has one vector in
-    it at most, so its many links can't hide that those of others are missing.
+    it at most, so its many links can't hide that those of others are missing. The
+    sample grows until enough of its vectors have links.
     """
     large = groups.groupBy("component").count().where(F.col("count") > NEIGHBOURS).select("component")
     crowd = groups.join(large, "component").where("node <> component").select(F.col("node").alias("id"))
-    sample = rows.join(crowd, "id", "left_anti").orderBy(F.xxhash64("id"), "id").limit(AUDITED).toArrow()
-    if not sample.num_rows:
-        return 1.0
+    drawn = rows.join(crowd, "id", "left_anti").orderBy(F.xxhash64("id"), "id")
+    size = AUDITED
+    while True:
+        sample = drawn.limit(size).toArrow()
+        linked, share = _share_found(rows, sample, degrees) if sample.num_rows else (0, None)
+        if linked >= AUDITED_LINKED or sample.num_rows < size or size >= AUDITED_MOST:
+            _log.info("%d of %d audited vectors have links", linked, sample.num_rows)
+            return 1.0 if share is None else share
+        size *= 16
+
+
+def _share_found(rows: DataFrame, sample: pa.Table, degrees: DataFrame) -> tuple[int, float | None]:
+    """How many vectors of the sample have links, and the share of its links found for each of them on average."""
     shared = rows.sparkSession.sparkContext.broadcast(sample)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,17 +269,20 @@ def _audit(rows: DataFrame, groups: DataFrame, degrees: DataFrame) -> float:
         for batch in batches:
             own = batch.column("vector").value_lengths().to_numpy()
             for length in np.intersect1d(lengths, own):
-                at, part = np.flatnonzero(lengths == length), batch.filter(pa.array(own == length))
-                # Rounding must not ask for links that the search rightly left out.
-                linked = _matrix(sampled.take(pa.array(at))) @ _matrix(part.column("vector")).T >= LINKED + 1e-9
-                linked &= labels[at][:, None] == part.column("label").to_numpy()
-                linked &= ids[at][:, None] != part.column("id").to_numpy()
-                yield pa.record_batch([pa.array(ids[at]), pa.array(linked @ part.column("copies").to_numpy())], ["id", "truth"])
+                same, part = np.flatnonzero(lengths == length), batch.filter(pa.array(own == length))
+                unit = _matrix(part.column("vector")).T
+                for first in range(0, len(same), BLOCK):
+                    at = same[first : first + BLOCK]
+                    # Rounding must not ask for links that the search rightly left out.
+                    linked = _matrix(sampled.take(pa.array(at))) @ unit >= LINKED + 1e-9
+                    linked &= labels[at][:, None] == part.column("label").to_numpy()
+                    linked &= ids[at][:, None] != part.column("id").to_numpy()
+                    truth = linked @ part.column("copies").to_numpy()
+                    yield pa.record_batch([pa.array(ids[at]), pa.array(truth)], ["id", "truth"]).filter(pa.array(truth > 0))
 
     truth = rows.mapInArrow(compare, "id long, truth long").groupBy("id").agg(F.sum("truth").alias("truth"))
     share = F.least(F.coalesce("links", F.lit(0)) / F.col("truth"), F.lit(1.0))
-    found = truth.where("truth > 0").join(degrees, "id", "left").agg(F.avg(share)).first()[0]
-    return 1.0 if found is None else found
+    return tuple(truth.join(degrees, "id", "left").agg(F.count("*"), F.avg(share)).first())
 
 
 def link_vectors(vectors: DataFrame) -> DataFrame:
@@ -288,7 +306,7 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     plain = rows.select("id", "label", "vector")
     suited = _with_orders(plain, near)
     found = None
-    for attempt in itertools.count():
+    for attempt in range(ATTEMPTS):
         pairs = _ordered_neighbours(suited, near, attempt)
         found = stored(pairs if found is None else found.unionByName(pairs).distinct(), "close-pairs")
         known = found.count()
@@ -304,6 +322,8 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
         _log.info("%.4f of the links of an audited vector found after %d sets of orders", recall, attempt + 1)
         if recall >= RECALL:
             break
+    else:
+        _log.warning("after %d sets of orders, only %.4f of the links of an audited vector are found", ATTEMPTS, recall)
     named = rows.join(groups.withColumnRenamed("node", "id"), "id", "left").join(degrees, "id", "left").select(
         "label", "vector", F.coalesce("component", "id").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ REVISIT_BYTES = 0
 
 VERSION = b"WARC/1.1\r\n"
 _END = b"\r\n\r\n"
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 _PARTS = (
     "record_id string, type string, refers_to string, payload_digest string, "
@@ -62,23 +64,32 @@ def unchunked(body: bytes) -> bytes | None:
         at = line + 4 + size
 
 
-def _records(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> Iterator[bytes]:
-    """A page's records without the blank lines that end them."""
-    name = lambda key, segment=1: f"<urn:page:{'' if key is None else key}{'' if segment == 1 else f':{segment}'}>"
-    digest = f"WARC-Payload-Digest: sha1:{payload_digest(payload)}"
-    target = "WARC-Target-URI: " + "".join((url or "urn:none").split())
-    blocks, extra = [b""], ["WARC-Type: revisit", f"WARC-Refers-To: {name(refers_to)}"]
+def _records(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> Iterator[bytes]:
+    """A page's records without the blank lines that end them.
+
+    Their ids hold the payload's digest, so pages that share an id keep records of their own.
+    """
+    digest = payload_digest(payload)
+    name = lambda key, segment="": f"<urn:page:{'' if key is None else key}:{digest}{segment}>"
+    common = [f"WARC-Date: {date}", "WARC-Target-URI: " + "".join((url or "urn:none").split())]
+    stated = f"WARC-Payload-Digest: sha1:{digest}"
     if refers_to is None:
         block = _HTTP + chunked(payload)
         blocks = [block[i : i + SEGMENT_BYTES] for i in range(0, len(block), SEGMENT_BYTES)]
-        extra = ["WARC-Type: response"] + ["WARC-Segment-Number: 1"] * (len(blocks) > 1)
-    total = sum(map(len, blocks))
-    for number, block in enumerate(blocks, 1):
-        if number > 1:
-            extra = ["WARC-Type: continuation", f"WARC-Segment-Origin-ID: {name(page_id)}", f"WARC-Segment-Number: {number}"]
-            extra += [f"WARC-Segment-Total-Length: {total}"] * (number == len(blocks))
-        lines = [f"WARC-Record-ID: {name(page_id, number)}", target, digest, *extra, f"Content-Length: {len(block)}"]
-        yield VERSION + "\r\n".join(lines).encode() + _END + block
+        first = ["WARC-Type: response", stated, "Content-Type: application/http;msgtype=response"]
+        first += ["WARC-Segment-Number: 1"] * (len(blocks) > 1)
+    else:
+        blocks = [b""]
+        first = ["WARC-Type: revisit", stated, f"WARC-Profile: {_SAME_PAYLOAD}", f"WARC-Refers-To: {name(refers_to)}"]
+    yield _record([f"WARC-Record-ID: {name(page_id)}", *common, *first], blocks[0])
+    for number, block in enumerate(blocks[1:], 2):
+        later = ["WARC-Type: continuation", f"WARC-Segment-Origin-ID: {name(page_id)}", f"WARC-Segment-Number: {number}"]
+        later += [f"WARC-Segment-Total-Length: {sum(map(len, blocks))}"] * (number == len(blocks))
+        yield _record([f"WARC-Record-ID: {name(page_id, f':{number}')}", *common, *later], block)
+
+
+def _record(fields: list[str], block: bytes) -> bytes:
+    return VERSION + "\r\n".join([*fields, f"Content-Length: {len(block)}"]).encode() + _END + block
 
 
 def write_archives(pages: DataFrame, path: str, revisit_bytes: int = REVISIT_BYTES) -> None:
@@ -86,7 +97,9 @@ def write_archives(pages: DataFrame, path: str, revisit_bytes: int = REVISIT_BYT
 
     Of pages with equal payloads of at least ``revisit_bytes`` bytes, the one with
     the largest id is a response and the others revisit it. A NULL page counts as empty.
+    Repeated rows are archived as often as they occur.
     """
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("same"))
     latest = stored(
@@ -100,7 +113,7 @@ def write_archives(pages: DataFrame, path: str, revisit_bytes: int = REVISIT_BYT
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 rows = batch.slice(first, 500).to_pylist()
-                records = [x for r in rows for x in _records(r["page_id"], r["url"], r["html"].encode(), r["refers_to"])]
+                records = [x for r in rows for x in _records(r["page_id"], r["url"], r["html"].encode(), r["refers_to"], date)]
                 yield pa.record_batch([pa.array(records, pa.binary())], ["record"])
 
     (
@@ -134,7 +147,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Returns ``record_id, type`` (``response`` or ``revisit``), ``refers_to``,
     ``payload_digest`` (as the record states it), ``payload`` (NULL for a revisit)
     and ``complete``: whether all segments are there, in their total length, and
-    the payload has the stated digest. Files may be gzipped; plain ones must not be
+    the payload has the stated digest. A record that was archived several times comes
+    back as often. Files may be gzipped; plain ones must not be
     split by Spark if a page holds the start of a record.
     """
     lines = spark.read.option("lineSep", (_END + VERSION).decode()).text(path).select(F.col("value").cast("binary"))
@@ -161,12 +175,19 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         yield pa.RecordBatch.from_pylist(rows, schema)
 
     parts = stored(lines.mapInArrow(parse, _PARTS), "archive-records")
-    first = F.min_by(F.struct("record_id", "type", "refers_to", "payload_digest"), "segment")
-    segments = F.sort_array(F.collect_list(F.struct("segment", "block")))
+    # A record can stand in the archive several times: its copies are counted before its segments meet.
+    once = parts.where("segment IS NOT NULL").groupBy("origin", "segment").agg(
+        F.first(F.struct("record_id", "type", "refers_to", "payload_digest")).alias("record"),
+        F.first("total_length", True).alias("total_length"), F.first("block").alias("block"), F.count("*").alias("copies"),
+    )
     whole = (
-        parts.where("segment IS NOT NULL").groupBy("origin")
-        .agg(first.alias("first"), F.max("total_length").alias("total_length"), segments.alias("segments"))
-        .select("first.*", "total_length", "segments")
+        once.groupBy("origin")
+        .agg(
+            F.min_by("record", "segment").alias("record"), F.max("total_length").alias("total_length"),
+            F.sort_array(F.collect_list(F.struct("segment", "block"))).alias("segments"), F.max("copies").cast("int").alias("copies"),
+        )
+        .select("record.*", "total_length", "segments", F.explode(F.array_repeat(F.lit(1), F.col("copies"))).alias("copy"))
+        .drop("copy")
     )
     single = parts.where("segment IS NULL").select(
         "record_id", "type", "refers_to", "payload_digest", F.octet_length("block").cast("long").alias("total_length"),
@@ -201,7 +222,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page and return the index of the archive as read back from its files."""
     path = f"{job_dir(spark, 'archives')}/warc"
     write_archives(read_table(spark, data_dir, "pages"), path)
-    page = lambda c: F.regexp_extract(c, r"^<urn:page:(\d+)>$", 1).try_cast("long")
+    page = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+):", 1).try_cast("long")
     records = stored(
         read_archives(spark, path).select(
             page("record_id").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
@@ -209,9 +230,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         "archive-index",
     )
-    responses = records.where("record_type = 'response'").select(
-        F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("bytes")
-    ).distinct()
-    return records.join(responses, "refers_to", "left").select(
-        "page_id", F.coalesce("payload_bytes", "bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to", "complete",
-    )
+    responses = records.where("record_type = 'response'")
+    sizes = responses.groupBy("payload_digest").agg(F.max("payload_bytes").alias("payload_bytes"))
+    revisits = records.where("record_type = 'revisit'").drop("payload_bytes").join(sizes, "payload_digest", "left")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "complete"]
+    return responses.select(columns).unionByName(revisits.select(columns))

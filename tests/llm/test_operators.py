@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import itertools
 import math
@@ -59,9 +60,38 @@ def test_archives_return_every_page(spark, tmp_path):
     for i, h in enumerate(html):
         payload = (h or "").encode()
         last = max(j for j, x in enumerate(html) if (x or "") == (h or ""))
-        r = got[f"<urn:page:{i}>"]
-        assert r.complete and r.payload_digest == base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        assert (r.type, r.payload, r.refers_to) == (("response", payload, None) if i == last else ("revisit", None, f"<urn:page:{last}>"))
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        r = got[f"<urn:page:{i}:{digest}>"]
+        assert r.complete and r.payload_digest == digest
+        assert (r.type, r.payload, r.refers_to) == (("response", payload, None) if i == last else ("revisit", None, f"<urn:page:{last}:{digest}>"))
+
+
+def test_archived_records_have_the_required_headers(spark, tmp_path):
+    """Invented pages, two of them equal."""
+    pages = spark.createDataFrame([(1, "http://h/1", "a" * 40_000), (2, None, "b"), (3, "http://h/3", "b")], "page_id long, url string, html string")
+    warc.write_archives(pages.coalesce(1), f"{tmp_path}/a")
+    texts = "".join(gzip.open(f, "rt", newline="").read() for f in tmp_path.glob("a/*.gz"))
+    heads = [x.split("\r\n\r\n")[0].split("\r\n") for x in texts.split("WARC/1.1\r\n")[1:]]
+    records = [dict(line.split(": ", 1) for line in head) for head in heads]
+    assert Counter(r["WARC-Type"] for r in records) == {"response": 2, "revisit": 1, "continuation": 2}
+    assert len({r["WARC-Record-ID"] for r in records}) == len(records)
+    for r in records:
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", r["WARC-Date"]) and int(r["Content-Length"]) >= 0
+        assert ("WARC-Profile" in r) == ("WARC-Refers-To" in r) == (r["WARC-Type"] == "revisit")
+        assert ("Content-Type" in r) == (r["WARC-Type"] == "response")
+
+
+def test_archive_index_of_odd_ids(spark, tmp_path):
+    """Invented pages: negative, missing and repeated ids, whole rows repeated, with payloads of several segments."""
+    long, other = "x y" * 20_000, "z" * 30_000
+    rows = [(-5, long), (-7, long), (3, other), (3, other), (3, "short"), (4, "short"), (None, other), (None, "alone")]
+    pages = spark.createDataFrame([(i, "http://h", h) for i, h in rows], "page_id long, url string, html string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    got = warc.archived_pages(spark, str(tmp_path)).collect()
+    assert all(r.complete for r in got)
+    latest = {long: -5, other: 3, "short": 4}
+    expected = Counter((i, len(h), None if latest.get(h, i) == i else latest[h]) for i, h in rows)
+    assert Counter((r.page_id, r.payload_bytes, r.refers_to) for r in got) == expected
 
 
 def test_archive_index(spark, tiny):
@@ -206,6 +236,22 @@ def test_token_ids_equal_those_of_the_plain_tokenizer(monkeypatch):
         assert words.of_text(text) == words.encode(text)
 
 
+def test_other_vocabularies_encode_whole_texts(tmp_path):
+    """A small made-up vocabulary whose tokens cross white space."""
+    from tokenizers import Tokenizer, models
+
+    path = f"{tmp_path}/letters.json"
+    Tokenizer(models.BPE({"a": 0, " ": 1, "b": 2, "a ": 3, "a b": 4}, [("a", " "), ("a ", "b")])).save(path)
+    words = packing.WordIds(path)
+    assert np.frombuffer(words.of_text("a bb a"), "<u4").tolist() == [4, 2, 1, 0]
+
+
+def test_earlier_places_are_replaced(spark):
+    pieces = spark.createDataFrame([(i, 0, 3000 - i, 7, "x") for i in range(4)], "doc_id long, piece int, length long, offset long, row string")
+    rows = packing.pack(pieces).collect()
+    assert [r.offset for r in rows] == [0] * 4 and {r.row for r in rows} == {"x"} and len({r.sequence_id for r in rows}) == 4
+
+
 def test_packing_is_whole_tight_and_gapless(spark, small):
     from tokenizers import Tokenizer
 
@@ -280,6 +326,17 @@ def test_audit_sees_lone_pairs_beside_a_crowd(spark):
     assert vector_links._audit(rows, groups, degrees) < 0.1
 
 
+def test_audit_goes_on_until_enough_vectors_have_links(spark):
+    """Invented vectors of which one in a hundred has a link, and half of the links are unknown."""
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(24_000, 24)).astype(np.float32)
+    vectors[1:240:2] = vectors[0:240:2] * 1.5 + 0.001
+    rows = spark.createDataFrame([(i, 1, v.tolist(), 1) for i, v in enumerate(vectors)], "id long, label int, vector array<float>, copies long")
+    pairs = rows.where("id < 120").select("id")
+    groups, degrees = pairs.selectExpr("id AS node", "id - id % 2 AS component"), pairs.selectExpr("id", "1L AS links")
+    assert abs(vector_links._audit(rows, groups, degrees) - 0.5) < 0.05
+
+
 def test_lone_pairs_are_found_beside_a_crowd(spark):
     pairs = 6000
     found = vector_links.link_vectors(invented_vectors(spark, 0.7, pairs, 1500)).where(f"vec_id >= {pairs} AND vec_id < {2 * pairs}")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from ludex.llm import mixing, near_duplicates
 from ludex.llm.storage import stored
@@ -73,3 +75,21 @@ def test_passages_of_51_words_go(spark, tiny):
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
     for r in corpus_pipeline.without_repeated_strings(spark, docs, tiny).collect():
         assert passage not in r.text and 950 < r.n_chars == len(r.text) < 965
+
+
+def test_extra_columns_stay_as_they_are(spark, tiny):
+    """Made-up extra columns, named like those that the stages use themselves."""
+    extra = {"row": 1, "id": 2, "size": 3, "copy": 4, "offset": 5, "document": 6, "component_id": 7}
+    docs = spark.read.parquet(f"{tiny}/documents.parquet").where("doc_id < 60")
+    for name, number in extra.items():
+        docs = docs.withColumn(name, F.col("doc_id") * 10 + number)
+    results = through(spark, docs, tiny)
+    for name, _ in corpus_pipeline.STAGES[:-1]:
+        rows = results[name].collect()
+        assert results[name].columns == docs.columns and rows
+        assert all(r[c] == r.doc_id * 10 + number for r in rows for c, number in extra.items())
+
+
+def test_empty_tables_pass_through(spark, tiny):
+    docs = spark.read.parquet(f"{tiny}/documents.parquet").limit(0)
+    assert all(rows.count() == 0 for rows in through(spark, docs, tiny).values())
