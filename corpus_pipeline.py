@@ -8,8 +8,6 @@ below the shared checkpoint folder and reads it again for the next.
 from __future__ import annotations
 
 import os
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,43 +33,48 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Documents with a ``row`` number of their own, as an id can stand on several rows or be missing."""
-    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    """Each row as a ``document`` beside a ``row`` number of its own, as an id can stand on several rows or be missing."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered-documents")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates, and so of each repeated row: the one with the smallest id."""
     rows = _numbered(docs)
-    groups = near_duplicates.find_near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(
+    groups = near_duplicates.find_near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text")).select(
         F.col("doc_id").alias("row"), "component_id", (F.col("n_shingles") == 0).alias("blank")
     )
     # Blank texts are linked with nothing: they repeat each other only under the same id.
     same_id = F.when(F.col("blank"), F.col("doc_id"))
     group = F.when(same_id.isNull(), F.col("component_id"))
     smallest = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row"))
-    kept = rows.select("row", "doc_id").join(groups, "row").groupBy(same_id, group).agg(smallest["row"].alias("row"))
-    return rows.join(kept.select("row"), "row", "left_semi").select(*docs.columns)
+    kept = rows.select("row", "document.doc_id").join(groups, "row").groupBy(same_id, group).agg(smallest["row"].alias("row"))
+    return rows.join(kept.select("row"), "row", "left_semi").select("document.*")
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the long strings that occur elsewhere; a document left empty goes."""
-    rows = _numbered(docs).withColumnsRenamed({"doc_id": "id", "row": "doc_id"})
+    rows = _numbered(docs).select(
+        F.col("row").alias("doc_id"), "document.text", F.col("document").dropFields("text").alias("document")
+    )
     cut = repeated_bytes.remove_repeated_bytes(rows, PASSAGE, PASSAGE_MINIMISER, characters=True)
     cut = cut.where("n_removed = 0 OR length(kept) > 0")
     text = F.col("kept").cast("string")
-    new = {"doc_id": F.col("rest.id"), "text": text, "n_chars": F.char_length(text).cast("long")}
-    return cut.select(*(new.get(c, F.col(f"rest.{c}")).alias(c) for c in docs.columns))
+    new = {"text": text, "n_chars": F.char_length(text).cast("long")}
+    return cut.select(*(new.get(c, F.col("rest.document")[c]).alias(c) for c in docs.columns))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
     # Rows equal in these three are drawn together, so each such draw is joined once.
-    drawn = ["doc_id", "source", "size"]
-    copies = mixing.mix_sources(docs).where("copies > 0").select(*drawn, "copies").distinct().alias("drawn")
-    sized = docs.withColumn("size", mixing.words("text")).alias("docs")
-    same = reduce(and_, (F.col(f"docs.{c}").eqNullSafe(F.col(f"drawn.{c}")) for c in drawn))
-    times = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
-    return sized.join(copies, same).select(*(f"docs.{c}" for c in docs.columns), times).drop("copy")
+    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "source", "size", "copies").distinct().alias("drawn")
+    sized = docs.select(F.struct("*").alias("document"), mixing.words("text").alias("size")).alias("docs")
+    same = (
+        F.col("docs.document.doc_id").eqNullSafe(F.col("drawn.doc_id"))
+        & F.col("docs.document.source").eqNullSafe(F.col("drawn.source"))
+        & (F.col("docs.size") == F.col("drawn.size"))
+    )
+    times = F.explode(F.sequence(F.lit(1), F.col("drawn.copies"))).alias("copy")
+    return sized.join(copies, same).select("docs.document", times).select("document.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
