@@ -9,6 +9,8 @@ The plan for a batch is
    into an equi-join by expanding each game to the player counts it supports
    (at most 20) and each request's mode to the cooperative flags it accepts,
    so the join is a hash join, never a nested loop,
+   A catalog of moderate size is compared with the requests as matrices first,
+   which leaves the few games that can be recommended (:mod:`~ludex.operators.shortlist`),
 3. score every candidate: content cosine against the request's mean liked
    vector, collaborative dot product against the mean liked item factor, and
    popularity; collaborative and popularity scores are min-max scaled per
@@ -31,6 +33,7 @@ from pyspark.sql.types import ArrayType, NumericType
 from ludex.functions.numbers import min_max_scale
 from ludex.functions.vectors import dense_dot, sparse_dot_dense
 from ludex.operators.features import liked_games, profile_arrays, request_profile_vectors
+from ludex.operators.shortlist import shortlisted
 
 MODES = ("any", "competitive", "cooperative")
 DEFAULTS = {"players": 2, "max_duration_minutes": 90, "mode": "any", "top_k": 10}
@@ -307,6 +310,26 @@ def score_requests(
     return feats, scored
 
 
+def rank_requests(
+    valid: DataFrame, games: DataFrame, vectors: DataFrame, factors: DataFrame | None, partitions: int | None = None
+) -> DataFrame:
+    """The first ``top_k`` candidates of each valid request with their scores.
+
+    A catalog measured below ``GAME_BROADCAST_BYTES`` is compared with the requests
+    as matrices, and only games that can be among the first are scored as rows. A
+    larger one is joined with them; both ways give the same rows.
+    """
+    feats = request_features(valid, vectors, factors, games)
+    side = serving_games(games, vectors, factors)
+    size = side.agg(F.sum(_row_bytes(side))).first()[0] or 0
+    if size <= GAME_BROADCAST_BYTES:
+        pairs = shortlisted(feats, side, WARM_WEIGHTS, COLD_WEIGHTS, COLD_START_BELOW)
+        cands = pairs.join(feats, "request_id").join(F.broadcast(side), "game_id")
+    else:
+        cands = candidates(feats, side, partitions)
+    return top_k_per_request(blend(score_candidates(cands)), "score")
+
+
 def recommend(
     validated: DataFrame,
     games: DataFrame,
@@ -316,8 +339,7 @@ def recommend(
 ) -> DataFrame:
     """Ranked recommendations (``rank <= top_k``) with reasons for every valid request."""
     valid = validated.filter("valid")
-    _, scored = score_requests(valid, games, vectors, factors, partitions)
-    return with_reasons(top_k_per_request(scored, "score"), valid, games)
+    return with_reasons(rank_requests(valid, games, vectors, factors, partitions), valid, games)
 
 
 def responses(validated: DataFrame, recommended: DataFrame) -> DataFrame:

@@ -237,8 +237,9 @@ def fold_in_user_factors(spark: SparkSession, data_dir: str, alpha: float = 1.0,
 
 def hybrid_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-k per valid request, blending collaborative and content scores; popularity for cold starts."""
-    top = rec.top_k_per_request(scored_candidates(spark, data_dir), "score")
-    return top.select(
+    model = serving_model(spark, data_dir)
+    valid = validated_requests(spark, data_dir, model.games).filter("valid")
+    return rec.rank_requests(valid, model.games, model.vectors, model.factors).select(
         "request_id", "rank", "game_id", "name", "score", "als_score", "content_score", "playing_time",
         "bayes_average", "cold_start",
     )
@@ -255,8 +256,7 @@ def recommend_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """A readable reason for each recommendation of each valid request."""
     model = serving_model(spark, data_dir)
     valid = validated_requests(spark, data_dir, model.games).filter("valid")
-    _, scored = rec.score_requests(valid, model.games, model.vectors, model.factors)
-    top = rec.with_reasons(rec.top_k_per_request(scored, "score"), valid, model.games)
+    top = rec.with_reasons(rec.rank_requests(valid, model.games, model.vectors, model.factors), valid, model.games)
     return top.select("request_id", "rank", "game_id", "name", "reason")
 
 

@@ -30,7 +30,7 @@ def test_rating_cleaning_semi_joins_by_broadcast(spark, small):
     assert "ReadSchema: struct<user:string,rating:string,ID:string>" in text
 
 
-def test_recommendations_rank_with_group_limit_and_no_python(spark, small):
+def test_recommendations_rank_with_group_limit_and_no_python_per_row(spark, small):
     text = plan_text(rj.hybrid_recommend(spark, small))
     assert "WindowGroupLimit" in text
     assert "BroadcastHashJoin" in text
