@@ -225,8 +225,8 @@ def index_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.index_stats(chunks(spark, data_dir))
 
 
-def embed_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An embedding for every chunk and every question, tagged by kind."""
+def embed_chunks(spark: SparkSession, data_dir: str, embedder: Embedder | None = None) -> DataFrame:
+    """An embedding for every chunk and every question, tagged by kind; ``embedder`` can bring a model of its own."""
     c = chunks(spark, data_dir).select(F.lit("chunk").alias("kind"), F.col("chunk_id").alias("id"), "text")
     q = (
         read_table(spark, data_dir, "ask_requests")
@@ -234,18 +234,18 @@ def embed_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
         .filter(F.col("question").isNotNull())
         .select(F.lit("question").alias("kind"), F.col("request_id").cast("string").alias("id"), F.col("question").alias("text"))
     )
-    return embed_column(c.unionByName(q), "text").select("kind", "id", "embedding")
+    return embed_column(c.unionByName(q), "text", embedder=embedder).select("kind", "id", "embedding")
 
 
 def _fresh_index_root(spark: SparkSession, name: str) -> str:
     return job_dir(spark, name)
 
 
-def index_rulebooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_rulebooks(spark: SparkSession, data_dir: str, embedder: Embedder | None = None) -> DataFrame:
     """Full index build over the latest listing: new snapshot, then its manifest."""
     root = _fresh_index_root(spark, "rulebook_index_build")
     owned = owned_files(spark, data_dir)
-    sid, written = idx.build_index(spark, root, owned)
+    sid, written = idx.build_index(spark, root, owned, embedder)
     files = idx.current_state(spark, root).manifest.count()
     log.info("indexed %d files into %d chunks (snapshot %s)", files, written.count(), sid)
     return written

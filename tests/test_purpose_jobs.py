@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from ludex.plans import catalog_jobs as cj
 from ludex.plans import profile_jobs as pj
@@ -99,3 +100,17 @@ def test_retrieval_finds_the_chunk_a_question_quotes(spark, small):
         hits.setdefault(r.request_id, set()).add(r.chunk_id)
     correct = sum(1 for i, c in enumerate(chunks) if c.chunk_id in hits.get(i, set()))
     assert correct >= 0.8 * len(chunks)
+
+
+def test_rulebook_jobs_take_a_model(spark, tiny):
+    """A small model in batches, loaded once per worker: the shares of three letters."""
+    import numpy as np
+    from pyspark.ml.functions import predict_batch_udf
+
+    def load():
+        return lambda texts: np.array([[t.count(c) / max(len(t), 1) for c in "aei"] for t in texts], np.float32)
+
+    model = predict_batch_udf(load, return_type=ArrayType(FloatType()), batch_size=64)
+    expected = lambda text: [np.float32(text.count(c) / len(text)) for c in "aei"]
+    assert all(r.embedding == expected(r.text) for r in rb.index_rulebooks(spark, tiny, model).collect())
+    assert all(len(r.embedding) == 3 for r in rb.embed_chunks(spark, tiny, model).collect())
