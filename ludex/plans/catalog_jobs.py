@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.operators import catalog as cat
+from ludex.operators import names
 from ludex.operators import profiling as prof
 from ludex.operators import ratings as rat
 from ludex.session import job_dir
@@ -253,6 +254,18 @@ def search_game_names_fuzzy(spark: SparkSession, data_dir: str, q: str = "embr h
     return cat.search_names_fuzzy(games(spark, data_dir, "name", "bayes_average"), q)
 
 
+def repair_game_ids(spark: SparkSession, data_dir: str, tolerance: float = names.TOLERANCE) -> DataFrame:
+    """Catalog games nearest by name to the titles that reviews and rulebooks use without a catalog id.
+
+    A title's ``distance`` is its least number of single-character edits to a whole
+    name, at most ``tolerance`` of its length. ``reviews`` and ``rulebooks`` count the rows a repair would regain.
+    """
+    reviews, registry = (read_table(spark, data_dir, t) for t in ("reviews_raw", "rulebook_registry"))
+    catalog = games(spark, data_dir, "name")
+    titles = names.titles_without_game(reviews, registry, catalog)
+    return names.repair_ids(titles, catalog, tolerance).select("title", "game_id", "name", "distance", "reviews", "rulebooks")
+
+
 def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows each cleaning rule drops, and how many stay."""
     raw = [read_table(spark, data_dir, name) for name in ("games_raw", "reviews_raw")]
