@@ -26,6 +26,10 @@ side is split into hash buckets of game id for an evenly keyed shuffle join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType
@@ -268,6 +272,46 @@ def blend(scored: DataFrame, warm=WARM_WEIGHTS, cold=COLD_WEIGHTS) -> DataFrame:
     return scored.withColumn("score", score).withColumn("als_score", F.when(~is_cold, F.col("als_norm")))
 
 
+def blend_hits(scored: DataFrame, relevant: DataFrame, weights: Sequence[float], k: int) -> DataFrame:
+    """How many relevant games each blend weight brings among the first ``k`` of a request.
+
+    ``relevant`` has distinct pairs of ``request_id, game_id``; requests without a
+    relevant candidate don't count. The candidates of a request, at most the
+    catalog, are gathered once and ordered there for every weight. Returns
+    ``cold_start, weight, requests, hits, precision_at_k, best`` for each kind of
+    request and weight, also where no request counts.
+    """
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        good = rows["relevant"].to_numpy(bool)
+        cold = bool(rows["n_liked"].iloc[0] < COLD_START_BELOW)
+        first, second = ("content_score", "popularity") if cold else ("als_norm", "content_score")
+        a, b = rows[first].to_numpy(np.float64), rows[second].to_numpy(np.float64)
+        average = rows["bayes_average"].fillna(-np.inf).to_numpy(np.float64)
+        found = []
+        for weight in weights if good.any() else ():
+            score = np.round(weight * a + (1 - weight) * b, 9)
+            order = np.lexsort((rows["game_id"].to_numpy(), -average, -score))[:k]
+            found.append((cold, weight, int(good[order].sum())))
+        return pd.DataFrame(found, columns=["cold_start", "weight", "hits"])
+
+    marked = scored.join(relevant.withColumn("relevant", F.lit(True)), ["request_id", "game_id"], "left").select(
+        "request_id", "game_id", "n_liked", "als_norm", "content_score", "popularity", "bayes_average",
+        F.coalesce("relevant", F.lit(False)).alias("relevant"),
+    )
+    hits = marked.groupBy("request_id").applyInPandas(count, "cold_start boolean, weight double, hits bigint")
+    totals = hits.groupBy("cold_start", "weight").agg(F.count(F.lit(1)).alias("requests"), F.sum("hits").alias("hits"))
+    settings = scored.sparkSession.createDataFrame(
+        [(cold, float(w)) for cold in (False, True) for w in weights], "cold_start boolean, weight double"
+    )
+    most = Window.partitionBy("cold_start").orderBy(F.col("hits").desc(), "weight")
+    return settings.join(totals, ["cold_start", "weight"], "left").fillna(0, ["requests", "hits"]).select(
+        "cold_start", "weight", "requests", "hits",
+        F.try_divide(F.col("hits").cast("double"), (F.col("requests") * k).cast("double")).alias("precision_at_k"),
+        (F.row_number().over(most) == 1).alias("best"),
+    )
+
+
 def top_k_per_request(df: DataFrame, score: str, k_col: str = "top_k") -> DataFrame:
     """The first ``top_k`` rows of each request by score, then Bayes average, then id.
 
@@ -381,8 +425,6 @@ def item_gram(factors: DataFrame) -> list[list[float]]:
 
     Only the ``d x d`` result (d is the factor rank) reaches the driver.
     """
-    import numpy as np
-
     parts = factors.select("features").mapInPandas(_partial_gram, "gram array<double>, d int").collect()
     if not parts:
         return []
@@ -399,9 +441,6 @@ def fold_in_factors(liked: DataFrame, factors: DataFrame, alpha: float = 1.0, re
     summed once across all items; each request then solves one small dense
     system in a grouped pandas function over its own liked items.
     """
-    import numpy as np
-    import pandas as pd
-
     gram = np.asarray(item_gram(factors), dtype=np.float64)
     pairs = liked.join(factors.select(F.col("id").alias("game_id"), "features"), "game_id").select("request_id", "features")
 
@@ -417,9 +456,6 @@ def fold_in_factors(liked: DataFrame, factors: DataFrame, alpha: float = 1.0, re
 
 def _partial_gram(batches):
     """Sum of ``y y'`` over one partition's factor rows, as a flat array."""
-    import numpy as np
-    import pandas as pd
-
     total = None
     for pdf in batches:
         if len(pdf) == 0:
