@@ -93,6 +93,16 @@ def retrieve(
     )
 
 
+def test_questions(questions: DataFrame, index: DataFrame, k: int) -> DataFrame:
+    """Questions with content whose rulebook and page have chunks, ready for :func:`retrieve`, and the page they were written from."""
+    pages = index.select("game_slug", "page").distinct()
+    counted = questions.where(has_content(F.col("question"))).join(pages, ["game_slug", "page"], "left_semi")
+    return counted.select(
+        F.col("question_id").alias("request_id"), "game_slug", "question", F.lit(k).alias("top_k_chunks"),
+        F.lit(True).alias("valid"), F.col("page").alias("written_from"),
+    )
+
+
 def hit_rate(
     questions: DataFrame, index: DataFrame, k: int, embedder: Embedder | None = None, idf: list[float] | None = None
 ) -> DataFrame:
@@ -100,17 +110,12 @@ def hit_rate(
 
     ``skipped`` counts blank questions and those whose rulebook and page have no chunk.
     """
-    pages = index.select("game_slug", "page").distinct()
-    counted = questions.where(has_content(F.col("question"))).join(pages, ["game_slug", "page"], "left_semi")
-    asked = counted.select(
-        F.col("question_id").alias("request_id"), "game_slug", "question", F.lit(k).alias("top_k_chunks"),
-        F.lit(True).alias("valid"), F.col("page").alias("written_from"),
-    )
+    asked = test_questions(questions, index, k)
     found = retrieve(asked.drop("written_from"), index, embedder, idf, k).select("request_id", F.col("page").alias("written_from"))
     hits = asked.join(found, ["request_id", "written_from"], "left_semi")
     counts = (
         questions.agg(F.count(F.lit(1)).alias("all_rows"))
-        .join(counted.agg(F.count(F.lit(1)).alias("questions")), how="inner", on=F.lit(True))
+        .join(asked.agg(F.count(F.lit(1)).alias("questions")), how="inner", on=F.lit(True))
         .join(hits.agg(F.count(F.lit(1)).alias("hits")), how="inner", on=F.lit(True))
     )
     return counts.select(
@@ -187,6 +192,72 @@ def extractive_answers(
     )
 
 
+#: Turns a column of filled prompts into a column of answers.
+Generator = Callable[[Column], Column]
+
+#: ``page 3``, ``pages 3, 4 and 7``, ``p. 3`` or ``[page 3]`` in an answer.
+CITATION = r"(?i)\b(?:pages?|pp?\.)\s*(\d{1,9}(?:(?:\s*,\s*(?:and\s+)?|\s+and\s+|\s*&\s*)\d{1,9})*)"
+
+
+def generated_answers(generate: Generator) -> Answerer:
+    """An answerer that puts each question's prompt to a language model and checks the pages that it cites.
+
+    ``generate`` gets the instructions and the question with its excerpts as one
+    text. Built with ``pyspark.ml.functions.predict_batch_udf`` it loads its model
+    once in each Python worker and answers in batches. An answer stands only if
+    it cites a page and all its pages are among the excerpts; ``sources`` are the
+    excerpts of those pages. Any other answer, NULL included, becomes the refusal.
+    """
+
+    def answer(retrieved: DataFrame) -> DataFrame:
+        excerpt = F.struct("rank", "page", "chunk_id", F.substring("text", 1, EXCERPT_CHARS).alias("excerpt"))
+        hits = retrieved.groupBy("request_id").agg(F.array_sort(F.collect_list(excerpt)).alias("hits"))
+        text = F.concat_ws("\n\n", "system_prompt", "prompt")
+        replies = build_prompts(retrieved).select("request_id", "game_slug", generate(text).alias("reply"))
+        numbers = F.flatten(F.transform(
+            F.regexp_extract_all("reply", F.lit(CITATION), 1), lambda pages: F.regexp_extract_all(pages, F.lit(r"\d+"), 0)
+        ))
+        cited = replies.withColumn("cited", F.array_distinct(numbers.cast("array<int>"))).join(hits, "request_id")
+        known = F.size(F.array_except("cited", F.transform("hits", lambda h: h["page"]))) == 0
+        supported = F.coalesce((F.size("cited") > 0) & known & ~F.contains("reply", F.lit(REFUSAL)), F.lit(False))
+        sources = F.transform(
+            F.filter("hits", lambda h: F.array_contains("cited", h["page"])),
+            lambda h: F.struct(h["page"].alias("page"), h["chunk_id"].alias("chunk_id"), h["excerpt"].alias("excerpt")),
+        )
+        return cited.select(
+            "request_id", "game_slug", F.when(supported, F.col("reply")).otherwise(F.lit(REFUSAL)).alias("answer"),
+            F.when(supported, sources).otherwise(F.array().cast(f"array<{SOURCE}>")).alias("sources"),
+            (~supported).alias("refused"),
+        )
+
+    return answer
+
+
+def judged_answers(asked: DataFrame, retrieved: DataFrame, answerer: Answerer | None = None) -> DataFrame:
+    """``game_slug, refused, right_page`` for each test question.
+
+    Only sources among the retrieved chunks count; an answer without one is a
+    refusal. ``right_page`` says that a source is from the page that the question was written from.
+    """
+    answered = answers(asked, retrieved, answerer)
+    sources = answered.where(~F.col("refused") & (F.col("answer") != REFUSAL)).select(
+        "request_id", F.explode("sources.chunk_id").alias("chunk_id")
+    )
+    pages = sources.join(retrieved.select("request_id", "chunk_id", "page"), ["request_id", "chunk_id"])
+    sourced = pages.groupBy("request_id").agg(F.collect_set("page").alias("pages"))
+    return asked.join(sourced, "request_id", "left").select(
+        "game_slug", F.col("pages").isNull().alias("refused"),
+        F.coalesce(F.array_contains("pages", F.col("written_from")), F.lit(False)).alias("right_page"),
+    )
+
+
+def answer_quality(judged: DataFrame) -> DataFrame:
+    """Questions, refusals and answers from the right page for each rulebook, and over all of them as ``*``."""
+    counts = [F.count(F.lit(1)).alias("questions"), F.count_if("refused").alias("refused"), F.count_if("right_page").alias("right_page")]
+    both = judged.groupBy("game_slug").agg(*counts).unionByName(judged.agg(F.lit("*").alias("game_slug"), *counts))
+    return both.withColumn("right_share", F.try_divide(F.col("right_page").cast("double"), F.col("questions").cast("double")))
+
+
 def answers(validated: DataFrame, retrieved: DataFrame, answerer: Answerer | None = None) -> DataFrame:
     """An answer row for every valid question; a question with no retrieved chunk is refused."""
     answered = (answerer or extractive_answers)(retrieved)

@@ -345,17 +345,17 @@ def build_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
     return ret.build_prompts(retrieved)
 
 
-def answer_with_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An answer citing pages, or the fixed refusal, for every valid question."""
+def answer_with_sources(spark: SparkSession, data_dir: str, answerer: ret.Answerer | None = None) -> DataFrame:
+    """An answer citing pages, or the fixed refusal, for every valid question; ``answerer`` can bring a language model."""
     validated, retrieved = _validated_and_retrieved(spark, data_dir)
-    return ret.answers(validated, retrieved)
+    return ret.answers(validated, retrieved, answerer)
 
 
-def ask_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def ask_batch(spark: SparkSession, data_dir: str, answerer: ret.Answerer | None = None) -> DataFrame:
     """Serve the whole question table: validate, retrieve, answer; write and return the responses."""
     validated, retrieved = _validated_and_retrieved(spark, data_dir)
     out = f"{job_dir(spark, 'ask_batch')}/responses"
-    write_table(ret.ask_responses(validated, ret.answers(validated, retrieved)), out)
+    write_table(ret.ask_responses(validated, ret.answers(validated, retrieved, answerer)), out)
     return spark.read.parquet(out)
 
 
@@ -382,20 +382,42 @@ def reindex_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.unionByName(state.manifest.select(F.lit("file").alias("kind"), F.col("path").alias("id"), F.col("sha256").alias("hash")))
 
 
+def _trial_index(
+    spark: SparkSession, data_dir: str, questions: DataFrame, embedder: Embedder | None
+) -> tuple[DataFrame, list[float] | None]:
+    """Chunks for test questions with the weights of the index: the serving index, or one built with another model."""
+    if embedder is None:
+        state = published_state(spark, data_dir)
+        return state.asked(questions), idf_weights(state.position_counts())
+    return idx.build_index(spark, job_dir(spark, "rulebook_index_trial"), owned_files(spark, data_dir), embedder)[1], None
+
+
 def retrieval_hit_rate(
     spark: SparkSession, data_dir: str, k: int = ret.DEFAULT_TOP_K, embedder: Embedder | None = None
 ) -> DataFrame:
     """How often the ``k`` chunks nearest to a test question hold the page that it was written from."""
     questions = read_table(spark, data_dir, "rulebook_questions")
-    if embedder is None:
-        state = published_state(spark, data_dir)
-        index, idf = state.asked(questions), idf_weights(state.position_counts())
-    else:
-        root = job_dir(spark, "rulebook_index_trial")
-        index, idf = idx.build_index(spark, root, owned_files(spark, data_dir), embedder)[1], None
+    index, idf = _trial_index(spark, data_dir, questions, embedder)
     return ret.hit_rate(questions, index, k, embedder, idf)
 
 
+def eval_answers(
+    spark: SparkSession, data_dir: str, k: int = ret.DEFAULT_TOP_K, embedder: Embedder | None = None,
+    answerer: ret.Answerer | None = None,
+) -> DataFrame:
+    """How often test questions are answered from the page that they were written from, by rulebook and overall.
+
+    Meant for comparing answer generators, and for finding rulebooks that are served
+    badly. Each question is answered once; both kinds of rows count the stored judgements.
+    """
+    questions = read_table(spark, data_dir, "rulebook_questions")
+    index, idf = _trial_index(spark, data_dir, questions, embedder)
+    asked = ret.test_questions(questions, index, k)
+    out = f"{job_dir(spark, 'eval_answers')}/judged"
+    write_table(ret.judged_answers(asked, ret.retrieve(asked.drop("written_from"), index, embedder, idf, k), answerer), out)
+    return ret.answer_quality(spark.read.parquet(out))
+
+
 def rulebook_status(spark: SparkSession, data_dir: str, which: str = "latest") -> DataFrame:
     """Whether questions about each registered rulebook can be answered and, if not, why."""
     files = _files(spark, data_dir)
