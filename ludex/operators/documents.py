@@ -9,6 +9,9 @@ never gather a document in one place beyond its own row.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,6 +119,37 @@ def extract_pages(owned: DataFrame) -> DataFrame:
     )
 
 
+#: Turns a file's bytes into the texts of its pages, in order.
+Extractor = Callable[[bytes], Iterable[str | None]]
+
+
+def extracted_pages(owned: DataFrame, extractor: Extractor) -> DataFrame:
+    """``game_slug, source_file, path, page, text, error``: pages read by a supplied extractor, such as a PDF reader.
+
+    Files reach the extractor one at a time. Pages are numbered from 1, counting
+    those without text, which give no row. A file that the extractor fails on,
+    or that has no bytes, gives one row with the ``error`` and no page, whatever
+    pages came before, so that a broken file neither stops the job nor leaves half a
+    rulebook. Characters that UTF-8 can't hold become question marks.
+    """
+
+    def read(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in files:
+            for slug, name, path, content in batch.itertuples(index=False):
+                try:
+                    texts = enumerate(extractor(bytes(content)), 1)
+                    pages = [(i, text.encode("utf-8", "replace").decode(), None) for i, text in texts if text]
+                except Exception as error:
+                    pages = [(None, None, f"{type(error).__name__}: {error}")]
+                found = pd.DataFrame(pages, columns=["page", "text", "error"]).astype({"page": "Int32"})
+                yield found.assign(game_slug=slug, source_file=name, path=path)
+
+    found = owned.select("game_slug", "source_file", "path", "content").mapInPandas(
+        read, "game_slug string, source_file string, path string, page int, text string, error string"
+    )
+    return found.where(F.col("error").isNotNull() | has_content(F.col("text")))
+
+
 def page_token_counts(pages: DataFrame) -> DataFrame:
     return pages.select("game_slug", "page", token_count(F.col("text")).cast("int").alias("tokens"))
 

@@ -8,6 +8,7 @@ bucket which snapshot holds it. Layout below an index root::
     statistics/<id>/            per bucket and vector position, the chunks that use it; position -1 counts all
     buckets/<id>/               every bucket of the index: the snapshot that holds it and its number of chunks
     manifests/<id>/             one row per indexed file: path, rulebook, time, SHA-256
+    extracted/<id>/             pages and errors of a supplied extractor, for the files that this update read
     commits/                    one row per publication: snapshot, version of its inputs, time
 
 The commit row comes last, and readers take the latest one. A job stopped at any
@@ -19,6 +20,7 @@ changed files are embedded.
 from __future__ import annotations
 
 import hashlib
+import logging
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -29,6 +31,8 @@ from pyspark.sql import functions as F
 from ludex.operators import documents as docs
 from ludex.operators.embedding import Embedder, embed_column, position_counts
 
+log = logging.getLogger(__name__)
+
 INDEX_COLUMNS = ("chunk_id", "game_slug", "source_file", "page", "chunk_index", "text", "content_hash", "embedding")
 CHUNK_SCHEMA = (
     "chunk_id string, game_slug string, source_file string, page int, chunk_index int, text string, "
@@ -161,9 +165,25 @@ def publish(
     commit(spark, root, sid, version)
 
 
+def read_pages(spark: SparkSession, root: str, sid: str, owned: DataFrame, extractor: docs.Extractor | None) -> DataFrame:
+    """The pages for one snapshot; those of a supplied extractor are stored, so that no file is read twice.
+
+    Files that the extractor fails on stay in the manifest, with no chunks, and are tried again once they change.
+    """
+    if extractor is None:
+        return docs.extract_pages(owned)
+    path = f"{root}/extracted/{sid}"
+    docs.extracted_pages(owned, extractor).write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path)
+    failed = stored.where("error IS NOT NULL").count()
+    if failed:
+        log.warning("%d rulebook files could not be read; their errors are in %s", failed, path)
+    return stored.where("error IS NULL").select("game_slug", "source_file", "page", "text")
+
+
 def build_index(
     spark: SparkSession, root: str, owned: DataFrame, embedder: Embedder | None = None, version: str | None = None,
-    buckets: int | None = None,
+    buckets: int | None = None, extractor: docs.Extractor | None = None,
 ) -> tuple[str, DataFrame]:
     """Full build: chunk and embed every registered file of the listing, publish snapshot and manifest."""
     fingerprints = current_fingerprints(owned)
@@ -171,7 +191,7 @@ def build_index(
     if buckets is None:
         size = owned.agg(F.sum(F.octet_length("content"))).first()[0] or 0
         buckets = min(max(size // BUCKET_BYTES, BUCKETS[0]), BUCKETS[1])
-    chunks = embed_chunks(docs.chunk_pages(docs.extract_pages(owned)), embedder)
+    chunks = embed_chunks(docs.chunk_pages(read_pages(spark, root, sid, owned, extractor)), embedder)
     publish(spark, root, sid, write_snapshot(spark, root, sid, chunks, buckets), buckets, fingerprints, version)
     return sid, current_state(spark, root).chunks
 
@@ -198,7 +218,8 @@ class _Update:
 
 
 def write_update(
-    spark: SparkSession, state: IndexState, owned: DataFrame, embedder: Embedder | None = None
+    spark: SparkSession, state: IndexState, owned: DataFrame, embedder: Embedder | None = None,
+    extractor: docs.Extractor | None = None,
 ) -> _Update | None:
     """Write the buckets that differ between the index and the files of ``owned``; None if no file does.
 
@@ -218,8 +239,8 @@ def write_update(
         old_slugs, new_slugs = slugs
         touched = {r[0] for r in old_slugs.union(new_slugs).select(bucket_of("game_slug", state.of)).distinct().collect()}
         kept = docs.delete_files(state.read(touched), diff)
-        fresh = docs.chunk_pages(docs.extract_pages(owned.join(differing, "path", "left_semi")))
         sid = snapshot_id(state.snapshot, fingerprints)
+        fresh = docs.chunk_pages(read_pages(spark, state.root, sid, owned.join(differing, "path", "left_semi"), extractor))
         written = write_snapshot(
             spark, state.root, sid, docs.upsert_chunks(kept, embed_chunks(fresh, embedder)), state.of
         )
@@ -234,7 +255,7 @@ def write_update(
 
 def incremental_reindex(
     spark: SparkSession, root: str, owned: DataFrame, embedder: Embedder | None = None, full: bool = False,
-    version: str | None = None,
+    version: str | None = None, extractor: docs.Extractor | None = None,
 ) -> ReindexReport:
     """Bring the index to the files of ``owned``, embedding only new and changed files.
 
@@ -246,11 +267,11 @@ def incremental_reindex(
     if full or not state.of:
         diff = docs.manifest_diff(state.manifest, current_fingerprints(owned))
         counts = {r["status"]: r["n"] for r in diff.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
-        build_index(spark, root, owned, embedder, version)
+        build_index(spark, root, owned, embedder, version, extractor=extractor)
         total = current_state(spark, root).total
         changes = [counts.get(status, 0) for status in ("new", "changed", "unchanged", "removed")]
         return ReindexReport(*changes, state.total, total, total)
-    update = write_update(spark, state, owned, embedder)
+    update = write_update(spark, state, owned, embedder, extractor)
     if update is None:
         if version != state.version:
             commit(spark, root, state.snapshot, version)

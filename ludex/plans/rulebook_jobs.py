@@ -241,11 +241,16 @@ def _fresh_index_root(spark: SparkSession, name: str) -> str:
     return job_dir(spark, name)
 
 
-def index_rulebooks(spark: SparkSession, data_dir: str, embedder: Embedder | None = None) -> DataFrame:
-    """Full index build over the latest listing: new snapshot, then its manifest."""
+def index_rulebooks(
+    spark: SparkSession, data_dir: str, embedder: Embedder | None = None, extractor: docs.Extractor | None = None
+) -> DataFrame:
+    """Full index build over the latest listing: new snapshot, then its manifest.
+
+    ``extractor`` reads the pages of files in another form than text, such as PDF.
+    """
     root = _fresh_index_root(spark, "rulebook_index_build")
     owned = owned_files(spark, data_dir)
-    sid, written = idx.build_index(spark, root, owned, embedder)
+    sid, written = idx.build_index(spark, root, owned, embedder, extractor=extractor)
     files = idx.current_state(spark, root).manifest.count()
     log.info("indexed %d files into %d chunks (snapshot %s)", files, written.count(), sid)
     return written
