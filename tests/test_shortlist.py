@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ludex.operators import recommend as rec
 
@@ -60,3 +61,10 @@ def test_no_requests_and_no_games(tables):
     valid = rec.validate_requests(requests, games).filter("valid")
     assert rec.rank_requests(valid.limit(0), games, vectors, factors).count() == 0
     assert rec.rank_requests(valid, games.limit(0), vectors, factors).count() == 0
+
+
+def test_requests_may_have_text_ids(tables):
+    requests, games, vectors, factors = tables
+    named = requests.withColumn("request_id", F.format_string("user %d", "request_id"))
+    found = ranked((named, games, vectors, factors))
+    assert found == sorted(r.replace("request_id=", "request_id='user ").replace(", rank", "', rank") for r in ranked(tables))
