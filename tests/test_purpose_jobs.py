@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
+from ludex.operators import recommend as rec
 from ludex.plans import catalog_jobs as cj
 from ludex.plans import profile_jobs as pj
 from ludex.plans import recommender_jobs as rj
@@ -41,6 +42,15 @@ def test_saved_profile_recommendations_keep_session_rules(spark, small):
             assert g.min_players <= 2 <= g.max_players and g.playing_time is not None and g.playing_time <= 90
 
 
+def test_saved_profiles_of_names_that_read_as_numbers_stay_apart(spark, small):
+    model = rj.serving_model(spark, small)
+    ids = [g.game_id for g in model.games.select("game_id").orderBy("game_id").limit(2).collect()]
+    saved = spark.createDataFrame([("7", ids[:1]), ("007", ids[1:]), ("seven", ids)], "user_name string, liked_game_ids array<int>")
+    validated = rec.validate_requests(rj.profile_requests(saved), model.games)
+    found = rec.recommend(validated, model.games, model.vectors, model.factors)
+    assert {r.request_id for r in found.select("request_id").distinct().collect()} == {"7", "007", "seven"}
+
+
 def test_reasons_are_present_for_every_recommendation(spark, small):
     reasons = rj.recommend_reason(spark, small)
     hybrid = rj.hybrid_recommend(spark, small)
