@@ -51,7 +51,7 @@ def ranked(tables, with_factors=True):
 @pytest.mark.parametrize("with_factors", [True, False])
 def test_shortlist_keeps_every_recommendation(tables, monkeypatch, with_factors):
     found = ranked(tables, with_factors)
-    monkeypatch.setattr(rec, "GAME_BROADCAST_BYTES", -1)  # join all candidates instead
+    monkeypatch.setattr(rec, "score_promising", lambda *model: rec.score_requests(*model)[1])  # join all candidates instead
     assert any("als_score=0." in r for r in found) and any("als_score=None" in r for r in found)
     assert found == ranked(tables, with_factors) and len(found) > 200
 
@@ -63,6 +63,22 @@ def test_no_requests_and_no_games(tables):
     assert rec.rank_requests(valid, games.limit(0), vectors, factors).count() == 0
 
 
+@pytest.mark.parametrize("block_bytes", [5_000, rec.GAME_BLOCK_BYTES])
+@pytest.mark.parametrize("warm, cold", [([(w, 1 - w) for w in (0.0, 0.3, 1.0)], [rec.COLD_WEIGHTS]), ([(0, 1)], [(1, 0)])])
+def test_blocks_and_weights_rank_like_all_candidates(tables, monkeypatch, block_bytes, warm, cold):
+    monkeypatch.setattr(rec, "GAME_BLOCK_BYTES", block_bytes)
+    requests, *model = tables
+    valid = rec.validate_requests(requests, tables[1]).filter("valid")
+    few, (_, every) = rec.score_promising(valid, *model, warm, cold), rec.score_requests(valid, *model)
+    assert few.count() < every.count()
+    for a, b in warm:
+        best = [
+            sorted(map(str, rec.top_k_per_request(
+                rec.blend(scored, (a, b), cold[0]), "score").select(RESULT).collect())) for scored in (few, every)
+        ]
+        assert best[0] == best[1] and len(best[0]) > 200
+
+
 def test_requests_may_have_text_ids(tables):
     requests, games, vectors, factors = tables
     named = requests.withColumn("request_id", F.format_string("user %d", "request_id"))
