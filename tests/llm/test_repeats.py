@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from ludex.llm import repeats
@@ -93,3 +94,13 @@ def test_empty_table_and_rows_without_id(spark):
     docs = spark.createDataFrame([(None, text), (1, text), (1, text)], "doc_id long, text string")
     got = sorted((r.doc_id or 0, r.n_removed) for r in remove_repeated_words(docs).collect())
     assert got == [(0, 0), (1, 100), (1, 100)]
+
+
+def test_buckets_are_judged_whole_and_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(repeats, "JUDGED_BYTES", 100)
+    anchors = [anchor for anchor in range(60) for _ in range(anchor % 7 + 1)]
+    table = pa.table({"anchor": anchors, "packed": [b"made up...." for _ in anchors]})
+    portions = list(repeats._portions(table))
+    assert pa.concat_tables(portions) == table and len(portions) > 10
+    assert len({a for p in portions for a in set(p["anchor"].to_pylist())}) == sum(len(set(p["anchor"].to_pylist())) for p in portions)
+    assert all(11 * len(p) < 100 + 2 * 77 for p in portions)
