@@ -48,18 +48,14 @@ def _factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "item_factors")
 
 
-def scored_candidates(
-    spark: SparkSession, data_dir: str, with_factors: bool = True, only_cold: bool = False
-) -> DataFrame:
+def scored_candidates(spark: SparkSession, data_dir: str, with_factors: bool = True) -> DataFrame:
     """Every candidate of every valid request with content, collaborative, popularity and blended scores.
 
-    With ``only_cold`` warm requests are left out before any candidate is made.
-
     Scoring reads the exported serving artifacts (game table, content vectors,
     item factors), so the content model is computed once per input.
     """
     model = serving_model(spark, data_dir)
-    valid = validated_requests(spark, data_dir, model.games).filter("valid AND cold_start" if only_cold else "valid")
+    valid = validated_requests(spark, data_dir, model.games).filter("valid")
     _, scored = rec.score_requests(valid, model.games, model.vectors, model.factors if with_factors else None)
     return scored
 
@@ -247,8 +243,9 @@ def hybrid_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cold_start_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations for requests with fewer than three liked games, without item factors."""
-    cold = scored_candidates(spark, data_dir, with_factors=False, only_cold=True)
-    top = rec.top_k_per_request(cold, "score")
+    model = serving_model(spark, data_dir)
+    cold = validated_requests(spark, data_dir, model.games).filter("valid AND cold_start")
+    top = rec.rank_requests(cold, model.games, model.vectors, None)
     return top.select("request_id", "rank", "game_id", "name", "score", "content_score", "popularity")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
@@ -42,6 +43,12 @@ def test_saved_profile_recommendations_keep_session_rules(spark, small):
             assert g.min_players <= 2 <= g.max_players and g.playing_time is not None and g.playing_time <= 90
 
 
+@pytest.mark.parametrize("job", [rj.cold_start_recommend])
+def test_best_games_are_found_without_a_row_for_each_candidate(spark, small, monkeypatch, job):
+    monkeypatch.setattr(rec, "candidates", None)
+    assert job(spark, small).count()
+
+
 def test_saved_profiles_of_names_that_read_as_numbers_stay_apart(spark, small):
     model = rj.serving_model(spark, small)
     ids = [g.game_id for g in model.games.select("game_id").orderBy("game_id").limit(2).collect()]
