@@ -210,7 +210,10 @@ def similar_games(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 def rank_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request's candidates ranked by content similarity, first ``top_k``."""
-    top = rec.top_k_per_request(scored_candidates(spark, data_dir, with_factors=False), "content_score")
+    model = serving_model(spark, data_dir)
+    valid = validated_requests(spark, data_dir, model.games).filter("valid")
+    scored = rec.score_promising(valid, model.games, model.vectors, None, warm=[(0, 1)], cold=[(1, 0)])
+    top = rec.top_k_per_request(scored, "content_score")
     return top.select("request_id", "rank", "game_id", "name", "content_score")
 
 
