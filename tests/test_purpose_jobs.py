@@ -43,7 +43,7 @@ def test_saved_profile_recommendations_keep_session_rules(spark, small):
             assert g.min_players <= 2 <= g.max_players and g.playing_time is not None and g.playing_time <= 90
 
 
-@pytest.mark.parametrize("job", [rj.cold_start_recommend, rj.rank_by_content])
+@pytest.mark.parametrize("job", [rj.cold_start_recommend, rj.rank_by_content, tj.tune_blend_on_requests])
 def test_best_games_are_found_without_a_row_for_each_candidate(spark, small, monkeypatch, job):
     monkeypatch.setattr(rec, "candidates", None)
     assert job(spark, small).count()
