@@ -127,3 +127,8 @@ def test_folded_in_factors_agree_with_trained_ones(spark, small):
     rated = tj.holdout_split(spark, small).where("split = 'train'").groupBy("user_id").count().collect()
     assert len(rows) == users and {r.user_id: r.n_games for r in rows}.items() <= {r.user_id: r["count"] for r in rated}.items()
     assert all(r.relative_error is None or r.relative_error <= 0.01 for r in rows)
+
+
+def test_blocks_do_not_grow_with_every_few_ratings():
+    assert als.block_counts(29_000_000) == als.block_counts(290_000) == (10, 4)
+    assert als.block_counts(600_000_000) == (20, 20)
