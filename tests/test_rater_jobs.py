@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from ludex.operators import als
 from ludex.operators.als import top_unseen
 from ludex.operators.recommend import blend_hits
 from ludex.plans import catalog_jobs, recommender_jobs, training_jobs
@@ -40,6 +42,29 @@ def test_small_blocks_and_users_without_games_left(spark):
     assert top_unseen(users, items.limit(0), seen, 3).count() == 0
 
 
+def test_users_and_items_meet_in_few_large_parts():
+    assert als.meeting_counts(values=85_000_000, users=3_500_000, tasks=12) == (3, 9)
+    assert als.meeting_counts(values=0, users=0, tasks=12) == (1, 12)
+
+
+def test_items_scored_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(als, "USERS_AT_ONCE", 3)
+    monkeypatch.setattr(als, "ITEMS_AT_ONCE", 4)
+    rng = np.random.default_rng(5)
+    vectors, factors = rng.integers(-2, 3, (10, 3)), rng.integers(-2, 3, (23, 3))  # small numbers, so that many scores tie
+    seen = [None, [], list(range(1, 70, 3)), *([int(g) for g in rng.integers(0, 80, 12)] for _ in range(7))]
+    floats = lambda rows: pa.array(rows.tolist(), pa.list_(pa.float32()))
+    users = pa.table({"user_id": range(10), "features": floats(vectors), "seen_items": pa.array(seen, pa.list_(pa.int32()))})
+    ids = rng.permutation(np.arange(1, 70, 3))
+    items = pa.table({"game_id": pa.array(ids, pa.int32()), "factors": floats(factors)})
+    expected = []
+    for user, games in enumerate(seen):
+        scores = {int(g): float(vectors[user] @ f) for g, f in zip(ids, factors) if g not in (games or [])}
+        expected += [(user, g, scores[g]) for g in sorted(scores, key=lambda g: (-scores[g], g))[:5]]
+    found = als._top_items(5)(users, items)
+    assert list(zip(*(column.to_pylist() for column in found.columns))) == expected
+
+
 def test_blend_weights_by_the_ratings_of_requesters(spark, small):
     k, weights = 10, [i / 10 for i in range(11)]
     liked = {
