@@ -131,5 +131,5 @@ def test_folded_in_factors_agree_with_trained_ones(spark, small):
 
 
 def test_blocks_do_not_grow_with_every_few_ratings():
-    assert als.block_counts(29_000_000) == als.block_counts(290_000) == (10, 4)
-    assert als.block_counts(600_000_000) == (20, 20)
+    assert als.block_counts(29_000_000) == als.block_counts(290_000) == (6, 4)
+    assert als.block_counts(600_000_000) == (10, 10)
