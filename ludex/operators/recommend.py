@@ -50,6 +50,9 @@ GAME_BROADCAST_BYTES = 200_000_000
 GAME_BLOCK_BYTES = 200_000_000
 GAME_BUCKET_ROWS = 200_000
 
+#: Pairs of a request and a game's player count that one task compares. A few small requests have millions of candidates.
+TASK_PAIRS = 50_000_000
+
 RECOMMENDATION = (
     "struct<rank:int,game_id:int,name:string,score:double,reason:string,als_score:double,"
     "content_score:double,playing_time:int,bayes_average:double>"
@@ -166,12 +169,15 @@ def candidates(valid_requests: DataFrame, game_side: DataFrame, partitions: int
     only after the expanded game side is measured below ``GAME_BROADCAST_BYTES``.
     A larger game side is spread over hash buckets of game id and every
     request is repeated once per bucket, so the shuffle join has many evenly
-    sized keys instead of a few huge ones.
+    sized keys instead of a few huge ones. Requests are dealt to as many tasks as
+    their candidates need, since their own size says little about the work.
     """
-    reqs = valid_requests.repartition(partitions, "request_id") if partitions else valid_requests.repartition("request_id")
-    reqs = reqs.withColumn("coop", F.explode(_accepted_flags(F.col("mode"))))
     games = _expand_games(game_side)
     size = games.agg(F.count("*").alias("rows"), F.sum(_row_bytes(games)).alias("bytes")).first()
+    if not partitions:
+        pairs = valid_requests.select("request_id").count() * size["rows"]
+        partitions = max(2 * valid_requests.sparkSession.sparkContext.defaultParallelism, -(-pairs // TASK_PAIRS))
+    reqs = valid_requests.repartition(partitions, "request_id").withColumn("coop", F.explode(_accepted_flags(F.col("mode"))))
     if (size["bytes"] or 0) <= GAME_BROADCAST_BYTES:
         right = F.broadcast(games)
         joined = reqs.join(right, (reqs["players"] == right["p"]) & (reqs["coop"] == right["is_cooperative"]))
