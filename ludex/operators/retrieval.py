@@ -76,19 +76,23 @@ def retrieve(
     weighted by the inverse document frequency of the index, so words that
     occur in most chunks count little. An index keeps the counts behind these
     weights (``idf``); without them they are taken from the chunks given. No
-    question gets more than ``most`` chunks.
+    question gets more than ``most`` chunks. Questions are dealt to all tasks before
+    they are embedded, and chunks are ranked without their texts; those of the nearest
+    ones are looked up afterwards.
     """
     idf = F.lit(idf if idf is not None else idf_weights(position_counts(index))).cast("array<double>")
-    q = embed_column(questions.filter("valid"), "question", "q_embedding", embedder).withColumn("idf", idf)
-    q = with_weighted_unit(q, "q_embedding", "idf", "q_unit").drop("idf")
-    chunks = with_weighted_unit(
-        index.select("game_slug", "chunk_id", "page", "text", "embedding").withColumn("idf", idf),
-        "embedding", "idf", "c_unit",
-    ).select("game_slug", "chunk_id", "page", "text", "c_unit")
-    scored = q.join(chunks, "game_slug").withColumn("score", dense_dot(F.col("q_unit"), F.col("c_unit")))
+    dealt = questions.filter("valid").repartition(2 * questions.sparkSession.sparkContext.defaultParallelism, "request_id")
+    q = embed_column(dealt, "question", "q_embedding", embedder).withColumn("idf", idf)
+    q = with_weighted_unit(q, "q_embedding", "idf", "q_unit").select("request_id", "game_slug", "question", "top_k_chunks", "q_unit")
+    key = ["game_slug", "chunk_id", "page", "text_hash"]
+    hashed = index.withColumn("text_hash", F.xxhash64("text"))
+    chunks = with_weighted_unit(hashed.select(*key, "embedding").withColumn("idf", idf), "embedding", "idf", "c_unit").select(*key, "c_unit")
+    scored = q.join(chunks, "game_slug").withColumn("score", dense_dot(F.col("q_unit"), F.col("c_unit"))).drop("q_unit", "c_unit")
     order = Window.partitionBy("request_id").orderBy(F.col("score").desc(), F.col("chunk_id").asc())
     ranked = scored.withColumn("rank", F.row_number().over(order).cast("int"))
-    return ranked.filter((F.col("rank") <= most) & (F.col("rank") <= F.col("top_k_chunks"))).select(
+    nearest = ranked.filter((F.col("rank") <= most) & (F.col("rank") <= F.col("top_k_chunks")))
+    texts = hashed.select(*key, "text").dropDuplicates(key)
+    return nearest.join(texts, key).select(
         "request_id", "game_slug", "question", "rank", "chunk_id", "page", "score", "text"
     )
 
