@@ -176,7 +176,10 @@ def candidates(valid_requests: DataFrame, game_side: DataFrame, partitions: int
     size = games.agg(F.count("*").alias("rows"), F.sum(_row_bytes(games)).alias("bytes")).first()
     if not partitions:
         pairs = valid_requests.select("request_id").count() * size["rows"]
-        partitions = max(2 * valid_requests.sparkSession.sparkContext.defaultParallelism, -(-pairs // TASK_PAIRS))
+        spark = valid_requests.sparkSession
+        partitions = max(2 * spark.sparkContext.defaultParallelism, -(-pairs // TASK_PAIRS))
+        # With the usual number, Spark would keep an earlier shuffle instead, whose small parts it merges into one task.
+        partitions += partitions == int(spark.conf.get("spark.sql.shuffle.partitions"))
     reqs = valid_requests.repartition(partitions, "request_id").withColumn("coop", F.explode(_accepted_flags(F.col("mode"))))
     if (size["bytes"] or 0) <= GAME_BROADCAST_BYTES:
         right = F.broadcast(games)

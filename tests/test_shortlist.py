@@ -84,3 +84,10 @@ def test_requests_may_have_text_ids(tables):
     named = requests.withColumn("request_id", F.format_string("user %d", "request_id"))
     found = ranked((named, games, vectors, factors))
     assert found == sorted(r.replace("request_id=", "request_id='user ").replace(", rank", "', rank") for r in ranked(tables))
+
+
+def test_candidates_are_found_in_many_tasks(spark, tables):
+    """Requests are so small that one task would take them all."""
+    requests, games, *_ = tables
+    valid = rec.validate_requests(requests, games).filter("valid")
+    assert rec.candidates(valid, games).rdd.getNumPartitions() >= 2 * spark.sparkContext.defaultParallelism
