@@ -81,7 +81,7 @@ def retrieve(
     ones are looked up afterwards.
     """
     idf = F.lit(idf if idf is not None else idf_weights(position_counts(index))).cast("array<double>")
-    dealt = questions.filter("valid").repartition(2 * questions.sparkSession.sparkContext.defaultParallelism, "request_id")
+    dealt = questions.filter("valid").repartition(2 * questions.sparkSession.sparkContext.defaultParallelism)
     q = embed_column(dealt, "question", "q_embedding", embedder).withColumn("idf", idf)
     q = with_weighted_unit(q, "q_embedding", "idf", "q_unit").select("request_id", "game_slug", "question", "top_k_chunks", "q_unit")
     key = ["game_slug", "chunk_id", "page", "text_hash"]

@@ -43,6 +43,12 @@ def test_retrieval_joins_by_rulebook_and_limits_per_question(spark, small):
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
 
 
+def test_retrieval_ranks_chunks_without_their_texts(spark, small):
+    steps = plan_text(rb.retrieve_top_k(spark, small)).split("\n\n")
+    ranking = [step for step in steps if ") WindowGroupLimit" in step.split("Input")[0] and "Input" in step]
+    assert ranking and not any(", text#" in step for step in ranking)
+
+
 def test_one_listing_per_game_reads_only_what_the_choice_needs(spark, small):
     text = plan_text(cj.best_two_player_short_games(spark, small))
     scans = [line for line in text.splitlines() if line.startswith("ReadSchema")]
