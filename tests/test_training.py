@@ -82,6 +82,29 @@ def test_predictions_are_exact_dots(spark, small):
     assert rmse.pairs == len(preds) and rmse.rmse == pytest.approx(expected, rel=1e-9)
 
 
+def test_predictions_send_no_factors_with_each_pair(spark):
+    """Pairs made up for the test, some of a user or game without factors; no join is small enough to be broadcast."""
+    vector = lambda i: [float(i), 1.0, i / 7]
+    rows = [("user", u, vector(u)) for u in range(40)] + [("item", g, vector(g)) for g in range(1, 90, 2)]
+    factors = spark.createDataFrame(rows, "kind string, id bigint, features array<float>")
+    pairs = [(u, g, float(g % 10)) for u in range(45) for g in range(u % 3, 95, 4)]
+    test = spark.createDataFrame(pairs, "user_id bigint, game_id int, rating double")
+    known = {(kind, i): np.asarray(v, np.float32).astype(float) for kind, i, v in rows}
+    expected = {
+        (u, g, r): known["user", u] @ known["item", g] for u, g, r in pairs if ("user", u) in known and ("item", g) in known
+    }
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for block_values in (als.MAX_BLOCK_VALUES, 30):
+            found = als.predict(test, factors, block_values)
+            assert {(r.user_id, r.game_id, r.rating): r.prediction for r in found.collect()} == pytest.approx(expected)
+        plan = als.predict(test, factors)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and not any("game_id" in line for line in joins)
+
+
 def test_precision_at_k_brute_force(spark, small):
     factors = tj.train_als(spark, small).collect()
     users = {r.id: np.asarray(r.features, dtype=np.float64) for r in factors if r.kind == "user"}
