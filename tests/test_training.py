@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -127,6 +128,14 @@ def test_precision_at_k_brute_force(spark, small):
     assert got.precision_at_k == pytest.approx(float(np.mean(precisions)), abs=1e-12)
 
 
+def test_train_recommender_counts_users_and_items_without_a_shuffle_of_pairs(spark, small, monkeypatch):
+    train = tj.holdout_split(spark, small).where("split = 'train'")
+    users, items = (train.select(c).distinct().count() for c in ("user_id", "game_id"))
+    monkeypatch.setattr(tj, "F", SimpleNamespace(**{name: f for name, f in vars(F).items() if name != "count_distinct"}))
+    row = tj.train_recommender(spark, small).first()
+    assert (row.users, row.items) == (users, items)
+
+
 def test_train_recommender_summary(spark, small):
     row = tj.train_recommender(spark, small).first()
     assert row.train_pairs + row.test_pairs == cj.build_ratings(spark, small).count()
