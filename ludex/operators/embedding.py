@@ -2,8 +2,9 @@
 
 The default model is feature hashing of lower-cased word tokens (Weinberger
 et al., ICML 2009): term counts in a fixed number of buckets, L2 normalised.
-It runs as an Arrow-batched pandas UDF: Spark partitions the texts, and each
-task embeds one batch at a time. The vectors need no fitted state, so an
+It runs on Arrow batches: Spark partitions the texts, and each task turns a few
+of them at a time into Python strings, so that its memory does not grow with full
+batches of long texts. The vectors need no fitted state, so an
 index can be updated file by file; retrieval weights them by inverse
 document frequency computed from the index itself (:func:`idf_weights`).
 Any other model can be supplied as a function from a text column to an
@@ -16,7 +17,7 @@ from collections.abc import Callable
 from typing import Optional
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,9 @@ from pyspark.sql import functions as F
 Embedder = Callable[[Column], Column]
 DEFAULT_DIM = 256
 
+#: Texts held as Python strings at once.
+TEXTS_AT_ONCE = 64
+
 
 def hashing_embedder(dim: int = DEFAULT_DIM) -> Embedder:
     """A function mapping a text column to its hashed vector of ``dim`` floats.
@@ -46,9 +50,13 @@ def hashing_embedder(dim: int = DEFAULT_DIM) -> Embedder:
         norm = float(np.linalg.norm(v))
         return v / norm if norm > 0 else v
 
-    @F.pandas_udf("array<float>")
-    def embed(texts: pd.Series) -> pd.Series:
-        return pd.Series([embed_one(t) for t in texts])
+    @F.arrow_udf("array<float>")
+    def embed(texts: pa.Array) -> pa.Array:
+        vectors = np.empty((len(texts), dim), dtype=np.float32)
+        for first in range(0, len(texts), TEXTS_AT_ONCE):
+            for i, text in enumerate(texts.slice(first, TEXTS_AT_ONCE).to_pylist(), first):
+                vectors[i] = embed_one(text)
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * dim), pa.array(vectors.ravel()))
 
     return embed
 

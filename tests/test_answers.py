@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ludex.operators import retrieval as ret
+from ludex.operators.embedding import DEFAULT_DIM, hashing_embedder
 from ludex.plans import rulebook_jobs
 
 
@@ -56,3 +60,17 @@ def test_sources_from_elsewhere_do_not_count(spark, tiny):
     assert rows and all(r.refused == r.questions and r.right_page == 0 for r in rows)
     none = spark.createDataFrame([], "game_slug string, refused boolean, right_page boolean")
     assert [tuple(r) for r in ret.answer_quality(none).collect()] == [("*", 0, 0, 0, None)]
+
+
+def test_embedding_holds_few_texts_at_once():
+    texts = pa.array([f"{i} " + "rules of a made-up game " * 200 for i in range(1000)] + [None, ""])
+    embed = hashing_embedder().func
+    tracemalloc.start()
+    try:
+        found = embed(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found) == len(texts) and {len(v) for v in found} == {DEFAULT_DIM}
+    assert found[1000].as_py() == found[1001].as_py() == [0.0] * DEFAULT_DIM
+    assert peak < texts.nbytes / 2
