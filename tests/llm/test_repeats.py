@@ -67,6 +67,21 @@ def test_bytes_equal_a_plain_count(spark, monkeypatch, crowded):
         assert hashlib.sha256(got[i].kept).digest() == hashlib.sha256(bytes(kept)).digest()
 
 
+def test_parts_of_a_common_passage_are_found(spark, monkeypatch):
+    """An invented passage, quoted whole in some texts and cut short somewhere else in each of the others."""
+    monkeypatch.setattr(repeats, "BUCKET_STRINGS", 2)
+    rng = random.Random(11)
+    text = lambda n: " ".join("".join(rng.choices("abcdefghij", k=4)) for _ in range(n))
+    passage = text(40)
+    quotes = [passage] * 3 + [passage[:-i] for i in range(1, 120, 7)] + [passage[i:] for i in range(1, 120, 7)]
+    rows = [f"{text(12)} {quote} {text(12)}" for quote in quotes]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: r.n_removed for r in remove_repeated_bytes(docs, 70, 20).collect()}
+    assert got == {i: sum(gone) for i, (_, gone) in enumerate(plain([t.encode() for t in rows], 70))}
+    got = {r.doc_id: r.n_removed for r in remove_repeated_words(docs, 14, 3).collect()}
+    assert got == {i: sum(gone) for i, (_, gone) in enumerate(plain([t.split() for t in rows], 14))}
+
+
 def test_a_common_passage_takes_few_rows(spark, monkeypatch):
     """An invented passage quoted in 1000 different contexts."""
     rng = random.Random(3)
